@@ -11,7 +11,7 @@ whole-stage code generation instead of calling Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Optional scheme, then the authority up to the first '/', '?' or '#',
@@ -90,8 +90,8 @@ def wildcard_prefixes(key: Column | str) -> Column:
     )
 
 
-def classify_selector(line: Column | str) -> Column:
-    """Classify one host-list line; returns ``struct<kind string, key string>``.
+def classify_selectors_df(df: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``kind`` and ``key`` to each host-list line of ``df``.
 
     Kinds are ``exact`` (one host), ``wildcard`` (every host below a key that
     ends in a comma), ``skipped`` (a URL with a path, or a blank line) and
@@ -103,41 +103,43 @@ def classify_selector(line: Column | str) -> Column:
     * Anything else is a URL with an optional scheme.  A path other than a
       lone ``/`` makes it skipped; a leading ``*.`` label makes it a
       wildcard; a host containing a comma is invalid.
-    """
-    s = F.lower(F.regexp_replace(_col(line), r"^\s+|\s+$", ""))
-
-    # Key-form branch.
-    t = F.when(s.endswith(",*"), F.substring(s, F.lit(1), F.length(s) - 1)).otherwise(s)
-    key_form_invalid = t.contains("*") | t.contains(",,")
-    key_form_key = F.when(~t.contains(","), F.concat(t, F.lit(","))).otherwise(t)
 
-    # URL branch.
-    rest = url_rest(s)
-    host = F.regexp_replace(F.regexp_replace(url_authority(s), r"^.*@", ""), r":[0-9]*$", "")
-    host = F.regexp_replace(host, r"^\.+|\.+$", "")
+    The rules are applied in three projections so that each intermediate
+    value is computed once and the generated code stays small.
+    """
+    tmp = ["_s", "_t", "_rest", "_host", "_kf", "_uk", "_kfok", "_uok", "_keyform"]
+    s = F.col("_s")
+    step1 = df.withColumn("_s", F.lower(F.btrim(F.col(line_col), F.lit(" \t\r\n\f\u000b"))))
+    step2 = step1.select(
+        "*",
+        F.when(s.endswith(",*"), F.substring(s, F.lit(1), F.length(s) - 1)).otherwise(s).alias("_t"),
+        url_rest(s).alias("_rest"),
+        F.regexp_replace(url_authority(s), r"^.*@|:[0-9]*$|^\.+|\.+$", "").alias("_host"),
+        (~s.contains("/") & ~s.contains(".")).alias("_keyform"),
+    )
+    host, t = F.col("_host"), F.col("_t")
     wild = host.startswith("*.")
-    host = F.when(wild, F.substring(host, F.lit(3), F.length(host))).otherwise(host)
-    host = F.regexp_replace(host, r"^www\.", "")
-    url_key_ = F.concat(host_to_key(host), F.when(wild, F.lit(",")).otherwise(F.lit("")))
-    url_invalid = (host == "") | host.contains(",") | url_key_.contains(",,")
-    url_skipped = ~rest.isin("", "/")
-
-    is_key_form = ~s.contains("/") & ~s.contains(".")
-
-    def kind_of(k: Column) -> Column:
-        return F.when(k.endswith(","), F.lit("wildcard")).otherwise(F.lit("exact"))
-
-    kind = (
-        F.when(s.isNull() | (s == ""), F.lit("skipped"))
-        .when(is_key_form & key_form_invalid, F.lit("invalid"))
-        .when(is_key_form, kind_of(key_form_key))
-        .when(url_skipped, F.lit("skipped"))
-        .when(url_invalid, F.lit("invalid"))
-        .otherwise(kind_of(url_key_))
+    bare = F.regexp_replace(F.when(wild, F.substring(host, F.lit(3), F.length(host))).otherwise(host),
+                            r"^www\.", "")
+    step3 = step2.select(
+        "*",
+        F.when(~t.contains(","), F.concat(t, F.lit(","))).otherwise(t).alias("_kf"),
+        (~t.contains("*") & ~t.contains(",,") & (s != "")).alias("_kfok"),
+        F.concat(host_to_key(bare), F.when(wild, F.lit(",")).otherwise(F.lit(""))).alias("_uk"),
+        (F.col("_rest").isin("", "/") & (bare != "") & ~bare.contains(",")).alias("_uok"),
     )
+    kf, uk = F.col("_kf"), F.col("_uk")
     key = (
-        F.when(kind.isin("skipped", "invalid"), F.lit(None).cast("string"))
-        .when(is_key_form, key_form_key)
-        .otherwise(url_key_)
+        F.when(F.col("_keyform"), F.when(F.col("_kfok"), kf))
+        .otherwise(F.when(F.col("_uok") & ~uk.contains(",,"), uk))
+    )
+    step4 = step3.withColumn("key", key)
+    k = F.col("key")
+    skipped = s.isNull() | (s == "") | (~F.col("_keyform") & ~F.col("_rest").isin("", "/"))
+    kind = (
+        F.when(k.endswith(","), F.lit("wildcard"))
+        .when(k.isNotNull(), F.lit("exact"))
+        .when(skipped, F.lit("skipped"))
+        .otherwise(F.lit("invalid"))
     )
-    return F.struct(kind.alias("kind"), key.alias("key"))
+    return step4.withColumn("kind", kind).drop(*tmp)

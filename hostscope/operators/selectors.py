@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostscope.functions.keys import classify_selector, key_display, url_key
+from hostscope.functions.keys import classify_selectors_df, key_display, url_key
 from hostscope.schema import KEY
 
 
@@ -16,9 +16,7 @@ def key_urls(df: DataFrame, url_col: str = "url") -> DataFrame:
 
 def classify_selectors(selectors: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``kind`` (exact, wildcard, skipped, invalid) and ``key`` to each line."""
-    c = classify_selector(line_col)
-    return selectors.withColumn("_c", c).withColumn("kind", F.col("_c.kind")) \
-        .withColumn("key", F.col("_c.key")).drop("_c")
+    return classify_selectors_df(selectors, line_col)
 
 
 def load_host_list(selectors: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
@@ -28,7 +26,7 @@ def load_host_list(selectors: DataFrame, line_col: str = "line") -> tuple[DataFr
     instead of failing the job.
     """
     classified = classify_selectors(selectors, line_col)
-    keys = classified.where(F.col("kind").isin("exact", "wildcard")).select("key", "kind").distinct()
+    keys = classified.where(F.col("key").isNotNull()).select("key", "kind").distinct()
     report = classified.groupBy("kind").agg(F.count(F.lit(1)).alias("lines"))
     return keys, report
 

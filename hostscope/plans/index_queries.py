@@ -18,8 +18,7 @@ SITE = "openrecords.gov"
 
 def selector_key(spark: SparkSession, selector: str) -> str:
     """Key of one selector given on the command line (a URL, host, wildcard or key)."""
-    row = spark.range(1).select(
-        selectors.classify_selector(F.lit(selector)).alias("c")).first()["c"]
+    row = selectors.classify_selectors(spark.createDataFrame([(selector,)], "line string")).first()
     if row["kind"] not in ("exact", "wildcard"):
         raise ValueError(f"selector {selector!r} is {row['kind']}")
     return row["key"]
