@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hostscope.operators import build
 from hostscope.operators.quality import breach_total, validate_index
-from hostscope.session import scratch_path
+from hostscope.session import checkpoint_root, scratch_path
 from hostscope.sources.index_store import scan_index
 from hostscope.sources.sinks import write_index
 from hostscope.sources.tables import Tables
@@ -51,23 +51,30 @@ def built_index(tables: Tables, crawls: list[str] | None = None) -> DataFrame:
 
 def build_and_write_index(spark: SparkSession, tables_dir: str, location: str,
                           crawls: list[str] | None = None) -> DataFrame:
-    """Build (some crawls of) the index, write it under ``location`` and check it.
+    """Build (some crawls of) the index, check it, then write it under ``location``.
 
-    Only the crawls built are replaced.  The written crawls are validated
-    and any breach of the index contract raises an error.
+    The built rows are checkpointed to the shared checkpoint folder and
+    validated there; any breach of the index contract raises before
+    anything is written.  Only the crawls built are replaced, each crawl
+    directory swapped whole at commit, so a failed run leaves no partial
+    crawl and a rerun gives the same contents.
     """
-    idx = built_index(Tables(spark, tables_dir), crawls)
-    write_index(idx, location)
-    written = scan_index(spark, location)
-    if crawls is not None:
-        written = written.where(written.crawl.isin(crawls))
-    report = validate_index(written)
+    checkpoint_root(spark)
+    idx = built_index(Tables(spark, tables_dir), crawls).checkpoint()
+    report = validate_index(idx)
     bad = breach_total(report)
     if bad:
         raise ValueError(f"built index breaks its contract in {bad} places: {report.collect()}")
+    write_index(idx, location)
     return scan_index(spark, location)
 
 
 def build_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full build: raw tables in, a validated crawl-partitioned index out."""
     return build_and_write_index(spark, tables_dir, scratch_path(spark, "index"))
+
+
+def append_crawl(spark: SparkSession, tables_dir: str, location: str, crawl: str) -> DataFrame:
+    """Build one crawl from the raw tables and merge it into the index at ``location``,
+    replacing that crawl only."""
+    return build_and_write_index(spark, tables_dir, location, [crawl])
