@@ -114,7 +114,8 @@ def classify_selectors_df(df: DataFrame, line_col: str = "line") -> DataFrame:
         "*",
         F.when(s.endswith(",*"), F.substring(s, F.lit(1), F.length(s) - 1)).otherwise(s).alias("_t"),
         url_rest(s).alias("_rest"),
-        F.regexp_replace(url_authority(s), r"^.*@|:[0-9]*$|^\.+|\.+$", "").alias("_host"),
+        F.regexp_replace(F.regexp_replace(F.regexp_replace(url_authority(s), r"^.*@", ""), r":[0-9]*$", ""),
+                         r"^\.+|\.+$", "").alias("_host"),
         (~s.contains("/") & ~s.contains(".")).alias("_keyform"),
     )
     host, t = F.col("_host"), F.col("_t")

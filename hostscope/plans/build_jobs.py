@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hostscope.operators import build
 from hostscope.operators.quality import breach_total, validate_index
+from hostscope.plans import sql_parts as _q
 from hostscope.session import checkpoint_root, scratch_path
 from hostscope.sources.index_store import scan_index
 from hostscope.sources.sinks import write_index
@@ -78,3 +79,62 @@ def append_crawl(spark: SparkSession, tables_dir: str, location: str, crawl: str
     """Build one crawl from the raw tables and merge it into the index at ``location``,
     replacing that crawl only."""
     return build_and_write_index(spark, tables_dir, location, [crawl])
+
+
+# Reference SQL (DuckDB) for the build jobs.
+
+BUILD_FETCH_COUNTS_SQL = f"""WITH {_q.CAPTURE_STATS_CTE}
+SELECT crawl, surt_host_name, {", ".join(f"fetch_{b}" for b in _q.BUCKETS)} FROM cap WHERE pages > 0"""
+
+BUILD_ROBOTS_COUNTS_SQL = f"""WITH {_q.CAPTURE_STATS_CTE}
+SELECT crawl, surt_host_name, {", ".join(f"robots_{b}" for b in _q.BUCKETS)} FROM cap WHERE robots > 0"""
+
+BUILD_LOTE_SQL = f"""WITH {_q.CAPTURE_STATS_CTE}
+SELECT crawl, surt_host_name, fetch_200, fetch_200_lote, {_q.pct('fetch_200_lote', 'fetch_200')} AS fetch_200_lote_pct
+FROM cap WHERE pages > 0"""
+
+BUILD_RECORD_SIZES_SQL = f"""WITH {_q.CAPTURE_STATS_CTE}
+SELECT crawl, surt_host_name,
+  CAST(coalesce(floor(av_raw + 0.5), 0) AS INTEGER) AS warc_record_length_av,
+  CAST(coalesce(floor(median_raw + 0.5), 0) AS INTEGER) AS warc_record_length_median
+FROM cap WHERE pages > 0"""
+
+BUILD_CRAWLER_COUNTS_SQL = f"""WITH {_q.CRAWLER_CTE}
+SELECT crawl, surt_host_name, nutch_numRecords, nutch_fetched, nutch_unfetched, nutch_gone,
+  nutch_redirTemp, nutch_redirPerm, nutch_notModified,
+  {", ".join(f"{_q.pct('nutch_' + c, 'nutch_numRecords')} AS nutch_{c}_pct"
+             for c in ("fetched", "unfetched", "gone", "redirTemp", "redirPerm", "notModified"))}
+FROM nut"""
+
+BUILD_RANK10_SQL = f"""WITH {_q.RANK_CTE}
+SELECT crawl, surt_host_name, hcrank, prank, hcrank10, prank10 FROM rk"""
+
+BUILD_INDEX_SQL = f"""WITH {_q.CAPTURE_STATS_CTE}, {_q.CRAWLER_CTE}, {_q.RANK_CTE},
+keys AS (SELECT crawl, surt_host_name FROM cap UNION SELECT crawl, surt_host_name FROM nut
+         UNION SELECT crawl, surt_host_name FROM rk),
+{_q.registered_domain_cte('dom', 'keys')}
+SELECT keys.surt_host_name, dom.url_host_registered_domain, split_part(keys.surt_host_name, ',', 1) AS url_host_tld,
+  coalesce(rk.hcrank10, 0) AS hcrank10, coalesce(rk.prank10, 0) AS prank10,
+  coalesce(rk.prank, 0) AS prank, coalesce(rk.hcrank, 0) AS hcrank,
+  CAST(coalesce(floor(av_raw + 0.5), 0) AS INTEGER) AS warc_record_length_av,
+  CAST(coalesce(floor(median_raw + 0.5), 0) AS INTEGER) AS warc_record_length_median,
+  CAST(coalesce(fetch_200, 0) AS INTEGER) AS fetch_200,
+  CAST(coalesce(fetch_200_lote, 0) AS INTEGER) AS fetch_200_lote,
+  CASE WHEN coalesce(pages, 0) > 0 THEN {_q.pct('fetch_200_lote', 'fetch_200')} ELSE 0 END AS fetch_200_lote_pct,
+  {", ".join(f"CAST(coalesce(fetch_{b}, 0) AS INTEGER) AS fetch_{b}"
+             for b in ("3xx", "4xx", "5xx", "gone", "notModified", "other", "redirPerm", "redirTemp"))},
+  {", ".join(f"CAST(coalesce(nutch_{c}, 0) AS INTEGER) AS nutch_{c}, "
+             f"CAST(coalesce({_q.pct('nutch_' + c, 'nutch_numRecords')}, 0) AS INTEGER) AS nutch_{c}_pct"
+             for c in ("fetched", "gone", "notModified"))},
+  CAST(coalesce(nutch_numRecords, 0) AS INTEGER) AS nutch_numRecords,
+  {", ".join(f"CAST(coalesce(nutch_{c}, 0) AS INTEGER) AS nutch_{c}, "
+             f"CAST(coalesce({_q.pct('nutch_' + c, 'nutch_numRecords')}, 0) AS INTEGER) AS nutch_{c}_pct"
+             for c in ("redirPerm", "redirTemp", "unfetched"))},
+  {", ".join(f"CAST(coalesce(robots_{b}, 0) AS INTEGER) AS robots_{b}"
+             for b in ("200", "3xx", "4xx", "5xx", "gone", "notModified", "other", "redirPerm", "redirTemp"))},
+  keys.crawl
+FROM keys
+LEFT JOIN cap USING (crawl, surt_host_name)
+LEFT JOIN nut USING (crawl, surt_host_name)
+LEFT JOIN rk USING (crawl, surt_host_name)
+LEFT JOIN dom ON dom.surt_host_name = keys.surt_host_name"""
