@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hostscope.operators import captures as ops
 from hostscope.operators.quality import capture_reasons
+from hostscope.plans import sql_parts as _q
 from hostscope.plans.index_queries import LATEST_CRAWL
 from hostscope.sources.tables import Tables
 
@@ -61,3 +62,88 @@ def language_share_by_tld(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def crawl_daily_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.crawl_daily_captures(Tables(spark, tables_dir).capture_log)
+
+
+# Reference SQL (DuckDB) for the capture questions.
+
+GOV_LOTE_BY_CRAWL_SQL = f"""WITH {_q.CAPTURES_CTE}
+SELECT crawl, count(*) FILTER (WHERE status = 200) AS sum_fetch_200,
+  count(*) FILTER (WHERE status = 200 AND lang IS NOT NULL AND lang <> 'eng') AS sum_fetch_200_lote
+FROM k WHERE NOT is_robots AND starts_with(surt_host_name, 'gov,') GROUP BY crawl ORDER BY crawl"""
+
+QUARANTINE_BAD_CAPTURES_SQL = f"""WITH {_q.CAPTURES_CTE}
+SELECT capture_id, reason FROM (
+  SELECT k.capture_id,
+    CASE WHEN k.surt_host_name = '' THEN 'bad_url'
+         WHEN cal.crawl IS NULL THEN 'unknown_crawl'
+         WHEN k.fetch_time > cal.ended_at THEN 'late'
+         WHEN k.fetch_time < cal.started_at THEN 'early'
+         WHEN k.status IS NULL THEN 'no_status'
+         WHEN k.status NOT BETWEEN 100 AND 599 THEN 'bad_status'
+         WHEN k.record_length < 0 THEN 'negative_length' END AS reason
+  FROM k LEFT JOIN crawl_calendar cal ON k.crawl = cal.crawl)
+WHERE reason IS NOT NULL"""
+
+LATE_CAPTURE_REPORT_SQL = f"""WITH {_q.CAPTURES_CTE},
+a AS (SELECT k.crawl, count(*) AS total, count(*) FILTER (WHERE fetch_time > ended_at) AS late,
+        max(CAST(floor((epoch_us(fetch_time) - epoch_us(ended_at)) / 3600000000) AS BIGINT))
+          FILTER (WHERE fetch_time > ended_at) AS max_late_hours
+      FROM k JOIN crawl_calendar cal ON k.crawl = cal.crawl GROUP BY k.crawl)
+SELECT cal.crawl, coalesce(total, 0) AS total, coalesce(late, 0) AS late, max_late_hours,
+  {_q.pct('coalesce(late, 0)', 'coalesce(total, 0)')} AS late_pct
+FROM (SELECT DISTINCT crawl FROM crawl_calendar) cal LEFT JOIN a USING (crawl)"""
+
+_OK_PAGES = "FROM k WHERE NOT is_robots AND status = 200"
+
+TOP_LANGUAGE_SHARE_SQL = f"""WITH {_q.CAPTURES_CTE},
+pl AS (SELECT crawl, surt_host_name, lang, count(*) AS n {_OK_PAGES} GROUP BY ALL),
+h AS (SELECT crawl, surt_host_name, sum(n) AS total,
+        arg_min(lang, ROW(-n, lang)) FILTER (WHERE lang IS NOT NULL) AS top,
+        max(n) FILTER (WHERE lang IS NOT NULL) AS top_n
+      FROM pl GROUP BY crawl, surt_host_name)
+SELECT crawl, surt_host_name, top AS content_language_top,
+  CASE WHEN top IS NULL THEN 0 ELSE {_q.pct('top_n', 'total')} END AS content_language_top_pct FROM h"""
+
+HOSTS_BY_LANGUAGE_SQL = f"""WITH {_q.CAPTURES_CTE},
+p AS (SELECT surt_host_name,
+        count(*) FILTER (WHERE list_contains(list_transform(string_split(coalesce(c.content_languages, ''), ','),
+                                                            lambda x: lower(trim(x))), 'lat')) AS lang_pages,
+        count(*) AS pages
+      FROM k JOIN c USING (capture_id)
+      WHERE NOT k.is_robots AND k.status = 200 AND k.crawl = 'CRAWL-2025-47' GROUP BY surt_host_name)
+SELECT surt_host_name, lang_pages, pages, {_q.pct('lang_pages', 'pages')} AS share_pct FROM p WHERE lang_pages >= 5"""
+
+TRUNCATION_COUNTS_SQL = f"""WITH {_q.CAPTURES_CTE}
+SELECT crawl, surt_host_name,
+  {", ".join(f"count(*) FILTER (WHERE truncated = '{t}') AS trunc_{t}" for t in ("length", "time", "disconnect", "unspecified"))}
+FROM k GROUP BY crawl, surt_host_name"""
+
+ROBOTS_DIGEST_SUMMARY_SQL = f"""WITH {_q.CAPTURES_CTE},
+r AS (SELECT crawl, surt_host_name,
+        count(DISTINCT digest) FILTER (WHERE status = 200) AS n, min(digest) FILTER (WHERE status = 200) AS d
+      FROM k WHERE is_robots GROUP BY crawl, surt_host_name)
+SELECT crawl, surt_host_name, n AS robots_digest_count_distinct, CASE WHEN n = 1 THEN d END AS robots_digest FROM r"""
+
+_CANON = "{k} || ')' || regexp_replace(regexp_extract({u}, '" + _q.SCHEME + "[^/?#]*(.*)$', 1), '#.*$', '')"
+
+REDIRECT_TARGETS_SQL = f"""WITH {_q.CAPTURES_CTE},
+r AS (SELECT crawl, surt_host_name,
+        {_CANON.format(k='surt_host_name', u='url')} AS src,
+        {_CANON.format(k=_q.url_key('redirect_url'), u='redirect_url')} AS dst,
+        {_q.url_key('redirect_url')} AS dst_key
+      FROM k WHERE NOT is_robots AND status BETWEEN 300 AND 399 AND status <> 304 AND redirect_url IS NOT NULL)
+SELECT crawl, surt_host_name, count(*) FILTER (WHERE src = dst) AS redirect_same_url,
+  count(*) FILTER (WHERE src <> dst AND dst_key = surt_host_name) AS redirect_same_host,
+  count(*) FILTER (WHERE src <> dst AND dst_key <> surt_host_name) AS redirect_other
+FROM r GROUP BY crawl, surt_host_name"""
+
+LANGUAGE_SHARE_BY_TLD_SQL = f"""WITH {_q.CAPTURES_CTE},
+p AS (SELECT crawl, split_part(surt_host_name, ',', 1) AS tld, coalesce(lang, 'und') AS language, count(*) AS pages
+      {_OK_PAGES} GROUP BY ALL)
+SELECT crawl, tld, language, pages,
+  {_q.pct('pages', 'sum(pages) OVER (PARTITION BY crawl, tld)')} AS share_pct FROM p"""
+
+CRAWL_DAILY_CAPTURES_SQL = f"""WITH {_q.CAPTURES_CTE}
+SELECT crawl, DATE '1970-01-01' + CAST(floor(epoch_us(fetch_time) / 86400000000) AS INTEGER) AS day, subset,
+  count(*) AS captures, CAST(sum(record_length) AS BIGINT) AS bytes
+FROM k GROUP BY ALL"""

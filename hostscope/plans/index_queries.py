@@ -340,10 +340,14 @@ def _sortable(name: str) -> str:
     return f"coalesce({name}, {low})"
 
 
-_DEDUPE_SCORE = ", ".join(
+_DEDUPE_KEYS = (
     [f"-({' + '.join(f'CAST({c} IS NULL AS INTEGER)' for c in INDEX_COLUMN_NAMES)})",
      _sortable("fetch_200"), _sortable("nutch_numRecords")]
     + [_sortable(c) for c in INDEX_COLUMN_NAMES if c not in (CRAWL, KEY)])
+_DEDUPE_SCORE = ", ".join(_DEDUPE_KEYS)
+
+# ORDER BY text that puts the row dedupe_index keeps first.
+DEDUPE_ORDER = ", ".join(f"{x} DESC" for x in _DEDUPE_KEYS)
 
 DEDUPE_INDEX_SQL = f"""SELECT crawl, surt_host_name,
   arg_max_null(fetch_200, score) AS fetch_200, arg_max_null(nutch_numRecords, score) AS nutch_numRecords,

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hostscope.operators import trends
+from hostscope.plans import sql_parts as _q
+from hostscope.plans.index_queries import DEDUPE_ORDER
 from hostscope.sources.tables import Tables
 
 
@@ -31,3 +33,51 @@ def tld_crawl_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def index_capture_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return trends.index_capture_reconciliation(t.host_index, t.capture_log)
+
+
+# Reference SQL (DuckDB) for the cross-crawl questions.
+
+_CRAWLS = "ords AS (SELECT crawl, row_number() OVER (ORDER BY crawl) - 1 AS ord FROM (SELECT DISTINCT crawl FROM host_index))"
+_DEDUPED = f"dd AS (SELECT DISTINCT ON (crawl, surt_host_name) * FROM host_index ORDER BY crawl, surt_host_name, {DEDUPE_ORDER})"
+
+HOST_CHURN_SQL = f"""WITH {_CRAWLS},
+p AS (SELECT DISTINCT h.surt_host_name, o.ord FROM host_index h JOIN ords o USING (crawl)
+      WHERE coalesce(fetch_200, 0) > 0),
+pairs AS (SELECT coalesce(cur.ord, prev.ord) AS ord, cur.surt_host_name AS c, prev.surt_host_name AS pv
+          FROM (SELECT p.* FROM p WHERE ord > 0) cur
+          FULL JOIN (SELECT surt_host_name, ord + 1 AS ord FROM p) prev
+            ON cur.ord = prev.ord AND cur.surt_host_name = prev.surt_host_name)
+SELECT o.crawl, coalesce(c, pv) AS surt_host_name, CASE WHEN c IS NOT NULL THEN 'new' ELSE 'gone' END AS change
+FROM pairs JOIN ords o ON o.ord = pairs.ord WHERE c IS NULL OR pv IS NULL"""
+
+HOST_HISTORY_GAPS_SQL = f"""WITH {_CRAWLS},
+p AS (SELECT DISTINCT surt_host_name, ord FROM host_index JOIN ords USING (crawl)),
+b AS (SELECT surt_host_name, min(ord) AS lo, max(ord) AS hi FROM p GROUP BY surt_host_name)
+SELECT b.surt_host_name, o.crawl FROM b JOIN ords o ON o.ord > b.lo AND o.ord < b.hi
+WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.surt_host_name = b.surt_host_name AND p.ord = o.ord)"""
+
+REDIRECT_SPIKE_HOSTS_SQL = f"""WITH {_CRAWLS}, {_DEDUPED},
+r AS (SELECT surt_host_name, crawl, ord, CAST(coalesce(fetch_redirPerm, 0) AS BIGINT) AS rp FROM dd JOIN ords USING (crawl))
+SELECT cur.crawl, cur.surt_host_name, prev.rp AS prev_redir_perm, cur.rp AS cur_redir_perm
+FROM r cur JOIN r prev ON prev.surt_host_name = cur.surt_host_name AND prev.ord = cur.ord - 1
+WHERE cur.rp >= 20 AND cur.rp >= 3 * prev.rp + 10"""
+
+CRAWL_BUDGET_TREND_SQL = f"""WITH {_DEDUPED},
+a AS (SELECT crawl, url_host_tld, count(*) AS hosts, CAST(sum(nutch_numRecords) AS BIGINT) AS records,
+        CAST(sum(nutch_unfetched) AS BIGINT) AS unfetched,
+        count(*) FILTER (WHERE 2 * nutch_unfetched > nutch_numRecords) AS exhausted_hosts
+      FROM dd GROUP BY ALL)
+SELECT *, {_q.pct('coalesce(unfetched, 0)', 'coalesce(records, 0)')} AS unfetched_pct FROM a"""
+
+TLD_CRAWL_SUMMARY_SQL = f"""WITH {_DEDUPED},
+a AS (SELECT crawl, url_host_tld, count(*) AS hosts, count(*) FILTER (WHERE fetch_200 > 0) AS crawled_hosts,
+        CAST(sum(fetch_200) AS BIGINT) AS pages, CAST(sum(fetch_200_lote) AS BIGINT) AS lote
+      FROM dd GROUP BY ALL)
+SELECT *, {_q.pct('coalesce(lote, 0)', 'coalesce(pages, 0)')} AS lote_pct FROM a"""
+
+INDEX_CAPTURE_RECONCILIATION_SQL = f"""WITH {_q.CAPTURE_STATS_CTE}, {_DEDUPED},
+j AS (SELECT coalesce(d.crawl, r.crawl) AS crawl, coalesce(d.surt_host_name, r.surt_host_name) AS surt_host_name,
+        CAST(coalesce(d.fetch_200, 0) AS BIGINT) AS published, CAST(coalesce(r.fetch_200, 0) AS BIGINT) AS rebuilt
+      FROM dd d FULL JOIN (SELECT * FROM cap WHERE pages > 0) r
+        ON d.crawl = r.crawl AND d.surt_host_name = r.surt_host_name)
+SELECT crawl, surt_host_name, published, rebuilt, rebuilt - published AS diff FROM j WHERE published <> rebuilt"""
