@@ -84,10 +84,11 @@ def wildcard_prefixes(key: Column | str) -> Column:
     """
     labels = F.split(_col(key), ",")
     n = F.size(labels)
-    return F.transform(
+    prefixes = F.transform(
         F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
         lambda i: F.concat(F.array_join(F.slice(labels, 1, i), ","), F.lit(",")),
     )
+    return F.when(n > 1, prefixes).otherwise(F.array().cast("array<string>"))
 
 
 def classify_selectors_df(df: DataFrame, line_col: str = "line") -> DataFrame:

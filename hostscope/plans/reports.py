@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostscope.operators import aggregates, reports, selection, selectors
+from hostscope.plans import sql_parts as _q
 from hostscope.plans.index_queries import SITE, list_keys, selector_key
 from hostscope.schema import CRAWL, HOST_VIEWS, LIST_VIEWS
 from hostscope.session import scratch_path
@@ -117,3 +118,83 @@ def export_report(spark: SparkSession, tables_dir: str, list_name: str = "watchl
     cols["domain_sum"] = ("sum_fetch_200", "sum_fetch_200_lote")
     return reports.read_views(spark, root, cols).select("title", "view", CRAWL, "metric", "value")
 
+
+
+# Reference SQL (DuckDB) for the report jobs.
+
+_SCALE = ("CASE WHEN metric IN ('hcrank10', 'prank10') THEN 'rank10' WHEN metric IN ('hcrank', 'prank') THEN 'rank' "
+          "WHEN ends_with(metric, '_pct') THEN 'percent' ELSE 'count' END")
+
+
+def _unpivot(source: str, ids: str, cols, value_type: str = "DOUBLE") -> str:
+    casts = ", ".join(f"CAST({c} AS {value_type}) AS {c}" for c in cols)
+    return (f"(SELECT * FROM (SELECT {ids}, {casts} FROM {source}) "
+            f"UNPIVOT INCLUDE NULLS (value FOR metric IN ({', '.join(cols)})))")
+
+
+_SITE_ROWS = "(SELECT * FROM host_index WHERE surt_host_name = '{k}' AND url_host_tld = '{t}')"
+
+BATCH_REPORT_SQL = f"""WITH {_q.classify_cte()},
+sk AS (SELECT DISTINCT key, kind FROM cls WHERE key IS NOT NULL)
+SELECT key, kind, crawl, CAST(fetch_200 AS BIGINT) AS fetch_200, CAST(fetch_200_lote AS BIGINT) AS fetch_200_lote
+FROM host_index JOIN sk ON surt_host_name = key AND kind = 'exact'
+UNION ALL
+SELECT key, kind, crawl, CAST(sum(fetch_200) AS BIGINT), CAST(sum(fetch_200_lote) AS BIGINT)
+FROM host_index JOIN sk ON kind = 'wildcard' AND starts_with(surt_host_name, key)
+  AND url_host_tld = split_part(key, ',', 1)
+GROUP BY key, kind, crawl"""
+
+REPORT_SERIES_SQL = f"""SELECT crawl, regexp_replace(crawl, '^CRAWL-', '') AS label, metric, {_SCALE} AS scale, value
+FROM {_unpivot(_SITE_ROWS.format(k='gov,openrecords', t='gov'), 'crawl', HOST_VIEWS['rank'])}"""
+
+_ALL_SITE_COLUMNS = list(dict.fromkeys(c for v in ("fetch", "pagesize", "nutch_all", "robots", "rank")
+                                       for c in HOST_VIEWS[v]))
+
+DROP_ZERO_SERIES_SQL = f"""SELECT crawl, label, metric, scale, value FROM (
+  SELECT crawl, regexp_replace(crawl, '^CRAWL-', '') AS label, metric, {_SCALE} AS scale, value,
+         sum(value) OVER (PARTITION BY metric) AS total
+  FROM {_unpivot(_SITE_ROWS.format(k='gov,openrecords', t='gov'), 'crawl', _ALL_SITE_COLUMNS)})
+WHERE total IS NOT NULL AND total <> 0"""
+
+HOST_SITE_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS view, crawl, metric, value FROM "
+    f"{_unpivot(_SITE_ROWS.format(k='va,nuntia', t='va'), 'crawl', HOST_VIEWS[v])}"
+    for name, v in HOST_VIEW_NAMES.items())
+
+
+def _list_report_sql(list_name: str) -> str:
+    rows = ("(SELECT * FROM host_index WHERE surt_host_name IN (SELECT key FROM lk) "
+            "AND ((SELECT count(DISTINCT split_part(key, ',', 1)) FROM lk) <> 1 "
+            "OR url_host_tld = (SELECT min(split_part(key, ',', 1)) FROM lk)))")
+    parts = []
+    for name, v in LIST_VIEW_NAMES.items():
+        cols = LIST_VIEWS[v]
+        sums = ", ".join(f"CAST(sum({c}) AS BIGINT) AS sum_{c}" for c in cols)
+        agg = f"(SELECT crawl, {sums} FROM {rows} GROUP BY crawl)"
+        parts.append(f"SELECT '{name}' AS view, crawl, metric, value FROM "
+                     f"{_unpivot(agg, 'crawl', [f'sum_{c}' for c in cols], 'BIGINT')}")
+    return (f"WITH {_q.classify_cte()}, {_q.list_keys_cte((list_name,))}\n"
+            + "\nUNION ALL\n".join(parts))
+
+
+HOST_LIST_REPORT_SQL = _list_report_sql("universities.txt")
+
+
+def _export_report_sql(list_name: str) -> str:
+    title = ("CASE WHEN ends_with(key, ',') THEN '*.' || array_to_string(list_reverse(string_split("
+             "left(key, length(key) - 1), ',')), '.') ELSE array_to_string(list_reverse(string_split(key, ',')), '.') END")
+    exact = ("(SELECT h.*, " + title + " AS title FROM host_index h JOIN lk ON lk.kind = 'exact' "
+             "AND h.surt_host_name = lk.key AND h.url_host_tld = split_part(lk.key, ',', 1))")
+    wild = ("(SELECT " + title + " AS title, crawl, CAST(sum(fetch_200) AS BIGINT) AS sum_fetch_200, "
+            "CAST(sum(fetch_200_lote) AS BIGINT) AS sum_fetch_200_lote FROM host_index h JOIN lk ON "
+            "lk.kind = 'wildcard' AND starts_with(h.surt_host_name, lk.key) "
+            "AND h.url_host_tld = split_part(lk.key, ',', 1) GROUP BY key, crawl)")
+    parts = [f"SELECT title, '{name}' AS view, crawl, metric, value FROM "
+             f"{_unpivot(exact, 'title, crawl', HOST_VIEWS[v])}" for name, v in HOST_VIEW_NAMES.items()]
+    parts.append("SELECT title, 'domain_sum' AS view, crawl, metric, value FROM "
+                 f"{_unpivot(wild, 'title, crawl', ['sum_fetch_200', 'sum_fetch_200_lote'])}")
+    return (f"WITH {_q.classify_cte()}, {_q.list_keys_cte((list_name,), ('exact', 'wildcard'))}\n"
+            + "\nUNION ALL\n".join(parts))
+
+
+EXPORT_REPORT_SQL = _export_report_sql("watchlist.txt")

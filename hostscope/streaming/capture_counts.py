@@ -14,9 +14,15 @@ Two streaming queries share one file source:
 
 Both queries keep their progress and state under a checkpoint folder, so
 stopping and restarting them any number of times neither loses nor
-double-counts a record.  De-duplication state is bounded by a watermark on
-``fetch_time``: repeated records must arrive within ``dedupe_delay`` of the
-newest record seen.
+double-counts a record.
+
+De-duplication is exact by default: the state store remembers every
+counted ``capture_id``, whatever order files arrive in (use the RocksDB
+state store provider when that set is large).  With ``dedupe_watermark``
+the remembered ids expire instead: a watermark on the crawl's counting
+deadline lets the state of a crawl go once crawls ending that much later
+have been seen, which bounds state but drops records of a crawl that
+arrive after that.
 """
 
 from __future__ import annotations
@@ -46,16 +52,18 @@ def _counted(df: DataFrame) -> F.Column:
 
 def start_capture_counts(
     spark: SparkSession, source_dir: str, calendar: DataFrame, table_path: str, late_path: str,
-    checkpoint_dir: str, grace: str = "7 days", dedupe_delay: str = "30 days",
+    checkpoint_dir: str, grace: str = "7 days", dedupe_watermark: str | None = None,
     max_files_per_trigger: int = 1, available_now: bool = True,
 ) -> list[StreamingQuery]:
     """Start the counting and late-record queries; returns both handles."""
     src = _source(spark, source_dir, calendar, grace, max_files_per_trigger)
+    kept = src.where(_counted(src))
+    if dedupe_watermark is None:
+        kept = kept.dropDuplicates(["capture_id"])
+    else:
+        kept = kept.withWatermark("_deadline", dedupe_watermark).dropDuplicatesWithinWatermark(["capture_id"])
     counted = (
-        src.where(_counted(src))
-        .withWatermark("fetch_time", dedupe_delay)
-        .dropDuplicatesWithinWatermark(["capture_id"])
-        .where(~is_robots_url("url"))
+        kept.where(~is_robots_url("url"))
         .select(CRAWL, url_key("url").alias(KEY), status_bucket("status").alias("bucket"))
         .groupBy(CRAWL, KEY)
         .agg(*bucket_counts(F.col("bucket"), "fetch"))
