@@ -183,3 +183,43 @@ def approx_distinct_hosts_per_tld(captures: DataFrame, rsd: float = 0.01) -> Dat
     rows = captures.select(CRAWL, url_key("url").alias(KEY))
     return rows.groupBy(CRAWL, key_tld(F.col(KEY)).alias("tld")).agg(
         F.approx_count_distinct(KEY, rsd).cast("long").alias("hosts_approx"))
+
+
+def duplicate_content_hosts(captures: DataFrame, min_shared: int = 3) -> DataFrame:
+    """Host pairs of a crawl that share at least ``min_shared`` distinct page digests.
+
+    Joining every digest's hosts with each other would emit all pairs of a
+    digest shared by millions of hosts (an empty page, a parking page).
+    Instead this uses prefix filtering for set-overlap joins: order the
+    digests globally from rarest to most common; a pair sharing
+    ``min_shared`` digests must share one outside each host's
+    ``min_shared - 1`` most common digests.  Candidate pairs come from
+    joining those prefixes only, so common digests, which sit at the end of
+    nearly every host's order, rarely produce candidates.  Each candidate's
+    overlap is then counted exactly, expanding the host with fewer shared
+    digests.  Every step is an aggregation or an equi-join.
+    """
+    hd = (captures.where((F.col("status") == 200) & F.col("digest").isNotNull() & ~is_robots_url("url"))
+          .select(CRAWL, url_key("url").alias(KEY), "digest").distinct())
+    freq = hd.groupBy(CRAWL, "digest").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
+    shared = hd.join(freq, [CRAWL, "digest"]).withColumn("_o", F.struct("n", "digest"))
+    sizes = shared.groupBy(CRAWL, KEY).agg(F.count(F.lit(1)).alias("m")).where(F.col("m") >= min_shared)
+    shared = shared.join(sizes, [CRAWL, KEY])
+    # Drop each host's (min_shared - 1) most common digests, one aggregation per step.
+    prefix = shared
+    for _ in range(min_shared - 1):
+        top = prefix.groupBy(CRAWL, KEY).agg(F.max("_o").alias("_top"))
+        prefix = prefix.join(top, [CRAWL, KEY]).where(F.col("_o") != F.col("_top")).drop("_top")
+    a = prefix.select(CRAWL, "digest", F.col(KEY).alias("host_a"), F.col("m").alias("m_a"))
+    b = prefix.select(CRAWL, "digest", F.col(KEY).alias("host_b"), F.col("m").alias("m_b"))
+    cand = a.join(b, [CRAWL, "digest"]).where(F.col("host_a") < F.col("host_b")) \
+        .select(CRAWL, "host_a", "host_b", "m_a", "m_b").distinct()
+    small_a = F.col("m_a") <= F.col("m_b")
+    cand = cand.select(CRAWL, "host_a", "host_b",
+                       F.when(small_a, F.col("host_a")).otherwise(F.col("host_b")).alias("_s"),
+                       F.when(small_a, F.col("host_b")).otherwise(F.col("host_a")).alias("_l"))
+    s_side = shared.select(CRAWL, F.col(KEY).alias("_s"), "digest")
+    l_side = shared.select(CRAWL, F.col(KEY).alias("_l"), "digest")
+    overlap = cand.join(s_side, [CRAWL, "_s"]).join(l_side, [CRAWL, "_l", "digest"]) \
+        .groupBy(CRAWL, "host_a", "host_b").agg(F.count(F.lit(1)).alias("shared_digests"))
+    return overlap.where(F.col("shared_digests") >= min_shared)

@@ -147,3 +147,14 @@ CRAWL_DAILY_CAPTURES_SQL = f"""WITH {_q.CAPTURES_CTE}
 SELECT crawl, DATE '1970-01-01' + CAST(floor(epoch_us(fetch_time) / 86400000000) AS INTEGER) AS day, subset,
   count(*) AS captures, CAST(sum(record_length) AS BIGINT) AS bytes
 FROM k GROUP BY ALL"""
+
+
+def duplicate_content_hosts(spark: SparkSession, tables_dir: str, min_shared: int = 3) -> DataFrame:
+    return ops.duplicate_content_hosts(Tables(spark, tables_dir).capture_log, min_shared)
+
+
+DUPLICATE_CONTENT_HOSTS_SQL = f"""WITH {_q.CAPTURES_CTE},
+hd AS (SELECT DISTINCT crawl, surt_host_name, digest {_OK_PAGES} AND digest IS NOT NULL)
+SELECT a.crawl, a.surt_host_name AS host_a, b.surt_host_name AS host_b, count(*) AS shared_digests
+FROM hd a JOIN hd b ON a.crawl = b.crawl AND a.digest = b.digest AND a.surt_host_name < b.surt_host_name
+GROUP BY ALL HAVING count(*) >= 3"""
