@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hostscope.functions.keys import classify_selectors_df, key_display, url_key
 from hostscope.schema import KEY
+from hostscope.session import checkpoint_root
 
 
 def key_urls(df: DataFrame, url_col: str = "url") -> DataFrame:
@@ -25,7 +26,11 @@ def load_host_list(selectors: DataFrame, line_col: str = "line") -> tuple[DataFr
     Skipped and invalid lines add no key; they are counted in the report
     instead of failing the job.
     """
-    classified = classify_selectors(selectors, line_col)
+    checkpoint_root(selectors.sparkSession)
+    # Checkpointing the classified lines lets later filters and aggregates
+    # start from stored rows instead of re-deriving (and inlining) the
+    # classification in every plan that reads the list.
+    classified = classify_selectors(selectors, line_col).checkpoint()
     keys = classified.where(F.col("key").isNotNull()).select("key", "kind").distinct()
     report = classified.groupBy("kind").agg(F.count(F.lit(1)).alias("lines"))
     return keys, report
