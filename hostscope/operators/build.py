@@ -47,6 +47,7 @@ NUTCH_COUNT_COLUMNS = (
     "nutch_redirTemp", "nutch_redirPerm", "nutch_notModified",
 )
 NUTCH_PCT_COLUMNS = tuple(f"{c}_pct" for c in NUTCH_COUNT_COLUMNS[1:])
+RANK_VALUE_COLUMNS = ("hcrank", "prank", "hcrank10", "prank10")
 
 
 def keyed_captures(captures: DataFrame) -> DataFrame:
@@ -69,28 +70,33 @@ def keyed_captures(captures: DataFrame) -> DataFrame:
     )
 
 
-def capture_host_stats(captures: DataFrame) -> DataFrame:
-    """One row per (crawl, host) with any capture: every capture-derived index column.
-
-    Columns: the nine ``fetch_*`` and nine ``robots_*`` bucket counts,
-    ``fetch_200_lote``, the mean and median status-200 record size (raw
-    doubles, ``_av_raw`` / ``_median_raw``), ``pages`` and ``robots``.
-    Callers select what they need; Spark prunes the rest of the aggregate.
-    """
-    rows = keyed_captures(captures)
-    page = ~F.col("is_robots")
+def _capture_aggs(is_capture: Column) -> list[Column]:
+    """Aggregates of capture rows (those where ``is_capture`` holds) per (crawl, host)."""
+    page = is_capture & ~F.col("is_robots")
+    robots = is_capture & F.col("is_robots")
     ok_page = page & (F.col("status") == 200)
     lote = ok_page & F.col("lang").isNotNull() & (F.col("lang") != "eng")
     ok_length = F.when(ok_page, F.col("record_length"))
-    return rows.groupBy(CRAWL, KEY).agg(
+    return [
         *bucket_counts(F.col("bucket"), "fetch", page),
-        *bucket_counts(F.col("bucket"), "robots", F.col("is_robots")),
+        *bucket_counts(F.col("bucket"), "robots", robots),
         F.count_if(lote).alias("fetch_200_lote"),
         F.avg(ok_length).alias("_av_raw"),
         F.median(ok_length).alias("_median_raw"),
         F.count_if(page).alias("pages"),
-        F.count_if(F.col("is_robots")).alias("robots"),
-    )
+        F.count_if(robots).alias("robots"),
+    ]
+
+
+def capture_host_stats(captures: DataFrame) -> DataFrame:
+    """One row per (crawl, host) with any capture: every capture-derived index column.
+
+    Columns: the nine ``fetch_*`` and nine ``robots_*`` bucket counts,
+    ``fetch_200_lote``, the mean and median status-200 record size (raw
+    doubles, ``_av_raw`` / ``_median_raw``), ``pages`` and ``robots``.
+    Callers select what they need; Spark prunes the rest of the aggregate.
+    """
+    return keyed_captures(captures).groupBy(CRAWL, KEY).agg(*_capture_aggs(F.lit(True)))
 
 
 def fetch_counts(captures: DataFrame) -> DataFrame:
@@ -133,16 +139,25 @@ def crawler_counts(url_states: DataFrame) -> DataFrame:
     Rows repeated whole count once.  States outside the six named ones count
     only in ``nutch_numRecords``.
     """
-    rows = url_states.dropDuplicates().select(CRAWL, url_key("url").alias(KEY), "state")
-    counts = rows.groupBy(CRAWL, KEY).agg(
-        F.count(F.lit(1)).alias("nutch_numRecords"),
-        *[F.count_if(F.col("state") == s).alias(f"nutch_{c}") for s, c in CRAWLER_STATES.items()],
-    )
+    counts = _url_state_rows(url_states).groupBy(CRAWL, KEY).agg(*_crawler_aggs(F.lit(True)))
+    return counts.select(CRAWL, KEY, *NUTCH_COUNT_COLUMNS, *_crawler_pcts())
+
+
+def _url_state_rows(url_states: DataFrame) -> DataFrame:
+    """Distinct URL records (rows repeated whole count once), keyed."""
+    return url_states.dropDuplicates().select(CRAWL, url_key("url").alias(KEY), "state")
+
+
+def _crawler_aggs(is_state: Column) -> list[Column]:
+    return [
+        F.count_if(is_state).alias("nutch_numRecords"),
+        *[F.count_if(is_state & (F.col("state") == s)).alias(f"nutch_{c}") for s, c in CRAWLER_STATES.items()],
+    ]
+
+
+def _crawler_pcts() -> list[Column]:
     total = F.col("nutch_numRecords")
-    return counts.select(
-        CRAWL, KEY, *NUTCH_COUNT_COLUMNS,
-        *[pct_half_up(F.col(c[:-4]), total).alias(c) for c in NUTCH_PCT_COLUMNS],
-    )
+    return [pct_half_up(F.col(c[:-4]), total).alias(c) for c in NUTCH_PCT_COLUMNS]
 
 
 def rank10(graph_ranks: DataFrame) -> DataFrame:
@@ -222,29 +237,27 @@ def build_index(captures: DataFrame, url_states: DataFrame, graph_ranks: DataFra
                 suffixes: DataFrame) -> DataFrame:
     """The 43-column index: one row per (crawl, host) seen in any input.
 
-    The three per-input summaries are unioned and merged with one
-    aggregation on (crawl, host), instead of a chain of outer joins that
-    would each shuffle.  Every column comes from exactly one input, so
-    ``max`` merely picks its one non-null value.  Missing counts, sizes,
-    percentages and ranks become 0.
+    Distinct captures, distinct URL records and rescaled graph scores are
+    unioned as rows tagged by source and reduced by a single aggregation
+    on (crawl, host), so all three inputs share one shuffle, after map-side
+    combining, instead of one aggregation each plus a merge.  Missing
+    counts, sizes, percentages and ranks become 0.
     """
-    cap = capture_host_stats(captures).select(
-        CRAWL, KEY, *CAPTURE_COLUMNS, *ROBOTS_COLUMNS, "fetch_200_lote", "_av_raw", "_median_raw",
-        F.when(F.col("pages") > 0, F.lit(1)).alias("_has_pages"),
-    )
-    nut = crawler_counts(url_states)
-    rk = rank10(graph_ranks)
+    cap = keyed_captures(captures).select(
+        CRAWL, KEY, F.lit("c").alias("_src"), "is_robots", "status", "bucket", "lang", "record_length")
+    nut = _url_state_rows(url_states).select(CRAWL, KEY, F.lit("n").alias("_src"), "state")
+    rk = rank10(graph_ranks).select(CRAWL, KEY, F.lit("r").alias("_src"), *RANK_VALUE_COLUMNS)
     parts = [cap, nut, rk]
-    value_cols = [c for p in parts for c in p.columns if c not in (CRAWL, KEY)]
-    aligned = [
-        p.select(CRAWL, KEY, *[F.col(c) if c in p.columns else F.lit(None).alias(c) for c in value_cols])
-        for p in parts
-    ]
+    cols = list(dict.fromkeys(c for p in parts for c in p.columns))
+    aligned = [p.select(*[F.col(c) if c in p.columns else F.lit(None).alias(c) for c in cols]) for p in parts]
+    src = F.col("_src")
     merged = reduce(DataFrame.unionByName, aligned).groupBy(CRAWL, KEY).agg(
-        *[F.max(c).alias(c) for c in value_cols])
+        *_capture_aggs(src == "c"),
+        *_crawler_aggs(src == "n"),
+        *[F.max(c).alias(c) for c in RANK_VALUE_COLUMNS],
+    ).select("*", *_crawler_pcts())
 
-    lote_pct = F.when(F.col("_has_pages") == 1,
-                      pct_half_up(F.col("fetch_200_lote"), F.col("fetch_200")))
+    lote_pct = F.when(F.col("pages") > 0, pct_half_up(F.col("fetch_200_lote"), F.col("fetch_200")))
     derived = {
         "url_host_tld": key_tld(F.col(KEY)),
         "fetch_200_lote_pct": lote_pct,
@@ -257,7 +270,7 @@ def build_index(captures: DataFrame, url_states: DataFrame, graph_ranks: DataFra
         if name in (CRAWL, KEY, "url_host_registered_domain"):
             out.append(F.col(name))
             continue
-        expr = derived.get(name, F.col(name) if name in value_cols else F.lit(None))
+        expr = derived.get(name, F.col(name))
         if name != "url_host_tld":
             expr = F.coalesce(expr, F.lit(0))
         out.append(expr.cast(dtype).alias(name))
