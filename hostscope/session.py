@@ -30,6 +30,9 @@ def local_session(app: str = "hostscope", cores: int = 8) -> SparkSession:
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -42,8 +45,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not sc.master.startswith("local"):
             raise ValueError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="hostscope-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = _LOCAL_ROOTS.get(sc.applicationId)
+        if root is None:
+            root = _LOCAL_ROOTS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="hostscope-checkpoints-"))
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")

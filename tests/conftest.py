@@ -3,14 +3,13 @@ import tempfile
 
 import pytest
 
-from hostscope.session import local_session
+from hostscope.session import checkpoint_root, local_session
 
 
 @pytest.fixture(scope="session")
 def spark():
     s = local_session("hostscope-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="hostscope-test-ckpt-"))
+    checkpoint_root(s)
     yield s
 
 

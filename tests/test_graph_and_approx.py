@@ -62,6 +62,28 @@ def test_pagerank_matches_power_iteration(spark):
         assert abs(got[v] - p) < 1e-8
 
 
+# A hub with more out-links than one task's share of edges (split over
+# several salted groups), and vertices without out-links.
+HUB_EDGES = [("h", t) for t in "abcdefghij" if t != "h"] + [("a", "b"), ("b", "h"), ("c", "z"), ("d", "y")]
+
+
+def test_pagerank_with_hub_and_dangling_vertices(spark):
+    df = spark.createDataFrame(HUB_EDGES, "src string, dst string")
+    got = {r.surt_host_name: r.pagerank for r in graph.pagerank(df).collect()}
+    want = brute_pagerank(HUB_EDGES)
+    assert set(got) == set(want)
+    assert abs(sum(got.values()) - 1.0) < 1e-9
+    for v, p in want.items():
+        assert abs(got[v] - p) < 1e-8
+
+
+def test_harmonic_with_hub_and_dangling_vertices(spark):
+    df = spark.createDataFrame(HUB_EDGES, "src string, dst string")
+    got = {r.surt_host_name: r.harmonic for r in graph.harmonic_centrality(df).collect()}
+    for v, h in brute_harmonic(HUB_EDGES).items():
+        assert abs(got[v] - h) <= 0.1 * h + 1e-9
+
+
 def test_harmonic_within_tolerance(spark):
     df = spark.createDataFrame(EDGES, "src string, dst string")
     got = {r.surt_host_name: r.harmonic for r in graph.harmonic_centrality(df).collect()}
