@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostscope.functions.keys import key_tld, url_key
+from hostscope.operators.joins import bounded_broadcast
 from hostscope.schema import CRAWL, INDEX_COLUMN_NAMES, KEY, PCT_COLUMNS, RANK10_COLUMNS
 
 
@@ -100,9 +101,9 @@ QUARANTINE_REASONS = ("bad_url", "unknown_crawl", "late", "early", "no_status",
 def capture_reasons(captures: DataFrame, calendar: DataFrame) -> DataFrame:
     """Distinct captures (by ``capture_id``) with the first rule each breaks, or null.
 
-    The calendar has one row per crawl and is broadcast.
+    The calendar has one row per crawl and is broadcast after a size check.
     """
-    cal = F.broadcast(calendar.select(CRAWL, "started_at", "ended_at", F.lit(True).alias("_known")))
+    cal = bounded_broadcast(calendar.select(CRAWL, "started_at", "ended_at", F.lit(True).alias("_known")))
     rows = captures.dropDuplicates(["capture_id"]).join(cal, CRAWL, "left")
     reason = (
         F.when(url_key("url") == "", F.lit("bad_url"))
