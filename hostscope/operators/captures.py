@@ -103,6 +103,74 @@ def redirect_targets(captures: DataFrame) -> DataFrame:
     )
 
 
+def redirect_next_hosts(captures: DataFrame) -> DataFrame:
+    """Hosts that only redirect elsewhere, per crawl, with the host they mostly send to.
+
+    A host qualifies when it has page captures and every one (distinct by
+    ``capture_id``) is a redirect (3xx other than 304, with a target) to a
+    different host.  ``next_host`` is its most frequent target host, the
+    smallest key on a tie.  Counting per (crawl, host, target) combines
+    map-side, so a hot host reaches the reducer as a few partial rows.
+    """
+    dst = url_key("redirect_url")
+    cross = (F.col("status").between(300, 399) & (F.col("status") != 304)
+             & F.col("redirect_url").isNotNull() & (dst != "") & (dst != url_key("url")))
+    pages = (captures.where(~is_robots_url("url"))
+             .select("capture_id", CRAWL, url_key("url").alias(KEY), F.when(cross, dst).alias("_dst"))
+             .dropDuplicates(["capture_id"]))
+    per_target = pages.groupBy(CRAWL, KEY, "_dst").agg(F.count(F.lit(1)).alias("n"))
+    per_host = per_target.groupBy(CRAWL, KEY).agg(
+        F.sum("n").alias("_pages"),
+        F.sum(F.when(F.col("_dst").isNotNull(), F.col("n"))).alias("_cross"),
+        F.min(F.when(F.col("_dst").isNotNull(), F.struct((-F.col("n")).alias("m"), F.col("_dst").alias("d"))))
+        .alias("_top"))
+    return (per_host.where((F.col(KEY) != "") & (F.col("_cross") == F.col("_pages")))
+            .select(CRAWL, KEY, F.col("_top.d").alias("next_host")))
+
+
+def redirect_chains(captures: DataFrame) -> DataFrame:
+    """Where each redirect-only host's redirects lead in the end, per crawl.
+
+    Starting from a host that only redirects, follow ``next_host`` while the
+    host reached also only redirects.  ``final_host`` is the first host on
+    the path that serves something else, ``hops`` the redirects followed to
+    reach it.  A path that runs into a loop of redirect-only hosts has
+    ``cycle`` true and no final host.
+
+    Paths are resolved by pointer doubling: each step joins the state with
+    itself on the host reached, so a row not yet resolved jumps twice as far
+    as before, and every path (or loop) is resolved in about
+    ``log2(redirect-only hosts)`` steps.  Each step's state is checkpointed
+    to the shared folder, since it is read on both sides of the next join.
+    """
+    nxt = redirect_next_hosts(captures)
+    redirecting = nxt.select(CRAWL, F.col(KEY).alias("next_host"), F.lit(True).alias("_redirects"))
+    state = (nxt.join(redirecting, [CRAWL, "next_host"], "left")
+             .select(CRAWL, KEY, "next_host", F.col("next_host").alias("p"), F.lit(1).cast("long").alias("d"),
+                     F.col("_redirects").isNull().alias("done"))
+             .checkpoint())
+    n = state.count()
+    reach = 1
+    while reach <= n and state.where(~F.col("done")).limit(1).count():
+        ahead = state.select(CRAWL, F.col(KEY).alias("p"), F.col("p").alias("_p2"),
+                             F.col("d").alias("_d2"), F.col("done").alias("_done2"))
+        j = state.join(ahead, [CRAWL, "p"], "left")
+        jump = ~F.col("done")
+        state = j.select(
+            CRAWL, KEY, "next_host",
+            F.when(jump, F.col("_p2")).otherwise(F.col("p")).alias("p"),
+            F.when(jump, F.col("d") + F.col("_d2")).otherwise(F.col("d")).alias("d"),
+            F.when(jump, F.col("_done2")).otherwise(F.col("done")).alias("done"),
+        ).checkpoint()
+        reach *= 2
+    # A row still unresolved has walked more redirect-only hosts than exist: a loop.
+    return state.select(
+        CRAWL, KEY, "next_host",
+        F.when(F.col("done"), F.col("p")).alias("final_host"),
+        F.when(F.col("done"), F.col("d")).alias("hops"),
+        (~F.col("done")).alias("cycle"))
+
+
 def top_language_share(captures: DataFrame) -> DataFrame:
     """Each host's most common primary language per crawl and its integer share.
 

@@ -9,6 +9,7 @@ from hostscope.operators import captures as ops
 from hostscope.operators.quality import capture_reasons
 from hostscope.plans import sql_parts as _q
 from hostscope.plans.index_queries import LATEST_CRAWL
+from hostscope.session import checkpoint_root
 from hostscope.sources.tables import Tables
 
 
@@ -27,6 +28,11 @@ def late_capture_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.late_capture_report(t.capture_log, t.crawl_calendar)
 
 
+def redirect_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return ops.redirect_chains(Tables(spark, tables_dir).capture_log)
+
+
 def top_language_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.top_language_share(Tables(spark, tables_dir).capture_log)
 
