@@ -69,20 +69,36 @@ def redirect_spike_hosts(idx: DataFrame, min_cur: int = 20, factor: int = 3, sla
     return hits.select(CRAWL, KEY, F.col("_pr").alias("prev_redir_perm"), F.col("r").alias("cur_redir_perm"))
 
 
-def crawl_budget_trend(idx: DataFrame) -> DataFrame:
-    """Per crawl and TLD: hosts, URL records, unfetched records, and hosts with most unfetched."""
+def crawl_budget(idx: DataFrame, level: str) -> DataFrame:
+    """Per crawl and ``level`` value: hosts, URL records, unfetched records, and hosts with most unfetched.
+
+    ``level`` is an index column that groups hosts, such as the top-level
+    domain or the registered domain.  The aggregation combines map-side, so
+    a domain holding many hosts reaches the reducer as one partial row per
+    task.
+    """
     rows = dedupe_index(idx)
-    out = rows.groupBy(CRAWL, "url_host_tld").agg(
+    out = rows.groupBy(CRAWL, level).agg(
         F.count(F.lit(1)).alias("hosts"),
         F.sum(F.col("nutch_numRecords").cast("long")).alias("records"),
         F.sum(F.col("nutch_unfetched").cast("long")).alias("unfetched"),
         F.count_if(F.col("nutch_unfetched") * 2 > F.col("nutch_numRecords")).alias("exhausted_hosts"),
     )
-    return out.select(CRAWL, "url_host_tld", "hosts", "records", "unfetched", "exhausted_hosts",
+    return out.select(CRAWL, level, "hosts", "records", "unfetched", "exhausted_hosts",
                       pct_half_up(F.coalesce("unfetched", F.lit(0)), F.coalesce("records", F.lit(0)))
                       .alias("unfetched_pct"))
 
 
+def crawl_budget_trend(idx: DataFrame) -> DataFrame:
+    """Per crawl and TLD: how much of the crawl budget was left unfetched."""
+    return crawl_budget(idx, "url_host_tld")
+
+
+def crawl_budget_by_domain(idx: DataFrame) -> DataFrame:
+    """Per crawl and registered domain: how much of the crawl budget was left unfetched."""
+    return crawl_budget(idx, "url_host_registered_domain")
+
+
 def tld_crawl_summary(idx: DataFrame) -> DataFrame:
     """Per crawl and TLD: hosts, crawled hosts, pages, non-English pages and their share."""
     rows = dedupe_index(idx)

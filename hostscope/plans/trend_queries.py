@@ -26,6 +26,10 @@ def crawl_budget_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.crawl_budget_trend(Tables(spark, tables_dir).host_index)
 
 
+def crawl_budget_by_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.crawl_budget_by_domain(Tables(spark, tables_dir).host_index)
+
+
 def tld_crawl_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.tld_crawl_summary(Tables(spark, tables_dir).host_index)
 
@@ -62,13 +66,17 @@ SELECT cur.crawl, cur.surt_host_name, prev.rp AS prev_redir_perm, cur.rp AS cur_
 FROM r cur JOIN r prev ON prev.surt_host_name = cur.surt_host_name AND prev.ord = cur.ord - 1
 WHERE cur.rp >= 20 AND cur.rp >= 3 * prev.rp + 10"""
 
-CRAWL_BUDGET_TREND_SQL = f"""WITH {_DEDUPED},
-a AS (SELECT crawl, url_host_tld, count(*) AS hosts, CAST(sum(nutch_numRecords) AS BIGINT) AS records,
+_CRAWL_BUDGET_TEMPLATE = f"""WITH {_DEDUPED},
+a AS (SELECT crawl, {{level}}, count(*) AS hosts, CAST(sum(nutch_numRecords) AS BIGINT) AS records,
         CAST(sum(nutch_unfetched) AS BIGINT) AS unfetched,
         count(*) FILTER (WHERE 2 * nutch_unfetched > nutch_numRecords) AS exhausted_hosts
       FROM dd GROUP BY ALL)
 SELECT *, {_q.pct('coalesce(unfetched, 0)', 'coalesce(records, 0)')} AS unfetched_pct FROM a"""
 
+CRAWL_BUDGET_TREND_SQL = _CRAWL_BUDGET_TEMPLATE.format(level="url_host_tld")
+
+CRAWL_BUDGET_BY_DOMAIN_SQL = _CRAWL_BUDGET_TEMPLATE.format(level="url_host_registered_domain")
+
 TLD_CRAWL_SUMMARY_SQL = f"""WITH {_DEDUPED},
 a AS (SELECT crawl, url_host_tld, count(*) AS hosts, count(*) FILTER (WHERE fetch_200 > 0) AS crawled_hosts,
         CAST(sum(fetch_200) AS BIGINT) AS pages, CAST(sum(fetch_200_lote) AS BIGINT) AS lote
