@@ -10,6 +10,7 @@ values or on existence skip that shuffle.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hostscope.functions.keys import key_tld, url_key, url_rest
@@ -207,6 +208,19 @@ def language_share_by_tld(captures: DataFrame) -> DataFrame:
         CRAWL, "tld", "language", "pages", pct_half_up(F.col("pages"), F.col("_total")).alias("share_pct"))
 
 
+def host_language_profile(captures: DataFrame) -> DataFrame:
+    """Status-200 pages per (crawl, host, primary language) with their share of the host.
+
+    Pages without a detected language count as ``und``.  The share is a
+    window over each host's language rows, which are already aggregated, so
+    a host with millions of pages is a handful of rows by then.
+    """
+    rows = ok_pages(captures).select(CRAWL, KEY, F.coalesce("lang", F.lit("und")).alias("language"))
+    per_lang = rows.groupBy(CRAWL, KEY, "language").agg(F.count(F.lit(1)).alias("pages"))
+    total = F.sum("pages").over(Window.partitionBy(CRAWL, KEY))
+    return per_lang.select(CRAWL, KEY, "language", "pages", pct_half_up(F.col("pages"), total).alias("share_pct"))
+
+
 def crawl_daily_captures(captures: DataFrame) -> DataFrame:
     """Distinct captures and bytes per crawl, UTC day and subset."""
     day = F.date_from_unix_date(F.floor(F.unix_micros("fetch_time") / F.lit(86_400_000_000)).cast("int"))

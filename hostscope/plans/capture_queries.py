@@ -62,6 +62,10 @@ def approx_distinct_hosts_per_tld(spark: SparkSession, tables_dir: str) -> DataF
     return ops.approx_distinct_hosts_per_tld(Tables(spark, tables_dir).capture_log)
 
 
+def host_language_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.host_language_profile(Tables(spark, tables_dir).capture_log)
+
+
 def language_share_by_tld(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.language_share_by_tld(Tables(spark, tables_dir).capture_log)
 
@@ -149,6 +153,12 @@ p AS (SELECT crawl, split_part(surt_host_name, ',', 1) AS tld, coalesce(lang, 'u
 SELECT crawl, tld, language, pages,
   {_q.pct('pages', 'sum(pages) OVER (PARTITION BY crawl, tld)')} AS share_pct FROM p"""
 
+HOST_LANGUAGE_PROFILE_SQL = f"""WITH {_q.CAPTURES_CTE},
+p AS (SELECT crawl, surt_host_name, coalesce(lang, 'und') AS language, count(*) AS pages
+      {_OK_PAGES} GROUP BY ALL)
+SELECT crawl, surt_host_name, language, pages,
+  {_q.pct('pages', 'sum(pages) OVER (PARTITION BY crawl, surt_host_name)')} AS share_pct FROM p"""
+
 CRAWL_DAILY_CAPTURES_SQL = f"""WITH {_q.CAPTURES_CTE}
 SELECT crawl, DATE '1970-01-01' + CAST(floor(epoch_us(fetch_time) / 86400000000) AS INTEGER) AS day, subset,
   count(*) AS captures, CAST(sum(record_length) AS BIGINT) AS bytes
