@@ -8,9 +8,10 @@ registered domain.
 
 Scale notes:
 
-* Repeated capture rows share a ``capture_id``; they are removed by a
-  shuffle on ``capture_id``, which spreads evenly even when one host holds a
-  third of all captures.  The per-host aggregation that follows combines
+* Repeated capture rows share a ``capture_id`` and are whole copies; they
+  are removed by ``without_copies``, a hash aggregate shuffled on the
+  projected row (capture id included), which spreads evenly even when one
+  host holds a third of all captures.  The per-host aggregation that follows combines
   map-side first, so a hot host reaches the reducer as one partial row per
   map task.
 * The exact median is Spark's ``percentile`` aggregate, whose buffer is a
@@ -50,6 +51,19 @@ NUTCH_PCT_COLUMNS = tuple(f"{c}_pct" for c in NUTCH_COUNT_COLUMNS[1:])
 RANK_VALUE_COLUMNS = ("hcrank", "prank", "hcrank10", "prank10")
 
 
+def without_copies(rows: DataFrame) -> DataFrame:
+    """Drop repeated captures from rows projected out of the capture log.
+
+    Capture-log rows that share a ``capture_id`` are whole copies, so rows
+    projected from them (the id plus values computed from the same row) are
+    equal as well, and ``distinct()`` removes exactly the copies.  It plans
+    as a hash aggregate that combines map-side; keeping one row per
+    ``capture_id`` with ``dropDuplicates`` would carry the string columns
+    through ``first()``, which Spark runs as a sort-based aggregate.
+    """
+    return rows.distinct()
+
+
 def keyed_captures(captures: DataFrame) -> DataFrame:
     """Distinct captures (by ``capture_id``) with host key, robots flag and status bucket.
 
@@ -66,7 +80,7 @@ def keyed_captures(captures: DataFrame) -> DataFrame:
             primary_language("content_languages").alias("lang"),
             "record_length",
         )
-        .dropDuplicates(["capture_id"])
+        .transform(without_copies)
     )
 
 

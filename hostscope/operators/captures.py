@@ -2,8 +2,9 @@
 
 All of them key hosts and bucket statuses with the shared column
 expressions.  Where a result depends on counting captures, repeated rows
-(same ``capture_id``) are removed first with a shuffle on ``capture_id``,
-which stays even under host skew; results that depend only on distinct
+(same ``capture_id``, whole copies) are removed first by ``without_copies``,
+a hash aggregate whose shuffle includes ``capture_id`` and so stays even
+under host skew; results that depend only on distinct
 values or on existence skip that shuffle.
 """
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hostscope.functions.keys import key_tld, url_key, url_rest
 from hostscope.functions.metrics import has_language, is_robots_url, pct_half_up, primary_language
+from hostscope.operators.build import without_copies
 from hostscope.operators.joins import bounded_broadcast
 from hostscope.schema import CRAWL, KEY
 
@@ -27,7 +29,7 @@ def ok_pages(captures: DataFrame, *extra: str) -> DataFrame:
         captures.where((F.col("status") == 200) & ~is_robots_url("url"))
         .select("capture_id", CRAWL, url_key("url").alias(KEY),
                 primary_language("content_languages").alias("lang"), *extra)
-        .dropDuplicates(["capture_id"])
+        .transform(without_copies)
     )
 
 
@@ -41,7 +43,7 @@ def tld_page_sums(captures: DataFrame, tld: str) -> DataFrame:
     rows = (
         captures.where(~is_robots_url("url") & key.startswith(f"{tld},"))
         .select("capture_id", CRAWL, "status", primary_language("content_languages").alias("lang"))
-        .dropDuplicates(["capture_id"])
+        .transform(without_copies)
     )
     ok = F.col("status") == 200
     return (
@@ -55,7 +57,7 @@ def tld_page_sums(captures: DataFrame, tld: str) -> DataFrame:
 def truncation_counts(captures: DataFrame) -> DataFrame:
     """Truncated captures (pages and robots.txt) of each host per crawl, by cause."""
     rows = captures.select("capture_id", CRAWL, url_key("url").alias(KEY), "truncated") \
-        .dropDuplicates(["capture_id"])
+        .transform(without_copies)
     return rows.groupBy(CRAWL, KEY).agg(
         *[F.count_if(F.col("truncated") == c).alias(f"trunc_{c}") for c in TRUNCATION_CAUSES])
 
@@ -93,7 +95,7 @@ def redirect_targets(captures: DataFrame) -> DataFrame:
                 _canonical_url(F.col("url")).alias("_src"),
                 _canonical_url(F.col("redirect_url")).alias("_dst"),
                 url_key("redirect_url").alias("_dst_key"))
-        .dropDuplicates(["capture_id"])
+        .transform(without_copies)
     )
     same_url = F.col("_src") == F.col("_dst")
     same_host = ~same_url & (F.col("_dst_key") == F.col(KEY))
@@ -118,7 +120,7 @@ def redirect_next_hosts(captures: DataFrame) -> DataFrame:
              & F.col("redirect_url").isNotNull() & (dst != "") & (dst != url_key("url")))
     pages = (captures.where(~is_robots_url("url"))
              .select("capture_id", CRAWL, url_key("url").alias(KEY), F.when(cross, dst).alias("_dst"))
-             .dropDuplicates(["capture_id"]))
+             .transform(without_copies))
     per_target = pages.groupBy(CRAWL, KEY, "_dst").agg(F.count(F.lit(1)).alias("n"))
     per_host = per_target.groupBy(CRAWL, KEY).agg(
         F.sum("n").alias("_pages"),
@@ -225,7 +227,7 @@ def crawl_daily_captures(captures: DataFrame) -> DataFrame:
     """Distinct captures and bytes per crawl, UTC day and subset."""
     day = F.date_from_unix_date(F.floor(F.unix_micros("fetch_time") / F.lit(86_400_000_000)).cast("int"))
     rows = captures.select("capture_id", CRAWL, day.alias("day"), "subset", "record_length") \
-        .dropDuplicates(["capture_id"])
+        .transform(without_copies)
     return rows.groupBy(CRAWL, "day", "subset").agg(
         F.count(F.lit(1)).alias("captures"), F.sum("record_length").alias("bytes"))
 
@@ -233,7 +235,7 @@ def crawl_daily_captures(captures: DataFrame) -> DataFrame:
 def late_capture_report(captures: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per calendar crawl: captures, those fetched after the crawl ended, and how late."""
     cal = bounded_broadcast(calendar.select(CRAWL, "ended_at"))
-    rows = captures.select("capture_id", CRAWL, "fetch_time").dropDuplicates(["capture_id"]) \
+    rows = captures.select("capture_id", CRAWL, "fetch_time").transform(without_copies) \
         .join(cal, CRAWL)
     late = F.col("fetch_time") > F.col("ended_at")
     hours = F.floor((F.unix_micros("fetch_time") - F.unix_micros("ended_at")) / F.lit(3_600_000_000))
