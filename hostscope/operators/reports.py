@@ -97,6 +97,24 @@ def write_views(views: Mapping[str, DataFrame], root: str) -> None:
          .option("header", True).partitionBy("title", "view").csv(root))
 
 
+def write_empty_views(expected: DataFrame, filled: DataFrame, headers: Mapping[str, Sequence[str]],
+                      root: str) -> None:
+    """Give every expected (title, view) that has no rows a header-only CSV file.
+
+    ``expected`` holds the ``title, view`` pairs a report should contain and
+    ``filled`` those that ``write_views`` wrote rows for; ``headers`` gives
+    each view's data columns.  The header lines of all empty views are
+    written in one job, as text partitioned like the views, so each lands at
+    ``root/title=<t>/view=<v>/`` as a CSV file with a header and no rows.
+    """
+    header = F.create_map(*[x for name, cols in headers.items() for x in (F.lit(name), F.lit(",".join(cols)))])
+    empty = expected.join(filled, ["title", "view"], "left_anti")
+    (empty.select("title", "view", F.element_at(header, F.col("view")).alias("value"))
+     .repartition("title")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("title", "view").text(root))
+
+
 def read_views(spark: SparkSession, root: str, view_columns: Mapping[str, Sequence[str]],
                value_type: str = "double") -> DataFrame:
     """Read views written by ``write_views`` back in long form:

@@ -93,6 +93,8 @@ def write_selector_report(idx: DataFrame, keys: DataFrame, root: str) -> None:
 
     Exact keys get the seven history views, wildcards the domain sums.  The
     matching index rows of all selectors are found in one scan and persisted.
+    A view without rows (a selector matching no index row) still gets a CSV
+    file holding only its header.
     """
     cols = list(dict.fromkeys(c for v in HOST_VIEWS.values() for c in v))
     matched = reports.match_selectors(idx, keys, cols)
@@ -105,6 +107,14 @@ def write_selector_report(idx: DataFrame, keys: DataFrame, root: str) -> None:
         views = _host_views(exact)
         views["domain_sum"] = wild.select("title", CRAWL, "sum_fetch_200", "sum_fetch_200_lote")
         reports.write_views(views, root)
+        host_views = F.array(*[F.lit(n) for n in HOST_VIEW_NAMES])
+        expected = reports.with_title(keys.select("key", "kind").distinct()).select(
+            "title", F.explode(F.when(F.col("kind") == "exact", host_views)
+                               .otherwise(F.array(F.lit("domain_sum")))).alias("view"))
+        filled = exact.select("title", F.explode(host_views).alias("view")).unionByName(
+            wild.select("title", F.lit("domain_sum").alias("view"))).distinct()
+        headers = {name: [c for c in df.columns if c != "title"] for name, df in views.items()}
+        reports.write_empty_views(expected, filled, headers, root)
     finally:
         exact.unpersist()
 

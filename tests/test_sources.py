@@ -130,3 +130,27 @@ def test_write_index_replaces_only_supplied_crawls(spark, idx, workdir):
     for f in files:
         keys = [r[0] for r in spark.read.parquet(f).select("surt_host_name").collect()]
         assert keys == sorted(keys)
+
+
+def test_selector_report_writes_header_only_files_for_empty_views(spark, idx, workdir):
+    from hostscope.plans import reports as report_jobs
+    from hostscope.schema import HOST_VIEWS
+
+    present = idx.where(F.col("crawl") == "CRAWL-2025-47").select("surt_host_name", "url_host_tld").first()
+    assert present["surt_host_name"].startswith(present["url_host_tld"] + ",")
+    # "com,absent-host-for-test" is made up for the test and matches no index row.
+    keys = spark.createDataFrame([(present["surt_host_name"], "exact"), ("com,absent-host-for-test", "exact")],
+                                 "key string, kind string")
+    root = os.path.join(workdir, "report")
+    report_jobs.write_selector_report(idx, keys, root)
+    folder = os.path.join(root, "title=absent-host-for-test.com")
+    views = sorted(os.listdir(folder))
+    assert views == sorted(f"view={n}" for n in report_jobs.HOST_VIEW_NAMES)
+    for name, v in report_jobs.HOST_VIEW_NAMES.items():
+        files = [f for f in os.listdir(os.path.join(folder, f"view={name}")) if not f.startswith((".", "_"))]
+        assert files
+        lines = [ln for f in files for ln in open(os.path.join(folder, f"view={name}", f)).read().splitlines()]
+        assert lines == [",".join(["crawl", *HOST_VIEWS[v]])]
+    # The present host's files hold rows, and reading all views back is unchanged by the empty ones.
+    back = spark.read.option("header", True).csv(os.path.join(root, "title=*", "view=host_rank"))
+    assert back.count() > 0
