@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 # Optional scheme, then the authority up to the first '/', '?' or '#',
 # then whatever follows it.
-_URL_PARTS = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*://)?([^/?#]*)(.*)$"
+_URL_PARTS = r"(?s)^(?:[A-Za-z][A-Za-z0-9+.\-]*://)?([^/?#]*)(.*)$"
 
 
 def _col(c: Column | str) -> Column:
@@ -35,7 +35,7 @@ def url_rest(url: Column | str) -> Column:
 
 def canonical_host(authority: Column | str) -> Column:
     """Lower-case host with credentials, port, outer dots and one ``www`` label removed."""
-    h = F.regexp_replace(_col(authority), r"^.*@", "")
+    h = F.regexp_replace(_col(authority), r"(?s)^.*@", "")
     h = F.regexp_replace(h, r":[0-9]*$", "")
     h = F.lower(h)
     h = F.regexp_replace(h, r"^\.+|\.+$", "")
@@ -103,26 +103,26 @@ def classify_selectors_df(df: DataFrame, line_col: str = "line") -> DataFrame:
       comma is a top-level-domain wildcard (``va`` -> ``va,``).
     * Anything else is a URL with an optional scheme.  A path other than a
       lone ``/`` makes it skipped; a leading ``*.`` label makes it a
-      wildcard; a host containing a comma is invalid.
+      wildcard, which keeps a ``www`` label after the star; a host containing
+      a comma is invalid.
 
     The rules are applied in three projections so that each intermediate
     value is computed once and the generated code stays small.
     """
     tmp = ["_s", "_t", "_rest", "_host", "_kf", "_uk", "_kfok", "_uok", "_keyform"]
     s = F.col("_s")
-    step1 = df.withColumn("_s", F.lower(F.btrim(F.col(line_col), F.lit(" \t\r\n\f\u000b"))))
+    step1 = df.withColumn("_s", F.lower(F.regexp_replace(F.col(line_col), r"(?U)^\s+|\s+$", "")))
     step2 = step1.select(
         "*",
         F.when(s.endswith(",*"), F.substring(s, F.lit(1), F.length(s) - 1)).otherwise(s).alias("_t"),
         url_rest(s).alias("_rest"),
-        F.regexp_replace(F.regexp_replace(F.regexp_replace(url_authority(s), r"^.*@", ""), r":[0-9]*$", ""),
+        F.regexp_replace(F.regexp_replace(F.regexp_replace(url_authority(s), r"(?s)^.*@", ""), r":[0-9]*$", ""),
                          r"^\.+|\.+$", "").alias("_host"),
         (~s.contains("/") & ~s.contains(".")).alias("_keyform"),
     )
     host, t = F.col("_host"), F.col("_t")
     wild = host.startswith("*.")
-    bare = F.regexp_replace(F.when(wild, F.substring(host, F.lit(3), F.length(host))).otherwise(host),
-                            r"^www\.", "")
+    bare = F.when(wild, F.substring(host, F.lit(3), F.length(host))).otherwise(F.regexp_replace(host, r"^www\.", ""))
     step3 = step2.select(
         "*",
         F.when(~t.contains(","), F.concat(t, F.lit(","))).otherwise(t).alias("_kf"),

@@ -73,5 +73,5 @@ def has_language(languages: Column | str, code: str) -> Column:
 def is_robots_url(url: Column | str) -> Column:
     """A robots.txt fetch: the URL path is exactly ``/robots.txt`` (query and fragment ignored)."""
     c = F.col(url) if isinstance(url, str) else url
-    return F.coalesce(c.rlike(r"^(?:[A-Za-z][A-Za-z0-9+.\-]*://)?[^/?#]*/robots\.txt(?:[?#].*)?$"),
+    return F.coalesce(c.rlike(r"(?s)^(?:[A-Za-z][A-Za-z0-9+.\-]*://)?[^/?#]*/robots\.txt(?:[?#].*)?$"),
                       F.lit(False))

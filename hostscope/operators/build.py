@@ -35,7 +35,6 @@ from hostscope.functions.metrics import (
     bucket_counts, is_robots_url, pct_half_up, primary_language, round_half_up_int,
     status_bucket,
 )
-from hostscope.operators.joins import bounded_broadcast
 from hostscope.schema import CRAWL, CRAWLER_STATES, INDEX_COLUMNS, KEY
 
 CAPTURE_COLUMNS = (
@@ -215,9 +214,9 @@ def with_registered_domain(df: DataFrame, suffixes: DataFrame,
     labels, plus one more label; a host that is itself a suffix is its own
     registered domain; with no match, the last two labels.
 
-    Each distinct suffix length is one broadcast hash join on the host's
-    last-n-labels string, so rows stream through without a shuffle.  The
-    suffix list is checked for size before it is broadcast.
+    Each distinct suffix length is one equi-join on the host's last-n-labels
+    string.  A suffix list is small enough for Spark to broadcast, so rows
+    stream through without a shuffle.
     """
     sfx = suffixes.select(F.col("suffix").alias("_sfx")).distinct()
     sfx = sfx.withColumn("_sfx_len", F.size(F.split("_sfx", r"\.")))
@@ -226,10 +225,7 @@ def with_registered_domain(df: DataFrame, suffixes: DataFrame,
     labels = F.size(F.split(F.col(KEY), ","))
     hits = []
     for n in lengths:
-        side = bounded_broadcast(
-            sfx.where(F.col("_sfx_len") == n).select(
-                F.col("_sfx").alias(f"_sfx{n}"), F.lit(n).alias(f"_hit{n}"))
-        )
+        side = sfx.where(F.col("_sfx_len") == n).select(F.col("_sfx").alias(f"_sfx{n}"), F.lit(n).alias(f"_hit{n}"))
         df = df.join(side, key_labels_suffix(F.col(KEY), n) == F.col(f"_sfx{n}"), "left")
         hits.append(F.when(labels >= n, F.col(f"_hit{n}")))
         df = df.drop(f"_sfx{n}")

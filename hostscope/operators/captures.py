@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from hostscope.functions.keys import key_tld, url_key, url_rest
 from hostscope.functions.metrics import has_language, is_robots_url, pct_half_up, primary_language
 from hostscope.operators.build import without_copies
-from hostscope.operators.joins import bounded_broadcast
 from hostscope.schema import CRAWL, KEY
 
 TRUNCATION_CAUSES = ("length", "time", "disconnect", "unspecified")
@@ -234,7 +233,7 @@ def crawl_daily_captures(captures: DataFrame) -> DataFrame:
 
 def late_capture_report(captures: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per calendar crawl: captures, those fetched after the crawl ended, and how late."""
-    cal = bounded_broadcast(calendar.select(CRAWL, "ended_at"))
+    cal = calendar.select(CRAWL, "ended_at")
     rows = captures.select("capture_id", CRAWL, "fetch_time").transform(without_copies) \
         .join(cal, CRAWL)
     late = F.col("fetch_time") > F.col("ended_at")

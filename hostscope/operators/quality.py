@@ -3,13 +3,13 @@ and quarantining bad capture records."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostscope.functions.keys import key_tld, url_key
-from hostscope.operators.joins import bounded_broadcast
 from hostscope.schema import CRAWL, INDEX_COLUMN_NAMES, KEY, PCT_COLUMNS, RANK10_COLUMNS
 
 
@@ -76,34 +76,29 @@ def breach_total(report: DataFrame) -> int:
     return sum(int(v or 0) for v in row)
 
 
-def dedupe_index(idx: DataFrame) -> DataFrame:
+def dedupe_index(idx: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per (crawl, host): the row with fewest nulls, then most pages,
     then most URL records; any remaining tie picks one of the equal rows.
 
     A single ``max`` over a struct whose leading fields are the preference
-    order, so it aggregates map-side with no per-host sort.
+    order, so it aggregates map-side with no per-host sort.  Only ``columns``
+    (by default all) are carried through the shuffle.
     """
     nulls = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("int") for c in INDEX_COLUMN_NAMES])
-    others = [c for c in INDEX_COLUMN_NAMES if c not in (CRAWL, KEY)]
+    wanted = [c for c in INDEX_COLUMN_NAMES if c in (CRAWL, KEY) or columns is None or c in columns]
     pick = F.max(F.struct(
         (-nulls).alias("_nn"), F.col("fetch_200").alias("_f"), F.col("nutch_numRecords").alias("_n"),
-        *[F.col(c) for c in others],
+        *[F.col(c) for c in wanted if c not in (CRAWL, KEY)],
     )).alias("_best")
     best = idx.groupBy(CRAWL, KEY).agg(pick)
-    return best.select(*[F.col(CRAWL) if c == CRAWL else F.col(KEY) if c == KEY else F.col(f"_best.{c}")
-                         for c in INDEX_COLUMN_NAMES])
-
-
-QUARANTINE_REASONS = ("bad_url", "unknown_crawl", "late", "early", "no_status", "bad_status",
-                      "negative_length")
+    return best.select(*[F.col(c) if c in (CRAWL, KEY) else F.col(f"_best.{c}") for c in wanted])
 
 
 def capture_reasons(captures: DataFrame, calendar: DataFrame) -> DataFrame:
     """Distinct captures (by ``capture_id``) with the first rule each breaks, or null.
 
-    The calendar has one row per crawl and is broadcast after a size check.
     """
-    cal = bounded_broadcast(calendar.select(CRAWL, "started_at", "ended_at", F.lit(True).alias("_known")))
+    cal = calendar.select(CRAWL, "started_at", "ended_at", F.lit(True).alias("_known"))
     rows = captures.dropDuplicates(["capture_id"]).join(cal, CRAWL, "left")
     reason = (
         F.when(url_key("url") == "", F.lit("bad_url"))
@@ -117,9 +112,15 @@ def capture_reasons(captures: DataFrame, calendar: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason).drop("started_at", "ended_at", "_known")
 
 
-def quarantine_captures(captures: DataFrame, calendar: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split captures into (clean rows, quarantined rows with ``reason``)."""
-    tagged = capture_reasons(captures, calendar)
-    clean = tagged.where(F.col("reason").isNull()).drop("reason")
-    bad = tagged.where(F.col("reason").isNotNull())
-    return clean, bad
+def quarantine_captures(captures: DataFrame, calendar: DataFrame, clean: str, quarantine: str) -> dict[str, int]:
+    """Write clean rows to ``clean`` and bad rows to ``quarantine``, one folder per reason.
+
+    Returns the number of bad captures by reason.
+    """
+    tagged = capture_reasons(captures, calendar).persist()
+    try:
+        tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean)
+        tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").partitionBy("reason").parquet(quarantine)
+        return {r.reason: r["count"] for r in tagged.where("reason is not null").groupBy("reason").count().collect()}
+    finally:
+        tagged.unpersist()

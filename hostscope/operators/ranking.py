@@ -38,7 +38,7 @@ def majority_lote_hosts(idx: DataFrame, crawl: str) -> DataFrame:
     Exact counts decide (``2 * lote > pages``), not the rounded share.  A
     host with conflicting rows takes the qualifying row with most pages.
     """
-    q = idx.where((F.col(CRAWL) == crawl) & (F.col("fetch_200_lote") * 2 > F.col("fetch_200")))
+    q = idx.where((F.col(CRAWL) == crawl) & (F.col("fetch_200_lote").cast("long") * 2 > F.col("fetch_200")))
     best = F.max(F.struct("fetch_200", "fetch_200_lote")).alias("_b")
     return q.groupBy(KEY).agg(best).select(KEY, "_b.fetch_200", "_b.fetch_200_lote")
 
@@ -55,6 +55,6 @@ def thin_popular_hosts(idx: DataFrame, crawl: str, min_rank: float = 0.5,
 def unspent_budget_hosts(idx: DataFrame, crawl: str, min_rank: float = 0.5, k: int = 50) -> DataFrame:
     """Well-ranked hosts that ended a crawl with most of their URL records unfetched."""
     cond = ((F.col(CRAWL) == crawl) & (F.col("hcrank10") >= min_rank)
-            & (F.col("nutch_unfetched") * 2 > F.col("nutch_numRecords")))
+            & (F.col("nutch_unfetched").cast("long") * 2 > F.col("nutch_numRecords")))
     rows = idx.where(cond).select(KEY, "hcrank10", "nutch_unfetched", "nutch_numRecords").distinct()
     return top_k(rows, [F.desc("hcrank10"), F.asc(KEY), F.desc("nutch_numRecords")], k)

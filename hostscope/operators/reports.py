@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from hostscope.functions.keys import key_display, key_tld, wildcard_prefixes
-from hostscope.operators.joins import bounded_broadcast
 from hostscope.schema import CRAWL, KEY, metric_scale
 
 
@@ -31,7 +30,7 @@ def match_selectors(idx: DataFrame, selector_keys: DataFrame, columns: Sequence[
         F.transform(wildcard_prefixes(F.col(KEY)),
                     lambda p: F.struct(p.alias("key"), F.lit("wildcard").alias("kind"))),
     )
-    sel = bounded_broadcast(selector_keys.select("key", "kind").distinct())
+    sel = selector_keys.select("key", "kind").distinct()
     expanded = idx.select(*dict.fromkeys([CRAWL, KEY, "url_host_tld", *columns]), F.explode(cand).alias("_c")) \
         .select("*", F.col("_c.key").alias("key"), F.col("_c.kind").alias("kind")).drop("_c")
     matched = expanded.join(sel, ["key", "kind"])
@@ -126,8 +125,10 @@ def read_views(spark: SparkSession, root: str, view_columns: Mapping[str, Sequen
         try:
             df = (spark.read.schema(schema).option("header", True).option("basePath", root)
                   .csv(f"{root}/title=*/view={name}"))
-        except AnalysisException:
-            continue
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            continue  # no selector of the report has this view
         parts.append(df.unpivot(["title", "view", CRAWL], list(cols), "metric", "value"))
     if not parts:
         return spark.createDataFrame(

@@ -1,7 +1,7 @@
 """Row selection on the index: one host, a wildcard subtree, a TLD, a host list.
 
 Every predicate compares the bare key column with a literal, so Parquet
-receives it as a pushed filter (``EqualTo``, ``StringStartsWith``, ``In``)
+receives it as a pushed filter (``EqualTo``, ``StringStartsWith``)
 and row groups of an index sorted by key are skipped.  A wildcard is a
 literal ``startswith``, never ``LIKE``, so ``_`` and ``%`` in a key match
 only themselves.
@@ -11,15 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostscope.operators.joins import bounded_broadcast
 from hostscope.schema import CRAWL, KEY
 
-# Lists up to this size become a pushed-down ``IN`` filter; larger ones a semi-join.
-MAX_LITERAL_KEYS = 10_000
-
 
 def key_tld_of(key: str) -> str:
     return key.split(",", 1)[0]
@@ -63,19 +59,18 @@ def filter_crawl_threshold(idx: DataFrame, crawl: str, metric: str, bound: float
     return idx.where((F.col(CRAWL) == F.lit(crawl)) & (F.col(metric) > F.lit(bound)))
 
 
-def filter_host_list(idx: DataFrame, keys: DataFrame, key_col: str = "key",
-                     max_literal: int = MAX_LITERAL_KEYS) -> DataFrame:
+def filter_host_list(idx: DataFrame, keys: DataFrame, key_col: str = "key") -> DataFrame:
     """Index rows whose key is in ``keys``; repeated list entries do not repeat rows.
 
-    A list of up to ``max_literal`` distinct keys becomes an ``IN`` filter
-    that reaches the Parquet scan; a longer one is a left semi-join,
-    broadcast while its size allows.
+    A left semi-join for lists of any length.  The list's lowest and highest
+    key reach the Parquet scan as a range, which skips the row groups of an
+    index sorted by key that hold no listed host.
     """
-    distinct = keys.select(F.col(key_col).alias(KEY)).where(F.col(KEY).isNotNull()).distinct()
-    small = distinct.limit(max_literal + 1).collect()
-    if len(small) <= max_literal:
-        return idx.where(F.col(KEY).isin([r[0] for r in small]))
-    return idx.join(bounded_broadcast(distinct), KEY, "left_semi")
+    wanted = keys.select(F.col(key_col).alias(KEY)).where(F.col(KEY).isNotNull())
+    low, high = wanted.agg(F.min(KEY), F.max(KEY)).first()
+    if low is None:
+        return idx.limit(0)
+    return idx.where(F.col(KEY).between(low, high)).join(wanted, KEY, "left_semi").select(idx.columns)
 
 
 def common_tld(keys: DataFrame, key_col: str = "key") -> str | None:
@@ -83,8 +78,3 @@ def common_tld(keys: DataFrame, key_col: str = "key") -> str | None:
     row = keys.select(F.substring_index(F.col(key_col), ",", 1).alias("t")).agg(
         F.count_distinct("t").alias("n"), F.min("t").alias("t")).first()
     return row["t"] if row and row["n"] == 1 else None
-
-
-def tld_of_key_matches(col: Column | None = None) -> Column:
-    """True when the stored TLD equals the key's first label."""
-    return F.col("url_host_tld") == F.substring_index(F.col(KEY), ",", 1)

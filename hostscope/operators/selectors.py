@@ -47,3 +47,20 @@ def read_host_list_files(spark, paths: list[str]) -> DataFrame:
 def host_display_names(df: DataFrame) -> DataFrame:
     """Each distinct key with its dotted display name (wildcards as ``*.`` names)."""
     return df.select(KEY).distinct().select(KEY, key_display(F.col(KEY)).alias("display"))
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Host-list lines that are skipped or invalid, each with the first ``reason`` that applies.
+
+    ``blank``; ``path`` for a URL with more than a lone ``/`` after its host;
+    ``star`` and ``empty_label`` for a misplaced ``*`` and a ``,,`` in a line
+    in key form; ``comma`` for a comma in a URL's host.
+    """
+    bare = F.regexp_replace("line", r"(?U)^\s+|\s+$", "")
+    keyform = ~bare.contains("/") & ~bare.contains(".")
+    reason = (F.when(bare == "", "blank")
+              .when(F.col("kind") == "skipped", "path")
+              .when(keyform & F.regexp_replace(bare, r",\*$", ",").contains("*"), "star")
+              .when(keyform, "empty_label")
+              .otherwise("comma"))
+    return classify_selectors(lines).where(F.col("kind").isin("skipped", "invalid")).withColumn("reason", reason)

@@ -60,7 +60,7 @@ def redirect_spike_hosts(idx: DataFrame, min_cur: int = 20, factor: int = 3, sla
     """Hosts whose permanent redirects jump between a crawl and the one right before it:
     ``cur >= min_cur`` and ``cur >= factor * prev + slack``."""
     ords = crawl_ordinals(idx)
-    rows = dedupe_index(idx).select(KEY, CRAWL, F.coalesce("fetch_redirPerm", F.lit(0)).cast("long").alias("r")) \
+    rows = dedupe_index(idx, ["fetch_redirPerm"]).select(KEY, CRAWL, F.coalesce("fetch_redirPerm", F.lit(0)).cast("long").alias("r")) \
         .join(ords, CRAWL)
     w = Window.partitionBy(KEY).orderBy("ord")
     with_prev = rows.select("*", F.lag("ord").over(w).alias("_po"), F.lag("r").over(w).alias("_pr"))
@@ -77,12 +77,12 @@ def crawl_budget(idx: DataFrame, level: str) -> DataFrame:
     a domain holding many hosts reaches the reducer as one partial row per
     task.
     """
-    rows = dedupe_index(idx)
+    rows = dedupe_index(idx, [level, "nutch_numRecords", "nutch_unfetched"])
     out = rows.groupBy(CRAWL, level).agg(
         F.count(F.lit(1)).alias("hosts"),
         F.sum(F.col("nutch_numRecords").cast("long")).alias("records"),
         F.sum(F.col("nutch_unfetched").cast("long")).alias("unfetched"),
-        F.count_if(F.col("nutch_unfetched") * 2 > F.col("nutch_numRecords")).alias("exhausted_hosts"),
+        F.count_if(F.col("nutch_unfetched").cast("long") * 2 > F.col("nutch_numRecords")).alias("exhausted_hosts"),
     )
     return out.select(CRAWL, level, "hosts", "records", "unfetched", "exhausted_hosts",
                       pct_half_up(F.coalesce("unfetched", F.lit(0)), F.coalesce("records", F.lit(0)))
@@ -101,7 +101,7 @@ def crawl_budget_by_domain(idx: DataFrame) -> DataFrame:
 
 def tld_crawl_summary(idx: DataFrame) -> DataFrame:
     """Per crawl and TLD: hosts, crawled hosts, pages, non-English pages and their share."""
-    rows = dedupe_index(idx)
+    rows = dedupe_index(idx, ["url_host_tld", "fetch_200", "fetch_200_lote"])
     out = rows.groupBy(CRAWL, "url_host_tld").agg(
         F.count(F.lit(1)).alias("hosts"),
         F.count_if(F.col("fetch_200") > 0).alias("crawled_hosts"),
@@ -115,8 +115,25 @@ def tld_crawl_summary(idx: DataFrame) -> DataFrame:
 def index_capture_reconciliation(idx: DataFrame, captures: DataFrame) -> DataFrame:
     """(crawl, host) pairs where the published ``fetch_200`` differs from the raw captures'."""
     rebuilt = fetch_counts(captures).select(CRAWL, KEY, F.col("fetch_200").alias("rebuilt"))
-    published = dedupe_index(idx).select(CRAWL, KEY, F.col("fetch_200").cast("long").alias("published"))
+    published = dedupe_index(idx, ["fetch_200"]).select(CRAWL, KEY, F.col("fetch_200").cast("long").alias("published"))
     j = published.join(rebuilt, [CRAWL, KEY], "full")
     p = F.coalesce("published", F.lit(0)).cast("long")
     r = F.coalesce("rebuilt", F.lit(0)).cast("long")
     return j.where(p != r).select(CRAWL, KEY, p.alias("published"), r.alias("rebuilt"), (r - p).alias("diff"))
+
+
+def host_rank_movers(idx: DataFrame, k: int = 10) -> DataFrame:
+    """Per crawl, the ``k`` hosts whose harmonic-centrality rank rose and fell most since the crawl before it.
+
+    Ranks that are missing, outside 0 to 10, or of hosts outside the web
+    graph (raw score 0) are left out, and so are hosts that did not move.
+    """
+    ranked = (dedupe_index(idx, ["hcrank10", "hcrank"])
+              .where(F.col("hcrank10").between(0, 10) & ~F.isnan("hcrank10") & (F.coalesce("hcrank", F.lit(1.0)) != 0))
+              .join(crawl_ordinals(idx), CRAWL))
+    before = ranked.select(KEY, (F.col("ord") + 1).alias("ord"), F.col("hcrank10").alias("prev_hcrank10"))
+    moved = (ranked.join(before, [KEY, "ord"]).withColumn("change", F.round(F.col("hcrank10") - F.col("prev_hcrank10"), 3))
+             .where("change <> 0").withColumn("direction", F.when(F.col("change") > 0, "up").otherwise("down")))
+    order = Window.partitionBy(CRAWL, "direction").orderBy(F.desc(F.abs("change")), KEY)
+    return (moved.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+            .select(CRAWL, "direction", "position", KEY, "prev_hcrank10", "hcrank10", "change"))

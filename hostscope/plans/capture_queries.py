@@ -2,25 +2,36 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from hostscope.operators import captures as ops
-from hostscope.operators.quality import capture_reasons
+from hostscope.operators.quality import quarantine_captures
 from hostscope.plans import sql_parts as _q
 from hostscope.plans.index_queries import LATEST_CRAWL
-from hostscope.session import checkpoint_root
+from hostscope.session import checkpoint_root, scratch_path
 from hostscope.sources.tables import Tables
 
+LOG = logging.getLogger(__name__)
+
 
 def gov_lote_by_crawl(spark: SparkSession, tables_dir: str, tld: str = "gov") -> DataFrame:
     return ops.tld_page_sums(Tables(spark, tables_dir).capture_log, tld)
 
 
 def quarantine_bad_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Separate bad captures from clean ones; the quarantined ids with their reasons.
+
+    The number of captures per reason is logged.
+    """
     t = Tables(spark, tables_dir)
-    return capture_reasons(t.capture_log, t.crawl_calendar).where(F.col("reason").isNotNull()) \
-        .select("capture_id", "reason")
+    clean, quarantine = scratch_path(spark, "clean-captures"), scratch_path(spark, "quarantined-captures")
+    for reason, captures in quarantine_captures(t.capture_log, t.crawl_calendar, clean, quarantine).items():
+        LOG.info("quarantined %d captures: %s", captures, reason)
+    schema = StructType([*t.capture_log.schema, StructField("reason", StringType())])
+    return spark.read.schema(schema).parquet(quarantine).select("capture_id", "reason")
 
 
 def late_capture_report(spark: SparkSession, tables_dir: str) -> DataFrame:

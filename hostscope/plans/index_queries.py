@@ -44,6 +44,12 @@ def classify_selectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selectors.classify_selectors(sel).select("selector_id", "kind", "key")
 
 
+def rejected_list_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every uploaded line that no list uses, and why."""
+    rows = selectors.rejected_lines(Tables(spark, tables_dir).host_selectors)
+    return rows.select("selector_id", "list_name", "line", "kind", "reason")
+
+
 def load_host_list(spark: SparkSession, tables_dir: str, list_name: str = "federal.txt") -> DataFrame:
     sel = Tables(spark, tables_dir).host_selectors.where(F.col("list_name") == list_name)
     keys, _ = selectors.load_host_list(sel)

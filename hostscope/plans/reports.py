@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,14 +45,27 @@ def _host_views(rows: DataFrame) -> dict[str, DataFrame]:
     return {name: rows.select("title", CRAWL, *HOST_VIEWS[v]) for name, v in HOST_VIEW_NAMES.items()}
 
 
+def _fill_empty(views: dict[str, DataFrame], title: str, root: str) -> None:
+    """Give every view of one title that has no rows a file with only its header."""
+    spark = next(iter(views.values())).sparkSession
+    expected = spark.createDataFrame([(title, v) for v in views], "title string, view string")
+    filled = reduce(DataFrame.unionByName, [df.select("title", F.lit(v).alias("view")).limit(1) for v, df in views.items()])
+    headers = {name: [c for c in df.columns if c != "title"] for name, df in views.items()}
+    reports.write_empty_views(expected, filled, headers, root)
+
+
 def write_site_report(idx: DataFrame, key: str, title: str, root: str) -> None:
     """The seven history views of one host as CSV files under ``root``.
 
     The host's rows are selected once, persisted, and reused by every view.
+    A host without rows gets files with only their header, which also replace
+    those of an earlier run.
     """
     rows = selection.filter_host(idx, key, with_tld=True).withColumn("title", F.lit(title)).persist()
     try:
-        reports.write_views(_host_views(rows), root)
+        views = _host_views(rows)
+        reports.write_views(views, root)
+        _fill_empty(views, title, root)
     finally:
         rows.unpersist()
 
@@ -75,6 +90,7 @@ def write_list_report(idx: DataFrame, keys: DataFrame, title: str, root: str) ->
         views = {name: aggregates.sum_by_crawl(rows, LIST_VIEWS[v]).withColumn("title", F.lit(title))
                  for name, v in LIST_VIEW_NAMES.items()}
         reports.write_views(views, root)
+        _fill_empty(views, title, root)
     finally:
         rows.unpersist()
 
@@ -102,7 +118,7 @@ def write_selector_report(idx: DataFrame, keys: DataFrame, root: str) -> None:
     exact = reports.with_title(exact).persist()
     wild = matched.where("kind = 'wildcard'").groupBy("key", CRAWL).agg(
         *[F.sum(F.col(c).cast("long")).alias(f"sum_{c}") for c in ("fetch_200", "fetch_200_lote")])
-    wild = reports.with_title(wild)
+    wild = reports.with_title(wild).persist()
     try:
         views = _host_views(exact)
         views["domain_sum"] = wild.select("title", CRAWL, "sum_fetch_200", "sum_fetch_200_lote")
@@ -117,6 +133,7 @@ def write_selector_report(idx: DataFrame, keys: DataFrame, root: str) -> None:
         reports.write_empty_views(expected, filled, headers, root)
     finally:
         exact.unpersist()
+        wild.unpersist()
 
 
 def export_report(spark: SparkSession, tables_dir: str, list_name: str = "watchlist.txt") -> DataFrame:

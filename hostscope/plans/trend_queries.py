@@ -14,6 +14,10 @@ def host_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.host_churn(Tables(spark, tables_dir).host_index)
 
 
+def host_rank_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.host_rank_movers(Tables(spark, tables_dir).host_index)
+
+
 def host_history_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.host_history_gaps(Tables(spark, tables_dir).host_index)
 

@@ -91,7 +91,7 @@ def _partition_dirs(spark: SparkSession, location: str) -> dict[str, list[str]]:
 
 
 def _conform(df: DataFrame, target: T.StructType) -> DataFrame:
-    """Rename former column names, ``try_cast`` to the target types, add missing columns as null."""
+    """Rename former column names, cast to the target types (a value that does not fit is an error), add missing columns as null."""
     present = set(df.columns)
     cols = []
     for field in target.fields:
@@ -102,7 +102,7 @@ def _conform(df: DataFrame, target: T.StructType) -> DataFrame:
         if src is None:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
         else:
-            cols.append(F.col(f"`{src}`").try_cast(field.dataType).alias(field.name))
+            cols.append(F.col(f"`{src}`").cast(field.dataType).alias(field.name))
     return df.select(*cols, CRAWL)
 
 

@@ -35,15 +35,13 @@ from hostscope.functions.keys import url_key
 from hostscope.functions.metrics import bucket_counts, is_robots_url, status_bucket
 from hostscope.schema import CAPTURE_LOG_SCHEMA, CRAWL, KEY
 from hostscope.operators.build import CAPTURE_COLUMNS
-from hostscope.operators.joins import bounded_broadcast
 
 
 def _source(spark: SparkSession, source_dir: str, calendar: DataFrame, grace: str,
             max_files_per_trigger: int) -> DataFrame:
     stream = (spark.readStream.schema(CAPTURE_LOG_SCHEMA)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
-    # The calendar has one row per crawl; its size is checked before broadcasting.
-    cal = bounded_broadcast(calendar.select(CRAWL, (F.col("ended_at") + F.expr(f"INTERVAL {grace}")).alias("_deadline")))
+    cal = calendar.select(CRAWL, (F.col("ended_at") + F.expr(f"INTERVAL {grace}")).alias("_deadline"))
     return stream.join(cal, CRAWL, "left")
 
 
