@@ -44,6 +44,7 @@ CONTENT_NAMES = frozenset("article content main body post entry page wrapper con
 CONTAINERS = frozenset("body article main section div header ul ol dl table figure blockquote fieldset details".split())
 BREAKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr pre hr address figcaption summary caption legend option".split())
 VOID = frozenset("br img input meta link hr area base col embed source track wbr".split())
+TAG_START = re.compile(r"<[/!?A-Za-z]|<$")
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 LONG, LINKED, STOPS = 70, 0.5, 0.12
@@ -176,6 +177,9 @@ def second_pass(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
 
 def main_text(html: str) -> str:
     """The article text of one page, one line per block; empty when there is none."""
+    last = html[html.rfind("<"):] if "<" in html else ""
+    if ">" not in last and TAG_START.match(last):
+        html = html[:-len(last)]  # the page was cut off inside a tag
     reader = BlockReader()
     reader.feed(html)
     reader.close()

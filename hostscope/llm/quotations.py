@@ -23,8 +23,6 @@ from hostscope.session import checkpoint_root
 MARKS = r"^\s*>[\s>]*"
 # Turns per bucket when the message before another is looked up.
 BUCKET_TURNS = 1000
-# Steps between checkpoints while branches are followed to their start.
-STEPS = 4
 
 
 def quote_lines(text: Column) -> Column:
@@ -70,21 +68,23 @@ def quoted_from(messages: DataFrame) -> DataFrame:
     return found.groupBy("conv_id", "turn").agg(best.alias("quoted"))
 
 
-def follow_branches(replies: DataFrame, longest: int) -> DataFrame:
+def follow_branches(replies: DataFrame) -> DataFrame:
     """(conv_id, turn, reply_to, branch): the turn that starts the branch of every message.
 
     Every step doubles the distance followed, so a branch of n messages takes
-    about log2(n) steps.
+    about log2(n) steps, and only messages that have not reached the start of
+    their branch take part in the next one.
     """
     first = replies.where("reply_to is not null").groupBy("conv_id", "reply_to").agg(F.min("turn").alias("turn"))
     up = first.select("conv_id", "turn", F.col("reply_to").alias("up"))
-    state = replies.join(up, ["conv_id", "turn"], "left").withColumn("up", F.coalesce("up", "turn")).checkpoint()
-    for step in range(max(longest - 1, 0).bit_length()):
-        above = state.select("conv_id", F.col("turn").alias("up"), F.col("up").alias("higher"))
-        state = state.join(above, ["conv_id", "up"]).select("conv_id", "turn", "reply_to", F.col("higher").alias("up"))
-        if step % STEPS == STEPS - 1:
-            state = state.checkpoint()
-    return state.withColumnRenamed("up", "branch")
+    state = (replies.join(up, ["conv_id", "turn"], "left").withColumn("done", F.col("up").isNull())
+             .withColumn("up", F.coalesce("up", "turn")).checkpoint())
+    while not state.where("not done").isEmpty():
+        above = state.select("conv_id", F.col("turn").alias("up"), F.col("up").alias("higher"), F.col("done").alias("reached"))
+        moved = (state.where("not done").join(above, ["conv_id", "up"])
+                 .select("conv_id", "turn", "reply_to", F.col("higher").alias("up"), F.col("reached").alias("done")))
+        state = state.where("done").unionByName(moved).checkpoint()
+    return state.drop("done").withColumnRenamed("up", "branch")
 
 
 def chat_format(role: Column, text: Column) -> Column:
@@ -105,10 +105,9 @@ def link_replies(messages: DataFrame) -> DataFrame:
     single = (messages.where("conv_id is not null and turn is not null")
               .groupBy("conv_id", "turn").agg(F.max(F.struct(F.coalesce("text", F.lit("")).alias("text"), "role")).alias("m"))
               .select("conv_id", "turn", "m.role", quote_lines(F.col("m.text")).alias("lines")).checkpoint())
-    longest = single.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
     replies = (before(single).join(quoted_from(single), ["conv_id", "turn"], "left")
                .select("conv_id", "turn", F.coalesce("quoted", "previous").alias("reply_to")))
-    branches = follow_branches(replies.checkpoint(), longest)
+    branches = follow_branches(replies.checkpoint())
     return (single.join(branches, ["conv_id", "turn"])
             .select("conv_id", "branch", "turn", "reply_to", "role", own_text(F.col("lines")).alias("text"))
             .withColumn("formatted", chat_format(F.col("role"), F.col("text"))))

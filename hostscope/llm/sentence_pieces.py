@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -183,7 +184,7 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
 def decode(encoded: DataFrame, model: str) -> DataFrame:
     """Add ``text``, decoded from column ``ids``."""
     @F.pandas_udf("string")
-    def run(batches: Iterator) -> Iterator:
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pieces = load(model)
         for b in batches:
             yield b.map(lambda ids: pieces.decode(ids.tolist()))
