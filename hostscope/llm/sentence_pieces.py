@@ -31,7 +31,7 @@ from hostscope.llm.tables import documents
 
 SPACE = "▁"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+$")
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 500_000
 MAX_WORD = 64
 NO_PIECE = -1
 
