@@ -17,7 +17,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -33,6 +33,8 @@ SPACE = "▁"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+$")
 CACHE_WORDS = 500_000
 MAX_WORD = 64
+# Texts encoded at a time; bounds a worker's memory beside its caches.
+BATCH_ROWS = 256
 NO_PIECE = -1
 
 
@@ -153,7 +155,7 @@ class Pieces(dict):
             return b"".join(array("i", self.best_path(w)).tobytes() for w in WORDS.findall(marked))
         return b"".join(map(self.__getitem__, text.split(" ")))
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         """The text of ids, without the space that encoding puts first."""
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
@@ -168,17 +170,25 @@ def load(path: str) -> Pieces:
     return _LOADED[path]
 
 
-def encode(docs: DataFrame, model: str) -> DataFrame:
-    """(doc_id, ids) of every row of ``docs`` (doc_id, text).  Null and empty texts have no ids."""
+def encode(docs: DataFrame, model: str, decoded: bool = False) -> DataFrame:
+    """(doc_id, ids) of every row of ``docs`` (doc_id, text).  Null and empty texts have no ids.
+
+    With ``decoded``, column ``text`` is what the ids decode to.  It comes from
+    the worker that encoded them, so ids need no second pass through Python.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load(model)
-        for b in batches:
-            parts = [pieces.encode(t or "") for t in b.column(1).to_pylist()]
+        for b in (b.slice(at, BATCH_ROWS) for b in batches for at in range(0, b.num_rows, BATCH_ROWS)):
+            parts = [pieces.encode(t.as_py() or "") for t in b.column(1)]
             offsets = np.cumsum([0] + [len(p) // 4 for p in parts]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(parts), dtype=np.int32)))
-            yield pa.RecordBatch.from_arrays([b.column(0), ids], names=["doc_id", "ids"])
+            columns = {"doc_id": b.column(0), "ids": ids}
+            if decoded:
+                columns["text"] = pa.array([pieces.decode(array("i", p)) for p in parts], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
+    schema = "doc_id long, ids array<int>" + (", text string" if decoded else "")
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
 def decode(encoded: DataFrame, model: str) -> DataFrame:
@@ -195,6 +205,6 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
 def encode_documents(spark: SparkSession, sf_dir: str, model: str | None = None) -> DataFrame:
     """Ids of every document, with the length and checksum of the text decoded from them."""
     path = model or default_model()
-    return decode(encode(documents(spark, sf_dir), path), path).select(
+    return encode(documents(spark, sf_dir), path, decoded=True).select(
         "doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"), F.length("text").cast("long").alias("decoded_chars"),
         F.crc32(F.encode("text", "utf-8")).alias("decoded_crc32"))

@@ -100,8 +100,10 @@ def test_pieces_equal_the_librarys_and_decode_to_the_text(spark):
         ids = array("i", own.encode(text)).tolist()
         assert ids == library.encode(text)
         assert own.decode(ids) == text.replace("▁", " ")
-    rows = sentence_pieces.decode(sentence_pieces.encode(docs_of(spark, ODD_TEXTS), path), path).collect()
-    assert [r.text for r in sorted(rows, key=lambda r: r.doc_id)] == [(t or "").replace("▁", " ") for t in ODD_TEXTS]
+    docs = docs_of(spark, ODD_TEXTS)
+    in_two_passes = sentence_pieces.decode(sentence_pieces.encode(docs, path), path)
+    for rows in (in_two_passes.collect(), sentence_pieces.encode(docs, path, decoded=True).collect()):
+        assert [r.text for r in sorted(rows, key=lambda r: r.doc_id)] == [(t or "").replace("▁", " ") for t in ODD_TEXTS]
 
 
 @pytest.mark.parametrize("largest", [20, 3000, 10 ** 7])
