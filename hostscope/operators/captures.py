@@ -156,14 +156,11 @@ def redirect_chains(captures: DataFrame) -> DataFrame:
     while reach <= n and state.where(~F.col("done")).limit(1).count():
         ahead = state.select(CRAWL, F.col(KEY).alias("p"), F.col("p").alias("_p2"),
                              F.col("d").alias("_d2"), F.col("done").alias("_done2"))
-        j = state.join(ahead, [CRAWL, "p"], "left")
-        jump = ~F.col("done")
-        state = j.select(
-            CRAWL, KEY, "next_host",
-            F.when(jump, F.col("_p2")).otherwise(F.col("p")).alias("p"),
-            F.when(jump, F.col("d") + F.col("_d2")).otherwise(F.col("d")).alias("d"),
-            F.when(jump, F.col("_done2")).otherwise(F.col("done")).alias("done"),
-        ).checkpoint()
+        # Finished rows stay out of the join: many of them end at the same popular host.
+        jumped = state.where(~F.col("done")).join(ahead, [CRAWL, "p"]).select(
+            CRAWL, KEY, "next_host", F.col("_p2").alias("p"), (F.col("d") + F.col("_d2")).alias("d"),
+            F.col("_done2").alias("done"))
+        state = state.where("done").unionByName(jumped).checkpoint()
         reach *= 2
     # A row still unresolved has walked more redirect-only hosts than exist: a loop.
     return state.select(
@@ -268,6 +265,28 @@ def approx_distinct_hosts_per_tld(captures: DataFrame, rsd: float = 0.01) -> Dat
         F.approx_count_distinct(KEY, rsd).cast("long").alias("hosts_approx"))
 
 
+def page_digests(captures: DataFrame) -> DataFrame:
+    """Distinct ``crawl, surt_host_name, digest`` of status-200 pages with a digest."""
+    return (captures.where((F.col("status") == 200) & F.col("digest").isNotNull() & ~is_robots_url("url"))
+            .select(CRAWL, url_key("url").alias(KEY), "digest").distinct())
+
+
+def mirror_host_groups(captures: DataFrame) -> DataFrame:
+    """Hosts whose distinct page digests in a crawl are exactly those of another host.
+
+    A host's set of digests is reduced to its size and two independent 64-bit
+    hashes that do not depend on order, so sets of any size are compared in
+    constant memory.  ``group_host`` is the group's smallest host key.
+    """
+    same = ["digests", "_h1", "_h2"]
+    sets = page_digests(captures).groupBy(CRAWL, KEY).agg(
+        F.count(F.lit(1)).alias("digests"), F.bit_xor(F.xxhash64("digest")).alias("_h1"),
+        F.bit_xor(F.xxhash64(F.lit("second"), F.reverse("digest"))).alias("_h2"))
+    groups = sets.groupBy(CRAWL, *same).agg(F.min(KEY).alias("group_host"), F.count(F.lit(1)).alias("hosts"))
+    return (sets.join(groups.where("hosts > 1"), [CRAWL, *same])
+            .select(CRAWL, KEY, "group_host", "hosts", "digests"))
+
+
 def duplicate_content_hosts(captures: DataFrame, min_shared: int = 3) -> DataFrame:
     """Host pairs of a crawl that share at least ``min_shared`` distinct page digests.
 
@@ -280,14 +299,14 @@ def duplicate_content_hosts(captures: DataFrame, min_shared: int = 3) -> DataFra
     joining those prefixes only, so common digests, which sit at the end of
     nearly every host's order, rarely produce candidates.  Each candidate's
     overlap is then counted exactly, expanding the host with fewer shared
-    digests.  Every step is an aggregation or an equi-join.
+    digests.  Every step is an aggregation or an equi-join on two
+    checkpointed tables, so the captures are read once.
     """
-    hd = (captures.where((F.col("status") == 200) & F.col("digest").isNotNull() & ~is_robots_url("url"))
-          .select(CRAWL, url_key("url").alias(KEY), "digest").distinct())
+    hd = page_digests(captures).checkpoint()
     freq = hd.groupBy(CRAWL, "digest").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
     shared = hd.join(freq, [CRAWL, "digest"]).withColumn("_o", F.struct("n", "digest"))
     sizes = shared.groupBy(CRAWL, KEY).agg(F.count(F.lit(1)).alias("m")).where(F.col("m") >= min_shared)
-    shared = shared.join(sizes, [CRAWL, KEY])
+    shared = shared.join(sizes, [CRAWL, KEY]).checkpoint()
     # Drop each host's (min_shared - 1) most common digests, one aggregation per step.
     prefix = shared
     for _ in range(min_shared - 1):

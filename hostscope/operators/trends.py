@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hostscope.functions.metrics import pct_half_up
+from hostscope.functions.keys import url_key
+from hostscope.functions.metrics import is_robots_url, pct_half_up
 from hostscope.operators.build import fetch_counts
 from hostscope.operators.quality import dedupe_index
 from hostscope.schema import CRAWL, KEY
@@ -137,3 +138,28 @@ def host_rank_movers(idx: DataFrame, k: int = 10) -> DataFrame:
     order = Window.partitionBy(CRAWL, "direction").orderBy(F.desc(F.abs("change")), KEY)
     return (moved.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
             .select(CRAWL, "direction", "position", KEY, "prev_hcrank10", "hcrank10", "change"))
+
+
+def robots_blocked_hosts(attempts: DataFrame, captures: DataFrame, calendar: DataFrame, min_crawls: int = 2) -> DataFrame:
+    """Runs of ``min_crawls`` or more consecutive crawls in which a host blocked the crawler.
+
+    A host blocks a crawl when its robots.txt was answered only with server
+    errors and none of its pages were captured.  Attempts without a response
+    are counted but decide nothing.
+    """
+    status = F.col("status")
+    failed = status.between(500, 599)
+    tried = (attempts.select("attempt_id", CRAWL, url_key("url").alias(KEY), "status").distinct()
+             .groupBy(CRAWL, KEY).agg(
+                 F.count_if(failed).alias("server_errors"), F.count_if(status.isNull()).alias("no_response"),
+                 F.count_if(status.isNotNull() & ~failed).alias("_answered")))
+    # Distinct before the join, so a host with very many pages reaches it as one row.
+    crawled = captures.where(~is_robots_url("url")).select(CRAWL, url_key("url").alias(KEY)).distinct()
+    blocked = (tried.where("server_errors > 0 AND _answered = 0").join(crawled, [CRAWL, KEY], "left_anti")
+               .join(crawl_ordinals(calendar), CRAWL))
+    # Within a run, the crawl number and the row number rise together.
+    run = F.col("ord") - F.row_number().over(Window.partitionBy(KEY).orderBy("ord"))
+    runs = blocked.withColumn("_run", run).groupBy(KEY, "_run").agg(
+        F.min(CRAWL).alias("first_crawl"), F.max(CRAWL).alias("last_crawl"), F.count(F.lit(1)).alias("crawls"),
+        F.sum("server_errors").alias("server_errors"), F.sum("no_response").alias("no_response"))
+    return runs.where(F.col("crawls") >= min_crawls).drop("_run")

@@ -177,11 +177,21 @@ FROM k GROUP BY ALL"""
 
 
 def duplicate_content_hosts(spark: SparkSession, tables_dir: str, min_shared: int = 3) -> DataFrame:
+    checkpoint_root(spark)
     return ops.duplicate_content_hosts(Tables(spark, tables_dir).capture_log, min_shared)
 
 
+def mirror_host_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.mirror_host_groups(Tables(spark, tables_dir).capture_log)
+
+
 DUPLICATE_CONTENT_HOSTS_SQL = f"""WITH {_q.CAPTURES_CTE},
 hd AS (SELECT DISTINCT crawl, surt_host_name, digest {_OK_PAGES} AND digest IS NOT NULL)
 SELECT a.crawl, a.surt_host_name AS host_a, b.surt_host_name AS host_b, count(*) AS shared_digests
 FROM hd a JOIN hd b ON a.crawl = b.crawl AND a.digest = b.digest AND a.surt_host_name < b.surt_host_name
 GROUP BY ALL HAVING count(*) >= 3"""
+
+MIRROR_HOST_GROUPS_SQL = f"""WITH {_q.CAPTURES_CTE},
+s AS (SELECT crawl, surt_host_name, list_sort(list(DISTINCT digest)) AS d {_OK_PAGES} AND digest IS NOT NULL GROUP BY ALL),
+g AS (SELECT crawl, d, min(surt_host_name) AS group_host, count(*) AS hosts FROM s GROUP BY ALL HAVING count(*) > 1)
+SELECT crawl, surt_host_name, group_host, hosts, CAST(len(d) AS BIGINT) AS digests FROM s JOIN g USING (crawl, d)"""

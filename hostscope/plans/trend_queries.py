@@ -43,6 +43,11 @@ def index_capture_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
     return trends.index_capture_reconciliation(t.host_index, t.capture_log)
 
 
+def robots_blocked_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return trends.robots_blocked_hosts(t.robots_log, t.capture_log, t.crawl_calendar)
+
+
 # Reference SQL (DuckDB) for the cross-crawl questions.
 
 _CRAWLS = "ords AS (SELECT crawl, row_number() OVER (ORDER BY crawl) - 1 AS ord FROM (SELECT DISTINCT crawl FROM host_index))"
@@ -93,3 +98,19 @@ j AS (SELECT coalesce(d.crawl, r.crawl) AS crawl, coalesce(d.surt_host_name, r.s
       FROM dd d FULL JOIN (SELECT * FROM cap WHERE pages > 0) r
         ON d.crawl = r.crawl AND d.surt_host_name = r.surt_host_name)
 SELECT crawl, surt_host_name, published, rebuilt, rebuilt - published AS diff FROM j WHERE published <> rebuilt"""
+
+ROBOTS_BLOCKED_HOSTS_SQL = f"""WITH {_q.CAPTURES_CTE},
+cal AS (SELECT crawl, row_number() OVER (ORDER BY crawl) AS ord FROM (SELECT DISTINCT crawl FROM crawl_calendar)),
+r AS (SELECT crawl, {_q.url_key('url')} AS surt_host_name, status FROM (SELECT DISTINCT ON (attempt_id) * FROM robots_log)),
+b AS (SELECT ord, crawl, surt_host_name, count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS errors,
+        count(*) FILTER (WHERE status IS NULL) AS silent
+      FROM r JOIN cal USING (crawl)
+      WHERE NOT EXISTS (SELECT 1 FROM k WHERE NOT is_robots AND k.crawl = r.crawl AND k.surt_host_name = r.surt_host_name)
+      GROUP BY ALL
+      HAVING errors > 0 AND errors + silent = count(*)),
+starts AS (SELECT surt_host_name, ord FROM b WHERE NOT EXISTS
+           (SELECT 1 FROM b p WHERE p.surt_host_name = b.surt_host_name AND p.ord = b.ord - 1)),
+runs AS (SELECT b.*, (SELECT max(s.ord) FROM starts s WHERE s.surt_host_name = b.surt_host_name AND s.ord <= b.ord) AS start FROM b)
+SELECT surt_host_name, min(crawl) AS first_crawl, max(crawl) AS last_crawl, count(*) AS crawls,
+  CAST(sum(errors) AS BIGINT) AS server_errors, CAST(sum(silent) AS BIGINT) AS no_response
+FROM runs GROUP BY surt_host_name, start HAVING count(*) >= 2"""

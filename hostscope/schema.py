@@ -129,6 +129,16 @@ CAPTURE_LOG_SCHEMA = T.StructType([
     T.StructField("truncated", T.StringType()),
 ])
 
+ROBOTS_LOG_SCHEMA = T.StructType([
+    T.StructField("attempt_id", T.LongType()),
+    T.StructField("crawl", T.StringType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("attempt_time", T.TimestampType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("error", T.StringType()),
+    T.StructField("duration_ms", T.LongType()),
+])
+
 CRAWLDB_SCHEMA = T.StructType([
     T.StructField("crawl", T.StringType()),
     T.StructField("url", T.StringType()),
@@ -174,6 +184,7 @@ CRAWL_CALENDAR_SCHEMA = T.StructType([
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "capture_log": CAPTURE_LOG_SCHEMA,
     "crawldb_records": CRAWLDB_SCHEMA,
+    "robots_log": ROBOTS_LOG_SCHEMA,
     "graph_ranks": GRAPH_RANKS_SCHEMA,
     "host_links": HOST_LINKS_SCHEMA,
     "host_index": INDEX_SCHEMA,

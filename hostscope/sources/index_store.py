@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import posixpath
+import re
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,11 +67,31 @@ def scan_manifest(spark: SparkSession, manifest: str, bucket: str) -> DataFrame:
 
 def scan_glob(spark: SparkSession, pattern: str, base_path: str | None = None) -> DataFrame:
     """The index files matching a ``*`` pattern; ``crawl`` still comes from the path."""
-    base = base_path or pattern.split(f"/{CRAWL}=", 1)[0]
+    # Everything before the first crawl folder or wildcard.
+    base = base_path or re.split(rf"/(?:{CRAWL}=|[^/]*[*?\[{{])", pattern, maxsplit=1)[0]
     df = spark.read.schema(INDEX_SCHEMA).option("basePath", base).parquet(pattern)
     return _require_files(df, pattern)
 
 
+def open_index(spark: SparkSession, location: str | None = None, bucket: str | None = None) -> DataFrame:
+    """The index that ``location`` (or ``$HOST_INDEX``) names: a folder, a wildcard pattern or a manifest.
+
+    A location with files other than ``*.parquet`` is a manifest.  Its paths
+    are relative to ``bucket`` (or ``$HOST_INDEX_BUCKET``), which folders and
+    patterns ignore.
+    """
+    loc = _location(location)
+    if re.search(r"[*?\[{]", loc):
+        return scan_glob(spark, loc)
+    df = scan_index(spark, loc)
+    if df.inputFiles()[0].endswith(".parquet"):
+        return df
+    bucket = bucket or os.environ.get("HOST_INDEX_BUCKET")
+    if not bucket:
+        raise ValueError(f"{loc} is a manifest: pass the bucket of its paths or set HOST_INDEX_BUCKET")
+    return scan_manifest(spark, loc, bucket)
+
+
 def scan_path_filter(spark: SparkSession, location: str, substring: str) -> DataFrame:
     """Only rows of files whose full path contains ``substring``.
 

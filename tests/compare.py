@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("capture_log", "crawldb_records", "graph_ranks", "host_links", "host_index",
+TABLES = ("capture_log", "robots_log", "crawldb_records", "graph_ranks", "host_links", "host_index",
           "host_selectors", "public_suffixes", "crawl_calendar")
 
 

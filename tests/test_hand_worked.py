@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from hostscope.functions.keys import classify_selectors_df, url_key
 from hostscope.functions.metrics import is_robots_url
 from hostscope.operators import quality, ranking, selection, selectors, trends
+from hostscope.operators.captures import duplicate_content_hosts, mirror_host_groups
 from hostscope.plans.reports import HOST_VIEW_NAMES, write_site_report
-from hostscope.schema import INDEX_SCHEMA, KEY
+from hostscope.schema import CAPTURE_LOG_SCHEMA, CRAWL_CALENDAR_SCHEMA, INDEX_SCHEMA, KEY, ROBOTS_LOG_SCHEMA
 
 
 def index(spark, *rows):
@@ -103,3 +104,37 @@ def test_site_report_of_a_host_that_has_gone(spark, workdir):
     write_site_report(idx.limit(0), "com,a", "a.com", workdir)
     lines = files.text(f"{workdir}/title=*/view=*").collect()
     assert len(lines) == len(HOST_VIEW_NAMES) and all(r.value.startswith("crawl") for r in lines)
+
+
+def captures(spark, pages):
+    """Status-200 page captures from (host, digest) pairs."""
+    rows = [(n, "C", f"https://{host}/{n}", datetime(2025, 1, 1), 200, "warc", None, None, None, digest, 5, "f", None, None)
+            for n, (host, digest) in enumerate(pages)]
+    return spark.createDataFrame(rows, CAPTURE_LOG_SCHEMA)
+
+
+def test_hosts_that_share_pages(spark):
+    common = [(f"h{n}.com", d) for n in range(30) for d in ("parked", "empty")]
+    pages = common + [(h, d) for h in ("h1.com", "h2.com", "h3.com") for d in ("x", "x", "y")] + [("h3.com", "z"), ("h4.com", "z")]
+    pairs = duplicate_content_hosts(captures(spark, pages)).collect()
+    assert {(r.host_a, r.host_b): r.shared_digests for r in pairs} == {
+        ("com,h1", "com,h2"): 4, ("com,h1", "com,h3"): 4, ("com,h2", "com,h3"): 4, ("com,h3", "com,h4"): 3}
+    groups = {r.surt_host_name: (r.group_host, r.hosts, r.digests) for r in mirror_host_groups(captures(spark, pages)).collect()}
+    assert groups.pop("com,h1") == groups.pop("com,h2") == ("com,h1", 2, 4)
+    assert len(groups) == 26 and set(groups.values()) == {("com,h0", 26, 2)}
+
+
+def test_hosts_that_block_the_crawler(spark):
+    at = datetime(2025, 1, 1)
+    calendar = spark.createDataFrame([(c, at, at, at) for c in ("C1", "C2", "C3", "C4")], CRAWL_CALENDAR_SCHEMA)
+    log = [("C1", "a.com", 503), ("C2", "a.com", 500), ("C2", "a.com", None), ("C4", "a.com", 500),  # C4 stands alone
+           ("C1", "b.com", 503), ("C2", "b.com", 503), ("C2", "b.com", 200),                         # answered in C2
+           ("C1", "c.com", None), ("C2", "c.com", None),                                             # never answered
+           ("C", "d.com", 503), ("C1", "d.com", 503)]                                                # C is not in the calendar
+    attempts = spark.createDataFrame([(n, c, f"https://{h}/robots.txt", at, s, None, 1) for n, (c, h, s) in enumerate(log)],
+                                     ROBOTS_LOG_SCHEMA)
+    seen = captures(spark, [("d.com", "x")])
+    rows = trends.robots_blocked_hosts(attempts.union(attempts), seen, calendar).collect()
+    assert [tuple(r) for r in rows] == [("com,a", "C1", "C2", 2, 2, 1)]
+    crawled = captures(spark, [("www.a.com", "x")]).withColumn("crawl", F.lit("C2"))
+    assert trends.robots_blocked_hosts(attempts, crawled, calendar).isEmpty()

@@ -154,3 +154,22 @@ def test_selector_report_writes_header_only_files_for_empty_views(spark, idx, wo
     # The present host's files hold rows, and reading all views back is unchanged by the empty ones.
     back = spark.read.option("header", True).csv(os.path.join(root, "title=*", "view=host_rank"))
     assert back.count() > 0
+
+
+def test_open_index_by_setting(spark, idx, workdir, monkeypatch):
+    root = os.path.join(workdir, "idx")
+    idx.write.partitionBy("crawl").parquet(root)
+    manifest = os.path.join(workdir, "index.paths.gz")
+    with gzip.open(manifest, "wt") as fh:
+        fh.write("\n\n".join(f.split("/idx/", 1)[1] for f in index_store.scan_index(spark, root).inputFiles()))
+    expected = sorted(idx.select("crawl", "surt_host_name").collect())
+    monkeypatch.delenv("HOST_INDEX_BUCKET", raising=False)
+    monkeypatch.setenv("HOST_INDEX", manifest)
+    with pytest.raises(ValueError, match="HOST_INDEX_BUCKET"):
+        index_store.open_index(spark)
+    monkeypatch.setenv("HOST_INDEX_BUCKET", root + "/")
+    for setting in (root, f"{root}/*/*.parquet", manifest):
+        monkeypatch.setenv("HOST_INDEX", setting)
+        assert sorted(index_store.open_index(spark).select("crawl", "surt_host_name").collect()) == expected
+    one = index_store.open_index(spark, f"{root}/crawl=CRAWL-2025-47/*.parquet")
+    assert one.count() == idx.where("crawl = 'CRAWL-2025-47'").count()
