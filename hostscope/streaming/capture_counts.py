@@ -4,11 +4,11 @@ Two streaming queries share one file source:
 
 * ``counts``: keeps captures fetched no later than their crawl's end plus
   a grace period, drops repeated ``capture_id``s, and keeps the nine
-  status-bucket counts per (crawl, host) in Spark's state store.  Each
-  micro-batch's changed groups (absolute values, update mode) are written
-  to the result table as partition ``batch_id=N``; rewriting the same
-  partition when a batch is replayed after a failure makes the upsert
-  idempotent.  ``read_capture_counts`` returns each key's latest values.
+  status-bucket counts per (crawl, host) in Spark's state store.  The
+  result table holds one current row per crawl and host.  Every micro-batch
+  writes it again from the state, crawl by crawl, so a batch replayed after
+  a failure also mends a table left half-written.  Writing costs the size
+  of the table, so let a batch take many files (``max_files_per_trigger``).
 * ``late``: captures past the grace period, written unchanged to a side
   folder by the exactly-once file sink.
 
@@ -52,7 +52,7 @@ def _counted(df: DataFrame) -> F.Column:
 def start_capture_counts(
     spark: SparkSession, source_dir: str, calendar: DataFrame, table_path: str, late_path: str,
     checkpoint_dir: str, grace: str = "7 days", dedupe_watermark: str | None = None,
-    max_files_per_trigger: int = 1, available_now: bool = True,
+    max_files_per_trigger: int = 1000, available_now: bool = True,
 ) -> list[StreamingQuery]:
     """Start the counting and late-record queries; returns both handles."""
     src = _source(spark, source_dir, calendar, grace, max_files_per_trigger)
@@ -68,16 +68,15 @@ def start_capture_counts(
         .agg(*bucket_counts(F.col("bucket"), "fetch"))
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(table_path))
+    def write_table(batch: DataFrame, _batch_id: int) -> None:
+        (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(CRAWL).parquet(table_path))
 
     def trig(w):
         return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
 
     counts_q = trig(
-        counted.writeStream.outputMode("update").foreachBatch(upsert)
+        counted.writeStream.outputMode("complete").foreachBatch(write_table)
         .option("checkpointLocation", f"{checkpoint_dir}/counts")
     ).start()
     late = src.where(~_counted(src)).drop("_deadline")
@@ -95,7 +94,6 @@ def run_capture_counts(*args, **kwargs) -> None:
 
 
 def read_capture_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current counts: for each (crawl, host), the values of its latest batch."""
-    log = spark.read.parquet(table_path)
-    latest = log.groupBy(CRAWL, KEY).agg(F.max_by(F.struct(*CAPTURE_COLUMNS), "batch_id").alias("_v"))
-    return latest.select(CRAWL, KEY, *[F.col(f"_v.{c}").alias(c) for c in CAPTURE_COLUMNS])
+    """The current counts, one row per crawl and host."""
+    schema = ", ".join(f"{c} bigint" for c in CAPTURE_COLUMNS)
+    return spark.read.schema(f"{KEY} string, {schema}, {CRAWL} string").parquet(table_path).select(CRAWL, KEY, *CAPTURE_COLUMNS)

@@ -26,10 +26,10 @@ def test_restart_repeat_and_late(spark, workdir):
     args = (spark, src, cal, table, late, ckpt)
     for b in batches[:2]:
         spark.createDataFrame(b, CAPTURE_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(src)
-    run_capture_counts(*args)
+    run_capture_counts(*args, max_files_per_trigger=1)
     spark.createDataFrame(batches[2], CAPTURE_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(src)
-    run_capture_counts(*args)
-    run_capture_counts(*args)
+    run_capture_counts(*args, max_files_per_trigger=1)
+    run_capture_counts(*args, max_files_per_trigger=1)
     got = {r.surt_host_name: (r.fetch_200, r.fetch_gone) for r in read_capture_counts(spark, table).collect()}
     assert got == {"com,a": (5, 0), "com,b": (0, 1)}
     assert [r.capture_id for r in spark.read.parquet(late).collect()] == [20]
@@ -37,3 +37,15 @@ def test_restart_repeat_and_late(spark, workdir):
     batch_counts = fetch_counts(all_rows.where("capture_id != 20"))
     assert sorted(tuple(r) for r in batch_counts.collect()) == sorted(
         tuple(r) for r in read_capture_counts(spark, table).collect())
+
+
+def test_table_keeps_one_row_per_host(spark, workdir):
+    cal = spark.createDataFrame([("C1", END - dt.timedelta(days=12), END, END)], CRAWL_CALENDAR_SCHEMA)
+    src, table, late = (os.path.join(workdir, x) for x in ("src", "table", "late"))
+    for ids in ([1, 2], [3], [3]):
+        spark.createDataFrame(rows(ids), CAPTURE_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    # The second pass starts from nothing, as after a lost checkpoint, and replaces the rows of the first.
+    for checkpoint, watermark in (("first", None), ("second", "30 days")):
+        run_capture_counts(spark, src, cal, table, late, os.path.join(workdir, checkpoint), dedupe_watermark=watermark,
+                           max_files_per_trigger=1)
+        assert [(r.surt_host_name, r.fetch_200) for r in spark.read.parquet(table).collect()] == [("com,a", 3)]
