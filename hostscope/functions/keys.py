@@ -33,6 +33,11 @@ def url_rest(url: Column | str) -> Column:
     return F.regexp_extract(_col(url), _URL_PARTS, 2)
 
 
+def url_path(url: Column | str) -> Column:
+    """Path and query as written, without the fragment; empty when nothing follows the host."""
+    return F.regexp_replace(url_rest(url), r"(?s)#.*$", "")
+
+
 def canonical_host(authority: Column | str) -> Column:
     """Lower-case host with credentials, port, outer dots and one ``www`` label removed."""
     h = F.regexp_replace(_col(authority), r"(?s)^.*@", "")

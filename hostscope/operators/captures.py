@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hostscope.functions.keys import key_tld, url_key, url_rest
+from hostscope.functions.keys import key_tld, url_key, url_path
 from hostscope.functions.metrics import has_language, is_robots_url, pct_half_up, primary_language
 from hostscope.operators.build import without_copies
+from hostscope.operators.selection import broadest_keys, covered_rows
 from hostscope.schema import CRAWL, KEY
 
 TRUNCATION_CAUSES = ("length", "time", "disconnect", "unspecified")
@@ -81,8 +82,7 @@ def robots_digest_summary(captures: DataFrame) -> DataFrame:
 
 def _canonical_url(url: F.Column) -> F.Column:
     """Host key plus path and query as written; scheme, port and fragment ignored."""
-    rest = F.regexp_replace(url_rest(url), r"#.*$", "")
-    return F.concat(url_key(url), F.lit(")"), rest)
+    return F.concat(url_key(url), F.lit(")"), url_path(url))
 
 
 def redirect_targets(captures: DataFrame) -> DataFrame:
@@ -245,6 +245,22 @@ def late_capture_report(captures: DataFrame, calendar: DataFrame) -> DataFrame:
         pct_half_up(F.coalesce("late", F.lit(0)), F.coalesce("total", F.lit(0))).alias("late_pct"))
 
 
+def latest_copies(captures: DataFrame, keys: DataFrame) -> DataFrame:
+    """The latest status-200 capture of every page of the hosts that ``keys`` cover.
+
+    A page is a host key with the path and query as written, whatever the
+    scheme, port or fragment.  Of captures fetched at the same moment the one
+    with the largest id counts.  Captures of other hosts are dropped before
+    the one aggregation, which combines map-side.
+    """
+    pages = captures.where((F.col("status") == 200) & ~is_robots_url("url")).select(
+        url_key("url").alias(KEY), F.coalesce(F.nullif(url_path("url"), F.lit("")), F.lit("/")).alias("page_path"),
+        F.struct("fetch_time", "capture_id", CRAWL, "warc_filename", "record_length").alias("copy"))
+    latest = covered_rows(pages, broadest_keys(keys)).groupBy(KEY, "page_path").agg(F.max("copy").alias("copy"))
+    return latest.select(KEY, "page_path", "copy.capture_id", f"copy.{CRAWL}", "copy.fetch_time",
+                         "copy.warc_filename", "copy.record_length")
+
+
 def approx_record_median(captures: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median record size of status-200 pages per host and crawl.
 

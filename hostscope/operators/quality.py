@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostscope.functions.keys import key_tld, url_key
+from hostscope.operators.build import with_registered_domain
 from hostscope.schema import CRAWL, INDEX_COLUMN_NAMES, KEY, PCT_COLUMNS, RANK10_COLUMNS
 
 
@@ -94,10 +95,31 @@ def dedupe_index(idx: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return best.select(*[F.col(c) if c in (CRAWL, KEY) else F.col(f"_best.{c}") for c in wanted])
 
 
-def capture_reasons(captures: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Distinct captures (by ``capture_id``) with the first rule each breaks, or null.
+def stored_share(count: Column, total: Column) -> Column:
+    """``pct_half_up`` as a repair needs it: null when a count is null, and never beyond an integer."""
+    share = F.floor((count.cast("double") * 200 + total) / F.when(total > 0, total.cast("double") * 2))
+    bounded = F.greatest(F.least(share, F.lit(2**31 - 1)), F.lit(-2**31)).cast("int")
+    return F.when(count.isNotNull() & total.isNotNull(), F.when(total > 0, bounded).otherwise(0))
+
+
+def repair_index(idx: DataFrame, suffixes: DataFrame) -> DataFrame:
+    """One repaired row per (crawl, host) with the ``reason`` it must be set aside for, or null.
 
+    Repeated rows are resolved as in ``dedupe_index``; domains are derived
+    again from the key and percentages from their counts.  A row that still
+    has a null, a percentage outside 0-100 or a 0-10 rank outside its range
+    cannot be repaired; ``reason`` names every such fault.
     """
+    rows = with_registered_domain(dedupe_index(idx), suffixes).withColumn("url_host_tld", key_tld(F.col(KEY)))
+    rows = rows.withColumns({c: stored_share(F.col(c.removesuffix("_pct")), F.col("fetch_200" if c.startswith("fetch") else "nutch_numRecords"))
+                             for c in PCT_COLUMNS})
+    reason = F.concat_ws(",", F.when(F.col("_null_row"), "null"), F.when(F.col("_pct_bad"), "pct"),
+                         F.when(F.col("_rank_bad"), "rank"))
+    return breach_flags(rows).select(*INDEX_COLUMN_NAMES, F.nullif(reason, F.lit("")).alias("reason"))
+
+
+def capture_reasons(captures: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Distinct captures (by ``capture_id``) with the first rule each breaks, or null."""
     cal = calendar.select(CRAWL, "started_at", "ended_at", F.lit(True).alias("_known"))
     rows = captures.dropDuplicates(["capture_id"]).join(cal, CRAWL, "left")
     reason = (

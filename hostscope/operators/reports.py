@@ -15,25 +15,33 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from hostscope.functions.keys import key_display, key_tld, wildcard_prefixes
+from hostscope.operators.selection import broadest_keys, covered_rows
 from hostscope.schema import CRAWL, KEY, metric_scale
 
+WILDCARD_GROUPS = 32
+
 
 def match_selectors(idx: DataFrame, selector_keys: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Index rows matched to selectors: ``key``, ``kind``, then ``columns``.
 
     An exact key matches its own host; a wildcard key matches every host
     below it whose stored TLD is the key's first label.  One index row can
-    match several selectors.
+    match several selectors.  Rows below a wildcard are spread over
+    ``WILDCARD_GROUPS`` groups, so that a wildcard over a third of all hosts
+    is not one task's work when the selectors are too many to broadcast.
     """
     cand = F.concat(
         F.array(F.struct(F.col(KEY).alias("key"), F.lit("exact").alias("kind"))),
         F.transform(wildcard_prefixes(F.col(KEY)),
                     lambda p: F.struct(p.alias("key"), F.lit("wildcard").alias("kind"))),
     )
-    sel = selector_keys.select("key", "kind").distinct()
+    is_wildcard = F.col("kind") == "wildcard"
+    groups = F.when(is_wildcard, F.sequence(F.lit(0), F.lit(WILDCARD_GROUPS - 1))).otherwise(F.array(F.lit(0)))
+    sel = selector_keys.select("key", "kind").distinct().select("*", F.explode(groups).alias("_group"))
     expanded = idx.select(*dict.fromkeys([CRAWL, KEY, "url_host_tld", *columns]), F.explode(cand).alias("_c")) \
-        .select("*", F.col("_c.key").alias("key"), F.col("_c.kind").alias("kind")).drop("_c")
-    matched = expanded.join(sel, ["key", "kind"])
+        .select("*", F.col("_c.key").alias("key"), F.col("_c.kind").alias("kind")).drop("_c") \
+        .withColumn("_group", F.when(is_wildcard, F.pmod(F.hash(KEY), F.lit(WILDCARD_GROUPS))).otherwise(0))
+    matched = expanded.join(sel, ["key", "kind", "_group"]).drop("_group")
     return matched.where((F.col("kind") == "exact") | (F.col("url_host_tld") == key_tld(F.col("key"))))
 
 
@@ -60,6 +68,19 @@ def batch_report(idx: DataFrame, selector_keys: DataFrame,
         "key", "kind", CRAWL, *[F.col(f"_r.{c}").alias(c) for c in columns])
 
 
+def list_sums(idx: DataFrame, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per (list_name, crawl): the hosts a list covers and the 64-bit sums of ``columns`` over them.
+
+    ``keys`` holds ``list_name`` and ``key``.  Wildcards cover every host
+    below them, and a host counts once per list.  Rows are summed per host
+    first, so no task counts the distinct hosts of a whole list.
+    """
+    rows = covered_rows(idx.select(CRAWL, KEY, *columns), broadest_keys(keys, ["list_name"]))
+    total = lambda source, c: F.sum(F.coalesce(F.col(source).cast("long"), F.lit(0))).alias(f"sum_{c}")
+    hosts = rows.groupBy("list_name", CRAWL, KEY).agg(*[total(c, c) for c in columns])
+    return hosts.groupBy("list_name", CRAWL).agg(F.count(F.lit(1)).alias("hosts"), *[total(f"sum_{c}", c) for c in columns])
+
+
 def report_series(view: DataFrame, id_columns: Sequence[str] = (CRAWL,)) -> DataFrame:
     """A wide view in long form: ``label`` (crawl without ``CRAWL-``), ``metric``,
     ``scale`` and ``value`` as double, nulls kept."""

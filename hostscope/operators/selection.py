@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hostscope.functions.keys import wildcard_prefixes
 from hostscope.schema import CRAWL, KEY
 
 
@@ -73,6 +74,30 @@ def filter_host_list(idx: DataFrame, keys: DataFrame, key_col: str = "key") -> D
     return idx.where(F.col(KEY).between(low, high)).join(wanted, KEY, "left_semi").select(idx.columns)
 
 
+def broadest_keys(keys: DataFrame, list_cols: Sequence[str] = (), key_col: str = "key") -> DataFrame:
+    """The distinct keys without those that a wildcard key of the same list already covers.
+
+    ``list_cols`` name the list a key belongs to.  Every host is covered by
+    at most one of the keys that remain in a list.
+    """
+    own = keys.select(*list_cols, F.col(key_col).alias("key")).where(F.col("key").isNotNull()).distinct()
+    above = own.select("*", F.explode(wildcard_prefixes(F.col("key"))).alias("above")).where("above <> key")
+    wildcards = own.select(*list_cols, F.col("key").alias("above"))
+    covered = above.join(wildcards, [*list_cols, "above"], "left_semi").select(*list_cols, "key")
+    return own.join(covered, [*list_cols, "key"], "left_anti")
+
+
+def covered_rows(rows: DataFrame, broadest: DataFrame) -> DataFrame:
+    """``rows`` once for every list of ``broadest`` that covers their host, with the list's columns.
+
+    ``broadest`` comes from ``broadest_keys``.  A host is looked up by its key
+    and by every wildcard above it, which is an equi-join instead of a prefix
+    test against every key.
+    """
+    candidates = F.concat(F.array(F.col(KEY)), wildcard_prefixes(F.col(KEY)))
+    return rows.select("*", F.explode(candidates).alias("key")).join(broadest, "key").drop("key")
+
+
 def common_tld(keys: DataFrame, key_col: str = "key") -> str | None:
     """The one TLD shared by every key of a list, or None when they differ."""
     row = keys.select(F.substring_index(F.col(key_col), ",", 1).alias("t")).agg(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostscope.functions.keys import classify_selectors_df, key_display, url_key
@@ -20,28 +20,37 @@ def classify_selectors(selectors: DataFrame, line_col: str = "line") -> DataFram
     return classify_selectors_df(selectors, line_col)
 
 
+def classified_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``classify_selectors`` as stored rows.
+
+    Filters and aggregates then start from the rows instead of deriving (and
+    inlining) the classification again in every plan that reads the list.
+    """
+    checkpoint_root(lines.sparkSession)
+    return classify_selectors(lines, line_col).checkpoint()
+
+
 def load_host_list(selectors: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
     """The distinct keys of a list, and a side report of lines per kind.
 
     Skipped and invalid lines add no key; they are counted in the report
     instead of failing the job.
     """
-    checkpoint_root(selectors.sparkSession)
-    # Checkpointing the classified lines lets later filters and aggregates
-    # start from stored rows instead of re-deriving (and inlining) the
-    # classification in every plan that reads the list.
-    classified = classify_selectors(selectors, line_col).checkpoint()
+    classified = classified_lines(selectors, line_col)
     keys = classified.where(F.col("key").isNotNull()).select("key", "kind").distinct()
     report = classified.groupBy("kind").agg(F.count(F.lit(1)).alias("lines"))
     return keys, report
 
 
-def read_host_list_files(spark, paths: list[str]) -> DataFrame:
-    """Lines of plain host-list files, one selector per line, with the file as ``list_name``."""
-    return spark.read.text(paths).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("list_name"),
-        F.col("value").alias("line"),
-    )
+def read_host_lists(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the host-list files at ``path``, a file or a folder, one selector per line.
+
+    ``list_name`` is the name of the file, or the value of a ``list_name=``
+    folder that holds it.
+    """
+    lines = spark.read.text(path)
+    name = F.col("list_name").cast("string") if "list_name" in lines.columns else F.col("_metadata.file_name")
+    return lines.select(name.alias("list_name"), F.col("value").alias("line"))
 
 
 def host_display_names(df: DataFrame) -> DataFrame:
@@ -49,8 +58,8 @@ def host_display_names(df: DataFrame) -> DataFrame:
     return df.select(KEY).distinct().select(KEY, key_display(F.col(KEY)).alias("display"))
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Host-list lines that are skipped or invalid, each with the first ``reason`` that applies.
+def rejected_lines(classified: DataFrame) -> DataFrame:
+    """The ``classified_lines`` that are skipped or invalid, each with the first ``reason`` that applies.
 
     ``blank``; ``path`` for a URL with more than a lone ``/`` after its host;
     ``star`` and ``empty_label`` for a misplaced ``*`` and a ``,,`` in a line
@@ -63,4 +72,4 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
               .when(keyform & F.regexp_replace(bare, r",\*$", ",").contains("*"), "star")
               .when(keyform, "empty_label")
               .otherwise("comma"))
-    return classify_selectors(lines).where(F.col("kind").isin("skipped", "invalid")).withColumn("reason", reason)
+    return classified.where(F.col("kind").isin("skipped", "invalid")).withColumn("reason", reason)

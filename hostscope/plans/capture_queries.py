@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from hostscope.operators import captures as ops
 from hostscope.operators.quality import quarantine_captures
+from hostscope.operators.selectors import load_host_list
 from hostscope.plans import sql_parts as _q
 from hostscope.plans.index_queries import LATEST_CRAWL
 from hostscope.session import checkpoint_root, scratch_path
@@ -85,8 +86,26 @@ def crawl_daily_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.crawl_daily_captures(Tables(spark, tables_dir).capture_log)
 
 
+def listed_host_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where to read the latest stored copy of every page of the hosts on any uploaded list."""
+    t = Tables(spark, tables_dir)
+    keys, _ = load_host_list(t.host_selectors)
+    return ops.latest_copies(t.capture_log, keys)
+
+
 # Reference SQL (DuckDB) for the capture questions.
 
+# A host is covered by its own key and by every key ending in a comma that it starts with.
+LISTED_HOST_PAGES_SQL = f"""WITH {_q.CAPTURES_CTE}, {_q.classify_cte()},
+hosts AS (SELECT DISTINCT surt_host_name FROM k JOIN cls
+          ON surt_host_name = key OR (kind = 'wildcard' AND starts_with(surt_host_name, key))),
+pages AS (SELECT capture_id, surt_host_name,
+            coalesce(nullif(regexp_replace(regexp_replace(url, '{_q.SCHEME}[^/?#]*', ''), '#.*$', '', 's'), ''), '/') AS page_path
+          FROM k JOIN hosts USING (surt_host_name) WHERE status = 200 AND NOT is_robots)
+SELECT surt_host_name, page_path, capture_id, crawl, fetch_time, warc_filename, record_length
+FROM pages JOIN c USING (capture_id)
+QUALIFY row_number() OVER (PARTITION BY surt_host_name, page_path ORDER BY fetch_time DESC, capture_id DESC) = 1"""
+
 GOV_LOTE_BY_CRAWL_SQL = f"""WITH {_q.CAPTURES_CTE}
 SELECT crawl, count(*) FILTER (WHERE status = 200) AS sum_fetch_200,
   count(*) FILTER (WHERE status = 200 AND lang IS NOT NULL AND lang <> 'eng') AS sum_fetch_200_lote

@@ -46,7 +46,7 @@ def classify_selectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejected_list_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every uploaded line that no list uses, and why."""
-    rows = selectors.rejected_lines(Tables(spark, tables_dir).host_selectors)
+    rows = selectors.rejected_lines(selectors.classified_lines(Tables(spark, tables_dir).host_selectors))
     return rows.select("selector_id", "list_name", "line", "kind", "reason")
 
 

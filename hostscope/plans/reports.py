@@ -104,6 +104,21 @@ def host_list_report(spark: SparkSession, tables_dir: str, list_name: str = "uni
     return reports.read_views(spark, root, cols, "bigint").select("view", CRAWL, "metric", "value")
 
 
+def write_list_files_report(idx: DataFrame, lists: str, root: str) -> DataFrame:
+    """Sums per crawl for every host-list file at ``lists``, one CSV file per list under ``root/sums``.
+
+    Lines that no list uses are written with their reason under
+    ``root/rejected``.  Returns the sums.
+    """
+    lines = selectors.classified_lines(selectors.read_host_lists(idx.sparkSession, lists))
+    sums = reports.list_sums(idx, lines.where("key is not null"), LIST_VIEWS["sum_nutch"]).checkpoint()
+    rejected = selectors.rejected_lines(lines).select("list_name", "line", "kind", "reason")
+    for name, rows in (("sums", sums), ("rejected", rejected)):
+        (rows.repartition("list_name").write.mode("overwrite").option("header", True)
+         .partitionBy("list_name").csv(f"{root}/{name}"))
+    return sums
+
+
 def write_selector_report(idx: DataFrame, keys: DataFrame, root: str) -> None:
     """Every view of every selector of a list, as CSV under ``root/title=<t>/view=<v>/``.
 

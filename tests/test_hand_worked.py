@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from hostscope.functions.keys import classify_selectors_df, url_key
 from hostscope.functions.metrics import is_robots_url
 from hostscope.operators import quality, ranking, selection, selectors, trends
-from hostscope.operators.captures import duplicate_content_hosts, mirror_host_groups
-from hostscope.plans.reports import HOST_VIEW_NAMES, write_site_report
+from hostscope.operators.captures import duplicate_content_hosts, latest_copies, mirror_host_groups
+from hostscope.plans.reports import HOST_VIEW_NAMES, write_list_files_report, write_site_report
 from hostscope.schema import CAPTURE_LOG_SCHEMA, CRAWL_CALENDAR_SCHEMA, INDEX_SCHEMA, KEY, ROBOTS_LOG_SCHEMA
 
 
@@ -36,7 +36,7 @@ def test_rejected_lines_name_their_reason(spark):
     cases = {"  ": "blank", "statistics.gov/annual/2024": "path", "de,*,x": "star", "com,,a": "empty_label",
              "quillnest.com,": "comma", "example.com": None, "com,example,*": None}
     lines = spark.createDataFrame([(k,) for k in cases], "line string")
-    got = {r.line: r.reason for r in selectors.rejected_lines(lines).collect()}
+    got = {r.line: r.reason for r in selectors.rejected_lines(selectors.classified_lines(lines)).collect()}
     assert got == {k: v for k, v in cases.items() if v}
 
 
@@ -106,6 +106,43 @@ def test_site_report_of_a_host_that_has_gone(spark, workdir):
     assert len(lines) == len(HOST_VIEW_NAMES) and all(r.value.startswith("crawl") for r in lines)
 
 
+def test_lists_count_a_host_once_however_many_lines_cover_it(spark, workdir):
+    idx = index(spark, *({"crawl": "C", KEY: k, "fetch_200": n} for k, n in [
+        ("com,a", 1), ("com,a,x", 2), ("com,a,x", 2), ("com,ab", 4), ("org,b", 8)]))
+    for name, text in (("one.txt", "*.a.com\nx.a.com\r\n com,a,\nhttp://a.com/page\n"), ("two.txt", "com\nA.com\n\n")):
+        with open(os.path.join(workdir, name), "w", newline="") as f:
+            f.write(text)
+    out = os.path.join(workdir, "out")
+    sums = write_list_files_report(idx, f"{workdir}/*.txt", out)
+    assert {(r.list_name, r.hosts, r.sum_fetch_200) for r in sums.collect()} == {("one.txt", 1, 4), ("two.txt", 3, 9)}
+    rejected = spark.read.option("header", True).csv(f"{out}/rejected").collect()
+    assert {(r.list_name, r.reason) for r in rejected} == {("one.txt", "path"), ("two.txt", "blank")}
+    assert spark.read.text(f"{out}/sums/list_name=one.txt").count() == 2  # a header and one crawl
+
+
+def test_latest_copy_of_a_page(spark):
+    urls = [("http://a.com", 1), ("https://www.a.com:443/#top", 3), ("https://a.com/", 3), ("https://a.com/X?q=1#f\ng", 2),
+            ("https://a.com/x", 1), ("https://b.com/", 9)]
+    rows = captures(spark, [("a.com", "d")] * len(urls)).drop("url", "fetch_time").join(
+        spark.createDataFrame([(n, u, datetime(2025, 1, d)) for n, (u, d) in enumerate(urls)],
+                              "capture_id long, url string, fetch_time timestamp"), "capture_id")
+    keys = spark.createDataFrame([("com,a",), ("com,a",), ("org,",)], "key string")
+    got = {(r.page_path, r.capture_id) for r in latest_copies(rows, keys).collect()}
+    assert got == {("/", 2), ("/X?q=1", 3), ("/x", 4)}
+
+
+def test_repair_sets_aside_only_what_it_cannot_mend(spark):
+    sound = {c: 0.0 for c in ("hcrank10", "prank10", "hcrank", "prank")} | {"crawl": "C", "url_host_tld": "wrong"}
+    idx = index(spark, sound | {KEY: "uk,co,a,b", "fetch_200": 3, "fetch_200_lote": 1, "fetch_200_lote_pct": 90},
+                sound | {KEY: "com,rank", "hcrank10": float("nan")}, sound | {KEY: "com,null", "fetch_gone": None},
+                sound | {KEY: "com,over", "nutch_numRecords": 1, "nutch_gone": 2_000_000_000})
+    suffixes = spark.createDataFrame([("co.uk",), ("uk",)], "suffix string")
+    rows = {r[KEY]: r for r in quality.repair_index(idx, suffixes).collect()}
+    assert {k: r.reason for k, r in rows.items()} == {"uk,co,a,b": None, "com,rank": "rank", "com,null": "null", "com,over": "pct"}
+    mended = rows["uk,co,a,b"]
+    assert (mended.url_host_tld, mended.url_host_registered_domain, mended.fetch_200_lote_pct) == ("uk", "a.co.uk", 33)
+
+
 def captures(spark, pages):
     """Status-200 page captures from (host, digest) pairs."""
     rows = [(n, "C", f"https://{host}/{n}", datetime(2025, 1, 1), 200, "warc", None, None, None, digest, 5, "f", None, None)
