@@ -9,6 +9,7 @@ test against many wildcards would otherwise be a nested-loop join.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -104,33 +105,24 @@ def drop_zero_series(series: DataFrame, series_key: Sequence[str] = ("metric",))
     return series.withColumn("_t", total).where(F.col("_t").isNotNull() & (F.col("_t") != 0)).drop("_t")
 
 
-def write_views(views: Mapping[str, DataFrame], root: str) -> None:
-    """Write each view as CSV with a header under ``root/title=<t>/view=<v>/``.
+def write_views(views: Mapping[str, DataFrame], expected: DataFrame, root: str) -> None:
+    """Write every view as CSV text with a header under ``root/title=<t>/view=<v>/``, in one job.
 
-    Each view DataFrame has a ``title`` column.  Dynamic partition overwrite
-    replaces earlier output of the same titles and views and nothing else.
+    Each view has a ``title`` column; ``expected`` holds the ``title, view``
+    pairs of the report.  A pair without rows gets a file with only its
+    header.  A file has one line per index row, ordered by crawl, so it is
+    as long as there are crawls and is put together as one value.  Dynamic
+    partition overwrite replaces earlier output of the same titles and views
+    and nothing else.
     """
-    for name, df in views.items():
-        (df.withColumn("view", F.lit(name))
-         .repartition("title")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .option("header", True).partitionBy("title", "view").csv(root))
-
-
-def write_empty_views(expected: DataFrame, filled: DataFrame, headers: Mapping[str, Sequence[str]],
-                      root: str) -> None:
-    """Give every expected (title, view) that has no rows a header-only CSV file.
-
-    ``expected`` holds the ``title, view`` pairs a report should contain and
-    ``filled`` those that ``write_views`` wrote rows for; ``headers`` gives
-    each view's data columns.  The header lines of all empty views are
-    written in one job, as text partitioned like the views, so each lands at
-    ``root/title=<t>/view=<v>/`` as a CSV file with a header and no rows.
-    """
-    header = F.create_map(*[x for name, cols in headers.items() for x in (F.lit(name), F.lit(",".join(cols)))])
-    empty = expected.join(filled, ["title", "view"], "left_anti")
-    (empty.select("title", "view", F.element_at(header, F.col("view")).alias("value"))
-     .repartition("title")
+    columns = {name: [c for c in df.columns if c != "title"] for name, df in views.items()}
+    lines = reduce(DataFrame.unionByName, [
+        df.select("title", F.lit(name).alias("view"), F.to_csv(F.struct(*columns[name])).alias("line"))
+        for name, df in views.items()])
+    bodies = lines.groupBy("title", "view").agg(F.sort_array(F.collect_list("line")).alias("lines"))
+    headers = F.create_map(*[F.lit(x) for name, cols in columns.items() for x in (name, ",".join(cols))])
+    text = F.concat_ws("\n", F.element_at(headers, F.col("view")), F.col("lines"))
+    (expected.join(bodies, ["title", "view"], "left").select("title", "view", text.alias("value"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("title", "view").text(root))
 

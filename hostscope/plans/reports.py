@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostscope.operators import aggregates, reports, selection, selectors
 from hostscope.plans import sql_parts as _q
 from hostscope.plans.index_queries import SITE, list_keys, selector_key
-from hostscope.schema import CRAWL, HOST_VIEWS, LIST_VIEWS
+from hostscope.schema import CRAWL, DOMAIN_VIEWS, HOST_VIEWS, LIST_VIEWS
 from hostscope.session import scratch_path
 from hostscope.sources.tables import Tables
 
@@ -45,13 +43,10 @@ def _host_views(rows: DataFrame) -> dict[str, DataFrame]:
     return {name: rows.select("title", CRAWL, *HOST_VIEWS[v]) for name, v in HOST_VIEW_NAMES.items()}
 
 
-def _fill_empty(views: dict[str, DataFrame], title: str, root: str) -> None:
-    """Give every view of one title that has no rows a file with only its header."""
+def _write_titled(views: dict[str, DataFrame], title: str, root: str) -> None:
+    """Write the views of a report that has one title."""
     spark = next(iter(views.values())).sparkSession
-    expected = spark.createDataFrame([(title, v) for v in views], "title string, view string")
-    filled = reduce(DataFrame.unionByName, [df.select("title", F.lit(v).alias("view")).limit(1) for v, df in views.items()])
-    headers = {name: [c for c in df.columns if c != "title"] for name, df in views.items()}
-    reports.write_empty_views(expected, filled, headers, root)
+    reports.write_views(views, spark.createDataFrame([(title, v) for v in views], "title string, view string"), root)
 
 
 def write_site_report(idx: DataFrame, key: str, title: str, root: str) -> None:
@@ -63,9 +58,7 @@ def write_site_report(idx: DataFrame, key: str, title: str, root: str) -> None:
     """
     rows = selection.filter_host(idx, key, with_tld=True).withColumn("title", F.lit(title)).persist()
     try:
-        views = _host_views(rows)
-        reports.write_views(views, root)
-        _fill_empty(views, title, root)
+        _write_titled(_host_views(rows), title, root)
     finally:
         rows.unpersist()
 
@@ -89,8 +82,7 @@ def write_list_report(idx: DataFrame, keys: DataFrame, title: str, root: str) ->
     try:
         views = {name: aggregates.sum_by_crawl(rows, LIST_VIEWS[v]).withColumn("title", F.lit(title))
                  for name, v in LIST_VIEW_NAMES.items()}
-        reports.write_views(views, root)
-        _fill_empty(views, title, root)
+        _write_titled(views, title, root)
     finally:
         rows.unpersist()
 
@@ -122,33 +114,26 @@ def write_list_files_report(idx: DataFrame, lists: str, root: str) -> DataFrame:
 def write_selector_report(idx: DataFrame, keys: DataFrame, root: str) -> None:
     """Every view of every selector of a list, as CSV under ``root/title=<t>/view=<v>/``.
 
-    Exact keys get the seven history views, wildcards the domain sums.  The
-    matching index rows of all selectors are found in one scan and persisted.
-    A view without rows (a selector matching no index row) still gets a CSV
-    file holding only its header.
+    Exact keys get the seven history views, wildcards the domain sums.  One
+    aggregation over one scan of the index gives both: the rows of an exact
+    key as a list, those below a wildcard as sums.  A view without rows (a
+    selector matching no index row) still gets a file holding only its header.
     """
     cols = list(dict.fromkeys(c for v in HOST_VIEWS.values() for c in v))
-    matched = reports.match_selectors(idx, keys, cols)
-    exact = matched.where("kind = 'exact'").where(F.col("url_host_tld") == F.substring_index("key", ",", 1))
-    exact = reports.with_title(exact).persist()
-    wild = matched.where("kind = 'wildcard'").groupBy("key", CRAWL).agg(
-        *[F.sum(F.col(c).cast("long")).alias(f"sum_{c}") for c in ("fetch_200", "fetch_200_lote")])
-    wild = reports.with_title(wild).persist()
+    sums = [f"sum_{c}" for c in DOMAIN_VIEWS["sum"]]
+    of_host = (F.col("kind") == "exact") & (F.col("url_host_tld") == F.substring_index("key", ",", 1))
+    found = reports.with_title(reports.match_selectors(idx, keys, cols).groupBy("key", "kind", CRAWL).agg(
+        *[F.sum(F.col(c).cast("long")).alias(f"sum_{c}") for c in DOMAIN_VIEWS["sum"]],
+        F.collect_list(F.when(of_host, F.struct(*cols))).alias("rows"))).persist()
     try:
-        views = _host_views(exact)
-        views["domain_sum"] = wild.select("title", CRAWL, "sum_fetch_200", "sum_fetch_200_lote")
-        reports.write_views(views, root)
-        host_views = F.array(*[F.lit(n) for n in HOST_VIEW_NAMES])
-        expected = reports.with_title(keys.select("key", "kind").distinct()).select(
-            "title", F.explode(F.when(F.col("kind") == "exact", host_views)
-                               .otherwise(F.array(F.lit("domain_sum")))).alias("view"))
-        filled = exact.select("title", F.explode(host_views).alias("view")).unionByName(
-            wild.select("title", F.lit("domain_sum").alias("view"))).distinct()
-        headers = {name: [c for c in df.columns if c != "title"] for name, df in views.items()}
-        reports.write_empty_views(expected, filled, headers, root)
+        hosts = found.select("title", CRAWL, F.explode("rows").alias("row")).select("title", CRAWL, "row.*")
+        views = _host_views(hosts)
+        views["domain_sum"] = found.where("kind = 'wildcard'").select("title", CRAWL, *sums)
+        names = F.when(F.col("kind") == "exact", F.array(*map(F.lit, HOST_VIEW_NAMES))).otherwise(F.array(F.lit("domain_sum")))
+        expected = reports.with_title(keys.select("key", "kind").distinct()).select("title", F.explode(names).alias("view"))
+        reports.write_views(views, expected, root)
     finally:
-        exact.unpersist()
-        wild.unpersist()
+        found.unpersist()
 
 
 def export_report(spark: SparkSession, tables_dir: str, list_name: str = "watchlist.txt") -> DataFrame:
