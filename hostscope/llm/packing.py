@@ -121,7 +121,8 @@ def pack_round(pieces: DataFrame, level: int, capacity: int) -> DataFrame:
             group["open"] = False  # no better than before
             return group
         proven = len(free) <= lower_bound(lengths, capacity)
-        group["sequence_id"] = ((level << 40) + group["pack_group"].to_numpy() << 16) + place
+        # 5 bits for the level, 26 for the group and 32 for the sequence inside it.
+        group["sequence_id"] = (level << 58) + (group["pack_group"].to_numpy() << 32) + place
         group["offset"] = offset
         group["open"] = np.array(free)[place] > (capacity // 8 if proven else 0)
         return group

@@ -66,6 +66,12 @@ def test_packing_places_every_piece_once_without_gaps(spark):
     assert packing.pack_corpus(docs_of(spark, [])).count() == 0
 
 
+def test_sequence_ids_stay_distinct_in_large_groups(spark):
+    pieces = spark.range(66_020).selectExpr("id as doc_id", "0 as piece", "0L as start", "2000L as length", "0L as ids_crc32",
+                                            "if(id < 66000, 0L, 1L) as pack_group")
+    assert packing.pack_round(pieces, 0, 2048).select("sequence_id").distinct().count() == 66_020
+
+
 def test_best_fit_meets_its_bound_and_the_bound_holds():
     assert packing.lower_bound(np.array([6, 6, 6, 4, 4, 4]), 10) == 3
     assert packing.lower_bound(np.array([6, 6, 6]), 10) == 3
