@@ -1,12 +1,11 @@
 """Pack tokenised documents into training sequences of a fixed length.
 
-Documents are spread over groups of bounded size.  Each group is packed by
-best-fit decreasing and compared with a lower bound from dual-feasible
-functions.  A group that meets its bound is provably optimal on its own and
-only releases sequences with much space left; the others release every
-part-filled sequence.  Released documents are exchanged between groups and
-packed again in fewer, mixed groups, until nothing is released or one group
-holds all that is left.
+Documents are spread over groups of bounded size, and each group is packed by
+best-fit decreasing.  A lower bound from dual-feasible functions, applied to
+the lengths in the emptiest sequences of all groups together, then tells how
+many of these sequences could still be saved.  Only the sequences that this
+needs are released, exchanged between groups and packed again, until the bound
+says that nothing can be saved or one group holds all that is left.
 """
 
 from __future__ import annotations
@@ -26,8 +25,12 @@ from hostscope.session import checkpoint_root
 
 CAPACITY = 2048
 GROUP_PIECES = 2048
-# Each exchange mixes this many groups into one.
-MIX = 16
+# Pieces of a group that packs released sequences again.
+MIXED_PIECES = 65_536
+# From the second exchange on, at most one in so many pieces moves again.
+SHRINK = 16
+# Sequences are told apart by so many steps of free space.
+STEPS = 64
 END = (0).to_bytes(4, "little")
 
 
@@ -56,15 +59,17 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> Dat
     return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
-def lower_bound(lengths: np.ndarray, capacity: int) -> int:
+def lower_bound(lengths: np.ndarray, capacity: int, counts: np.ndarray | None = None) -> int:
     """The fewest sequences that can hold these lengths, by dual-feasible functions.
 
+    With ``counts``, each length stands for so many pieces.
+
     Each function maps lengths so that whatever fits into one sequence maps to
     at most one; the sum of the mapped lengths is then a bound.  The first
     family counts lengths over ``capacity - e`` as whole sequences and drops
     those under ``e``; the second rounds down to multiples of 1/k.
     """
-    count = np.bincount(lengths, minlength=capacity + 1)
+    count = np.bincount(lengths, counts, minlength=capacity + 1).astype(np.int64)
     total = np.concatenate([[0], np.cumsum(count * np.arange(capacity + 1))])
     number = np.concatenate([[0], np.cumsum(count)])
     e = np.arange(0, capacity // 2 + 1)
@@ -107,49 +112,72 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 
 
 def pack_round(pieces: DataFrame, level: int, capacity: int) -> DataFrame:
-    """Pack every group on its own.
+    """Pack every group on its own; ``free`` is the space left in a piece's sequence.
 
-    ``open`` marks the pieces of released sequences: the part-filled ones in
-    groups that need more sequences than their bound, and those with over an
-    eighth of their space left in any group.
+    A group that was packed before keeps its old sequences unless it now needs fewer.
     """
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True], ignore_index=True)
-        lengths = group["length"].to_numpy()
-        place, offset, free = best_fit_decreasing(lengths, capacity)
+        place, offset, free = best_fit_decreasing(group["length"].to_numpy(), capacity)
         if "sequence_id" in group and group["sequence_id"].nunique() <= len(free):
-            group["open"] = False  # no better than before
             return group
-        proven = len(free) <= lower_bound(lengths, capacity)
         # 5 bits for the level, 26 for the group and 32 for the sequence inside it.
         group["sequence_id"] = (level << 58) + (group["pack_group"].to_numpy() << 32) + place
         group["offset"] = offset
-        group["open"] = np.array(free)[place] > (capacity // 8 if proven else 0)
+        group["free"] = np.array(free)[place]
         return group
 
     columns = "doc_id long, piece int, start long, length long, ids_crc32 long, pack_group long"
-    result = f"{columns}, sequence_id long, offset long, open boolean"
+    result = f"{columns}, sequence_id long, offset long, free long"
     return pieces.groupBy("pack_group").applyInPandas(pack, result)
 
 
+def step_to_release(counts: pd.DataFrame, capacity: int, most: int) -> tuple[int, int]:
+    """The step of free space from which on sequences are released, and their pieces; no pieces if none can be saved.
+
+    ``counts`` has the pieces and sequences of every step and length.  Taking
+    the emptiest sequences first, it is the highest step with which the bound
+    allows the largest saving, among those that release at most ``most`` pieces.
+    """
+    held = np.zeros(capacity + 1, dtype=np.int64)
+    sequences = saved = 0
+    found = STEPS, 0
+    for step, part in sorted(counts.groupby("step"), key=lambda p: -p[0]):
+        held[part["length"]] += part["pieces"].to_numpy()
+        sequences += int(part["sequences"].sum())
+        if held.sum() > most:
+            break
+        can_save = sequences - lower_bound(np.arange(capacity + 1), capacity, held)
+        if can_save > saved:
+            saved, found = can_save, (int(step), int(held.sum()))
+    return found
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of at most ``capacity`` tokens."""
     checkpoint_root(pieces.sparkSession)
     pieces = pieces.checkpoint()
-    groups = -(-pieces.count() // GROUP_PIECES) or 1
-    key = F.xxhash64("doc_id", "piece", "ids_crc32")
+    moving = most = pieces.count()
+    groups = -(-moving // GROUP_PIECES) or 1
+    step = F.floor(F.col("free") * STEPS / capacity)
     done, level = None, 0
-    todo = pieces.withColumn("pack_group", F.pmod(key, F.lit(groups)))
+    todo = pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
     while True:
         packed = pack_round(todo, level, capacity).checkpoint()
-        still_open = packed.where("open") if groups > 1 else packed.limit(0)
-        closed = packed.where("not open") if groups > 1 else packed
+        least = moving = 0
+        if groups > 1:
+            counts = packed.where("free > 0").groupBy(step.alias("step"), "length").agg(
+                F.count("*").alias("pieces"), F.count_if(F.col("offset") == 0).alias("sequences"))
+            least, moving = step_to_release(counts.toPandas(), capacity, most)
+        released = (F.col("free") > 0) & (step >= least)
+        closed = packed.where(~released) if moving else packed
         done = closed if done is None else done.unionByName(closed)
-        if groups == 1 or still_open.isEmpty():
-            return done.drop("pack_group", "open")
+        if not moving:
+            return done.drop("pack_group", "free")
         # Whole sequences move together, so the old packing stays available.
-        groups, level = -(-groups // MIX), level + 1
-        todo = still_open.drop("open").withColumn("pack_group", F.pmod(F.xxhash64("sequence_id"), F.lit(groups)))
+        groups, level = -(-moving // MIXED_PIECES), level + 1
+        most = max(MIXED_PIECES, moving // SHRINK)
+        todo = packed.where(released).withColumn("pack_group", F.pmod(F.xxhash64("sequence_id"), F.lit(groups)))
 
 
 def pack_documents(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:

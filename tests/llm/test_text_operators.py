@@ -72,6 +72,14 @@ def test_sequence_ids_stay_distinct_in_large_groups(spark):
     assert packing.pack_round(pieces, 0, 2048).select("sequence_id").distinct().count() == 66_020
 
 
+def test_only_sequences_that_can_be_saved_are_packed_again(spark, monkeypatch):
+    pack, packed = packing.pack_round, []
+    monkeypatch.setattr(packing, "pack_round", lambda pieces, *more: packed.append(pieces.count()) or pack(pieces, *more))
+    pieces = spark.range(20_001).selectExpr("id as doc_id", "0 as piece", "0L as start", "700 + id % 201 as length", "id as ids_crc32")
+    assert packing.pack_pieces(pieces).select("sequence_id").distinct().count() == 10_001
+    assert packed[0] == 20_001 and sum(packed[1:]) < 100
+
+
 def test_best_fit_meets_its_bound_and_the_bound_holds():
     assert packing.lower_bound(np.array([6, 6, 6, 4, 4, 4]), 10) == 3
     assert packing.lower_bound(np.array([6, 6, 6]), 10) == 3
