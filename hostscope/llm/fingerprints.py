@@ -4,9 +4,8 @@ A text is a sequence of words, each hashed.  A run of ``RUN`` words is an
 anchor when the smallest of its word hashes is the first or the last one.
 Whether a run is an anchor depends on nothing outside it, so an unchanged
 passage keeps its anchors wherever it moves and whatever surrounds it.  The
-fingerprint holds the ``SIZE`` smallest distinct anchor hashes, which are a
-fair sample of all anchors; two fingerprints give an estimate of the share of
-anchors that their texts have in common.
+fingerprint holds every anchor with its position.  Two fingerprints are
+compared by the share of anchors that both texts have in the same order.
 """
 
 from __future__ import annotations
@@ -18,8 +17,9 @@ from pyspark.sql import functions as F
 
 from hostscope.llm.tables import documents
 
-RUN = 3
-SIZE = 64
+RUN = 6
+# Marks an anchor of the second text; positions are smaller.
+SECOND = 1 << 31
 # Rows per bucket when neighbours in id order are looked up, and segments of the id range.
 BUCKET_ROWS = 2000
 SEGMENTS = 64
@@ -33,9 +33,10 @@ def bind(value: Column, use) -> Column:
 
 
 def anchors(text: Column) -> Column:
-    """The sorted ``SIZE`` smallest distinct anchor hashes of a text; none for a text without words.
+    """All anchors of a text in their order; none for a text without words.
 
-    Two marks before the first word give the start of a text anchors too.
+    An anchor is one number: 32 bits of hash above 32 bits of position.
+    Marks before the first word give the start of a text anchors too.
     """
     words = F.filter(F.split(F.translate(text, "\n\r\t", "   "), " "), lambda w: w != "")
     start = F.array(*[F.lit((1 << 63) - 1)] * (RUN - 1))
@@ -45,27 +46,62 @@ def anchors(text: Column) -> Column:
         def at(i: Column) -> Column:
             run = [F.get(h, i + k) for k in range(RUN)]
             low = F.least(*run)
-            return F.when((low == run[0]) | (low == run[-1]), F.xxhash64(*run).bitwiseAND(F.lit(0xFFFFFFFF)))
+            return F.when((low == run[0]) | (low == run[-1]), F.shiftleft(F.xxhash64(*run), 32).bitwiseOR(i.cast("long")))
         return at
 
     found = bind(hashes, lambda h: F.when(F.size(h) >= RUN, F.transform(F.sequence(F.lit(0), F.size(h) - RUN), anchor_at(h)))
                  .otherwise(F.array().cast("array<bigint>")))
-    return F.slice(F.array_sort(F.array_distinct(F.array_compact(found))), 1, SIZE)
+    return F.array_compact(found)
+
+
+def common_anchors(a: Column, b: Column) -> Column:
+    """The positions of every common anchor, in the order of the first text: that in ``a`` above 32 bits of that in ``b``.
+
+    An anchor that repeats is matched first with first, second with second.
+    """
+    def position(x: Column) -> Column:
+        return x.bitwiseAND(F.lit(SECOND - 1))
+
+    def second(x: Column) -> Column:
+        return x.bitwiseAND(F.lit(SECOND)) != 0
+
+    def pairs(both: Column) -> Column:
+        # Equal hashes are neighbours, those of the first text before those of the second.
+        new = F.filter(F.sequence(F.lit(0), F.size(both)), lambda i: F.coalesce(
+            F.shiftright(F.get(both, i), 32) != F.shiftright(F.get(both, i - 1), 32), F.lit(True)))
+        return bind(new, lambda starts: F.flatten(F.transform(starts, lambda at, n: matched(
+            F.slice(both, at + 1, F.coalesce(F.get(starts, n + 1) - at, F.lit(0)))))))
+
+    def matched(same: Column) -> Column:
+        ours, theirs = F.filter(same, lambda x: ~second(x)), F.filter(same, second)
+        return F.when(second(F.get(same, F.size(same) - 1)) & ~second(F.get(same, F.lit(0))), F.array_compact(F.zip_with(
+            ours, theirs, lambda x, y: F.shiftleft(position(x), 32) + position(y)))).otherwise(F.array().cast("array<bigint>"))
+
+    return F.sort_array(bind(F.sort_array(F.concat(a, F.transform(b, lambda x: x.bitwiseOR(F.lit(SECOND))))), pairs))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of anchors two texts have in common, from 0 to 1; 1 for two texts without any."""
+    """Share of anchors two texts have in common and in order, from 0 to 1; 1 for two texts without any.
+
+    A common anchor is in order when it follows the common anchor before it in
+    both texts, so a passage that moved loses one anchor and not all.
+    """
+    def in_order(common: Column) -> Column:
+        def follows(x: Column, n: Column) -> Column:
+            low = F.lit(SECOND - 1)
+            return F.coalesce(x.bitwiseAND(low) > F.get(common, n - 1).bitwiseAND(low), F.lit(True))
+        return F.size(F.filter(common, follows))
+
     def share(pair: Column) -> Column:
-        sample = F.slice(F.array_sort(F.array_union(pair.a, pair.b)), 1, SIZE)
-        both = F.size(F.array_intersect(F.array_intersect(pair.a, pair.b), sample))
-        return F.when(F.size(sample) == 0, F.lit(1.0)).otherwise(2 * both / (F.size(sample) + both))
+        total = F.size(pair.a) + F.size(pair.b)
+        return F.when(total == 0, F.lit(1.0)).otherwise(2 * bind(common_anchors(pair.a, pair.b), in_order) / total)
 
     return bind(F.struct(a.alias("a"), b.alias("b")), share)
 
 
 def label(found: Column) -> Column:
-    """Anchor hashes as one string of 8 hexadecimal digits each."""
-    return F.array_join(F.transform(found, lambda x: F.lpad(F.hex(x), 8, "0")), "")
+    """Anchors as one string of 16 hexadecimal digits each: 8 of hash and 8 of position."""
+    return F.array_join(F.transform(found, lambda x: F.lpad(F.hex(x), 16, "0")), "")
 
 
 def id_bucket(rows: DataFrame, key: str) -> tuple[Column, int]:

@@ -107,6 +107,19 @@ def test_fingerprints_tell_edits_from_other_texts(spark, random_texts):
     assert all(r.near_edited > 0.2 > r.near_next for r in rows)
 
 
+def test_long_texts_keep_all_anchors_and_their_order(spark):
+    words = [f"w{n}" for n in range(40_000)]
+    a, b = words[:20_000], words[20_000:]
+    others = {"passage": b[:7000] + a[5000:5600] + b[7600:], "paragraph": a[:9000] + b[:100] + a[9100:], "moved": a[10_000:] + a[:10_000],
+              "same": a, "other": b}
+    rows = spark.createDataFrame([(k, " ".join(a), " ".join(t)) for k, t in others.items()], "k string, a string, b string")
+    found = rows.select("k", *(fingerprints.anchors(F.col(c)).alias(c) for c in "ab"))
+    got = {r.k: r for r in found.select("*", fingerprints.likeness(F.col("a"), F.col("b")).alias("near")).collect()}
+    assert 0.02 < got["passage"].near < 0.04 and 0.99 < got["paragraph"].near < 1
+    assert 0.99 < got["moved"].near < 1 == got["same"].near and got["other"].near == 0
+    assert len(got["same"].a) > 5000
+
+
 def test_pieces_equal_the_librarys_and_decode_to_the_text(spark):
     path = sentence_pieces.default_model()
     library, own = SentencePieceProcessor(model_file=path), sentence_pieces.Pieces(path)
