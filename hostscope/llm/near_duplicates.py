@@ -1,10 +1,9 @@
 """Join documents whose sets of five-word sequences are similar.
 
-Candidates come from a forest of prefix trees over MinHash signatures: in
-every tree a text is a path of MinHash values, and texts that share a path's
-prefix are candidates.  The prefix is shortened from its full length until
-the forest finds a pair at the similarity threshold with the target
-probability.  Groups of candidates are then verified exactly, all pairs
+Candidates come from bands of MinHash values: texts that agree in all values of
+any band are candidates.  The bands are as long as they can be while a pair at
+the similarity threshold is still found with the target probability.  Groups
+of candidates are then verified exactly, all pairs
 inside a group, so a text linked to a found candidate is compared with the
 whole group even when their own prefixes differ.
 
