@@ -201,6 +201,21 @@ def join_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every class; rows without an id stay."""
-    extra = near_duplicates(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of every class; rows without an id stay.
+
+    Rows that share an id but not their text are documents of their own; of
+    rows that share both, one stays.
+    """
+    checkpoint_root(spark)
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    if repeated.isEmpty():
+        extra = near_duplicates(docs).where("doc_id <> class_id").select("doc_id")
+        return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    several = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    rows = (docs.join(repeated, "doc_id", "left_anti").withColumn("row_key", F.col("doc_id"))
+            .unionByName(several.withColumn("row_key", F.xxhash64("doc_id", "text"))))
+    classes = (near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"))
+               .select(F.col("doc_id").alias("row_key"), "class_id").join(rows.select("row_key", "doc_id"), "row_key"))
+    first = classes.groupBy("class_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first"))
+    extra = classes.join(first, "class_id").where("row_key <> first.row_key").select("row_key")
+    return rows.join(extra, "row_key", "left_anti").select(docs.columns)

@@ -186,6 +186,14 @@ def test_near_duplicates_equal_brute_force(spark, random_texts):
     assert near_duplicates.keep_one_of_each(spark, docs_of(spark, texts), "").count() == len(set(label))
 
 
+def test_rows_that_share_an_id_are_kept_by_their_text(spark):
+    first, other, third = (" ".join(f"{c}{n}" for n in range(60)) for c in "abc")
+    rows = [(1, first), (2, first + " end"), (2, other), (3, third), (3, third), (4, other + " end"), (None, first)]
+    docs = spark.createDataFrame([(n, t, None) for n, t in rows], DOCS)
+    kept = near_duplicates.keep_one_of_each(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, first), (1, first), (2, other), (3, third)]
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(n, n + 1) for n in range(60)] + [(100, 101)], "a long, b long")
     got = {(r.node, r.component) for r in components(links).collect()}
