@@ -28,33 +28,45 @@ def mix(h: np.ndarray) -> np.ndarray:
     return (h ^ (h >> _SHIFT)) * _MIX
 
 
-def shingle_hashes(texts: list[str], size: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of every run of ``size`` words, and the position of each hash's text.
-
-    Words are what white space separates.  A text with fewer words has one
-    hash for all of them, an empty text none.
-    """
-    raw = np.frombuffer("\n".join(" ".join(t.split()) for t in texts).encode("utf-8", "replace") + b"\n", dtype=np.uint8)
+def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of every span of bytes; equal spans have equal hashes wherever they stand."""
     _grow(len(raw) + 1)
-    gap = (raw == _SPACE) | (raw == _END)
     total = np.concatenate([[np.uint64(0)], np.cumsum((raw + np.uint64(1)) * _powers[:len(raw)])])
-    ends = np.flatnonzero(gap & np.concatenate([[False], ~gap[:-1]]))
-    starts = np.flatnonzero(~gap & np.concatenate([[True], gap[:-1]]))
-    word = mix((total[ends] - total[starts]) * _inverse[starts])
-    text = np.cumsum(raw == _END)[starts]
+    return mix((total[ends] - total[starts]) * _inverse[starts])
+
+
+def run_hashes(word: np.ndarray, text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every run of ``size`` words inside one text, given each word's hash and text.
+
+    A text with fewer words has one hash for all of them.
+    """
     n = len(word)
     first = np.concatenate([[True], text[1:] != text[:-1]]) if n else np.zeros(0, dtype=bool)
     run = np.zeros(n, dtype=np.uint64)
+    same = np.zeros(n, dtype=bool)
     for k in range(size):
         same = np.zeros(n, dtype=bool)
-        same[:n - k] = text[k:] == text[:n - k]
+        same[:max(n - k, 0)] = text[k:] == text[:max(n - k, 0)]
         part = np.zeros(n, dtype=np.uint64)
-        part[:n - k] = word[k:]
+        part[:max(n - k, 0)] = word[k:]
         run = run * _BASE + np.where(same, part, np.uint64(0))
     keep = same | first & ~same
     return mix(run[keep]), text[keep]
 
 
+def shingle_hashes(texts: list[str], size: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every run of ``size`` words, and the position of each hash's text.
+
+    Words are what white space separates.  A text with fewer words has one
+    hash for all of them, an empty text none.
+    """
+    raw = np.frombuffer("\n".join(" ".join(t.split()) for t in texts).encode("utf-8", "replace") + b"\n", dtype=np.uint8)
+    gap = (raw == _SPACE) | (raw == _END)
+    ends = np.flatnonzero(gap & np.concatenate([[False], ~gap[:-1]]))
+    starts = np.flatnonzero(~gap & np.concatenate([[True], gap[:-1]]))
+    return run_hashes(span_hashes(raw, starts, ends), np.cumsum(raw == _END)[starts], size)
+
+
 def minhashes(hashes: np.ndarray, text: np.ndarray, count: int, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """``count`` MinHash values of every text with shingles, and the texts' positions."""
     if not len(hashes):
