@@ -13,9 +13,10 @@ octave the words are covered with overlapping tiles, each solved on its own:
 * From there the agreement is followed forwards and backwards to its ends, or
   to the ends of the tile.
 
-Long texts are dealt out tile by tile, so one text is not one task's work.  The
-intervals found for one document and period are then stitched where tiles cut
-them.  A run also shows at the multiples of its period; the smallest counts.
+Texts longer than a tile are dealt out tile by tile, so one text is not one
+task's work, and the intervals found for one document and period are stitched
+where tiles cut them.  All other texts are one tile, solved where it is read.
+A run also shows at the multiples of its period; the smallest counts.
 """
 
 from __future__ import annotations
@@ -33,9 +34,9 @@ from hostscope.llm.words import slices, word_hashes
 
 REPEATS, SHORTEST = 4, 6
 # Words of a tile, not counting the overlap; tiles of long periods are longer.
-TILE_WORDS = 1 << 14
+TILE_WORDS = 1 << 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-FRAGMENTS = "period long, start long, end long"
+RUN = "struct<start:bigint,length:bigint,period:bigint>"
 
 
 def octaves(words: int) -> range:
@@ -43,11 +44,17 @@ def octaves(words: int) -> range:
     return range((words // REPEATS).bit_length())
 
 
-def tiles(words: int, octave: int, size: int) -> Iterator[tuple[int, int]]:
-    """Ranges of words; every boundary lies in one with ``4b`` words on both sides, as far as there are any."""
-    step = max(size, 8 << octave)
-    for start in range(0, words, step):
-        yield max(0, start - (4 << octave)), min(words, start + step + (4 << octave))
+def tiles(words: int, size: int) -> Iterator[tuple[int, int, int, int]]:
+    """(first octave, last octave, start, end) of every tile of a text.
+
+    Octaves with short periods share their tiles.  Every boundary lies in a
+    tile with four periods of words on both sides, as far as there are any.
+    """
+    shared = [k for k in octaves(words) if 8 << k <= size]
+    for some in ([shared] if shared else []) + [[k] for k in octaves(words)[len(shared):]]:
+        step, margin = max(size, 8 << some[-1]), 4 << some[-1]
+        for start in range(0, words, step):
+            yield some[0], some[-1], max(0, start - margin), min(words, start + step + margin)
 
 
 def agreement(words: np.ndarray, at: int, period: int, forward: bool) -> int:
@@ -95,11 +102,6 @@ def agreeing_intervals(words: np.ndarray, octave: int) -> list[tuple[int, int, i
     return found
 
 
-def text_fragments(words: np.ndarray) -> list[tuple[int, int, int]]:
-    """The agreeing intervals of one text, all octaves."""
-    return [f for octave in octaves(len(words)) for f in agreeing_intervals(words, octave)]
-
-
 def batch_fragments(words: np.ndarray, text: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
     """Agreeing intervals of many texts laid end to end: the texts' positions, and (period, start, end) rows.
 
@@ -126,99 +128,121 @@ def batch_fragments(words: np.ndarray, text: np.ndarray, texts: int) -> tuple[np
     return np.concatenate([np.zeros(0, dtype=np.int64), *which]), np.concatenate(found)
 
 
-def fragments(docs: DataFrame, tile_words: int = TILE_WORDS) -> DataFrame:
-    """(doc_id, text_hash, period, start, end): agreeing intervals of ``docs`` (doc_id, text_hash, text), cut at tiles."""
-    ids = "doc_id long, text_hash long"
-    # A text has at most one word per two characters, so short ones fit in a tile.
-    is_long = F.length("text") > 2 * tile_words
-
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def batch_runs(words: np.ndarray, text: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of many texts: the texts' positions, and (start, length, period) rows by start and period."""
+    which, found = batch_fragments(words, text, texts)
+    period, start, end = found.T
+    length = end - start + period
+    order = np.lexsort((period, length, start, which))
+    order = order[length[order] >= np.maximum(SHORTEST, REPEATS * period[order])]
+    which, rows = which[order], np.stack([start, length, period], axis=1)[order]
+    new = np.ones(len(rows), dtype=bool)
+    new[1:] = (which[1:] != which[:-1]) | (rows[1:, :2] != rows[:-1, :2]).any(axis=1)
+    which, rows = which[new], rows[new]
+    order = np.lexsort((rows[:, 2], rows[:, 0], which))
+    return which[order], rows[order]
+
+
+def collapsed(text: bytes, runs: np.ndarray) -> bytes:
+    """The words of a text, joined by one space, without those that a run contains after its first period."""
+    words = text.split()  # of bytes: at the same characters as in word_hashes
+    if len(runs):
+        keep = np.ones(len(words), dtype=bool)
+        for start, length, period in runs:
+            keep[start + period:start + length] = False
+        words = [words[n] for n in np.flatnonzero(keep).tolist()]
+    return b" ".join(words)
+
+
+def solve_texts(docs: DataFrame) -> DataFrame:
+    """(doc_id, runs, collapsed) of texts that are one tile each."""
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(2)):
+            for part in slices(batch.column(1)):
                 some = batch.slice(part.start, part.stop - part.start)
-                which, found = batch_fragments(*word_hashes(some.column(2)), len(some))
-                rows = pa.array(which)
-                yield pa.RecordBatch.from_arrays([some.column(0).take(rows), some.column(1).take(rows), *map(pa.array, found.T.copy())],
-                                                 names=["doc_id", "text_hash", "period", "start", "end"])
+                which, rows = batch_runs(*word_hashes(some.column(1)), len(some))
+                ends = np.concatenate([[0], np.cumsum(np.bincount(which, minlength=len(some)))])
+                texts = [collapsed(t, rows[ends[n]:ends[n + 1]]) for n, t in enumerate(some.column(1).cast(pa.binary()).to_pylist())]
+                runs = pa.StructArray.from_arrays([pa.array(c) for c in rows.T.copy()], names=["start", "length", "period"])
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), runs),
+                                                  pa.array(texts, pa.binary()).cast(pa.string())], names=["doc_id", "runs", "collapsed"])
+
+    return docs.select("doc_id", "text").mapInArrow(solve, f"doc_id long, runs array<{RUN}>, collapsed string")
+
+
+def tile_fragments(docs: DataFrame, tile_words: int) -> DataFrame:
+    """(doc_id, text_hash, period, start, end): agreeing intervals of long texts, cut at tiles."""
+    ids = "doc_id long, text_hash long"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for n in range(len(batch)):
-                words, _ = word_hashes(batch.column(2).slice(n, 1))
-                for octave in octaves(len(words)):
-                    for start, end in tiles(len(words), octave, tile_words):
-                        yield pa.RecordBatch.from_arrays(
-                            [batch.column(0).slice(n, 1), batch.column(1).slice(n, 1), pa.array([octave], pa.int32()),
-                             pa.array([start], pa.int64()), pa.array([words[start:end].tobytes()], pa.binary())],
-                            names=["doc_id", "text_hash", "octave", "start", "words"])
+                doc = batch.slice(n, 1)
+                words, _ = word_hashes(doc.column(2))
+                for low, high, start, end in tiles(len(words), tile_words):
+                    yield pa.RecordBatch.from_arrays(
+                        [doc.column(0), doc.column(1), pa.array([low], pa.int32()), pa.array([high], pa.int32()),
+                         pa.array([start], pa.int64()), pa.array([words[start:end].tobytes()], pa.binary())],
+                        names=["doc_id", "text_hash", "low", "high", "start", "words"])
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = pa.schema([(c, pa.int64()) for c in ("doc_id", "text_hash", "period", "start", "end")])
         for batch in batches:
             for tile in batch.to_pylist():
-                found = agreeing_intervals(np.frombuffer(tile["words"], dtype=np.uint64), tile["octave"])
-                rows = [{"doc_id": tile["doc_id"], "text_hash": tile["text_hash"], "period": p,
-                         "start": tile["start"] + s, "end": tile["start"] + e} for p, s, e in found]
-                yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(
-                    [(c, pa.int64()) for c in ("doc_id", "text_hash", "period", "start", "end")]))
+                words = np.frombuffer(tile["words"], dtype=np.uint64)
+                found = [{"doc_id": tile["doc_id"], "text_hash": tile["text_hash"], "period": p, "start": tile["start"] + s, "end": tile["start"] + e}
+                         for octave in range(tile["low"], tile["high"] + 1) for p, s, e in agreeing_intervals(words, octave)]
+                yield pa.RecordBatch.from_pylist(found, schema=columns)
 
-    short = docs.where(~is_long).mapInArrow(whole, f"{ids}, {FRAGMENTS}")
-    dealt = docs.where(is_long).mapInArrow(cut, f"{ids}, octave int, start long, words binary")
-    spread = dealt.repartition(F.xxhash64("doc_id", "text_hash", "octave", "start"))
-    return short.unionByName(spread.mapInArrow(solve, f"{ids}, {FRAGMENTS}"))
+    dealt = docs.select("doc_id", "text_hash", "text").mapInArrow(cut, f"{ids}, low int, high int, start long, words binary")
+    return (dealt.repartition(F.xxhash64("doc_id", "text_hash", "low", "start"))
+            .mapInArrow(solve, f"{ids}, period long, start long, end long"))
 
 
-def runs(docs: DataFrame, tile_words: int = TILE_WORDS) -> DataFrame:
-    """(doc_id, text_hash, start, length, period) of every run of ``docs`` (doc_id, text_hash, text)."""
+def stitched_runs(found: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, start, length, period) of every run, from the intervals that tiles cut."""
     key = ["doc_id", "text_hash", "period"]
     in_order = Window.partitionBy(*key).orderBy("start", "end")
     before = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    stitched = (fragments(docs, tile_words).distinct()
-                .withColumn("new", F.coalesce(F.col("start") > before, F.lit(True)).cast("int"))
-                .withColumn("run", F.sum("new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-                .groupBy(*key, "run").agg(F.min("start").alias("start"), F.max("end").alias("end")))
-    whole = stitched.select("doc_id", "text_hash", "start", (F.col("end") + F.col("period") - F.col("start")).alias("length"), "period")
+    whole = (found.distinct()
+             .withColumn("new", F.coalesce(F.col("start") > before, F.lit(True)).cast("int"))
+             .withColumn("run", F.sum("new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+             .groupBy(*key, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+             .select("doc_id", "text_hash", "start", (F.col("end") + F.col("period") - F.col("start")).alias("length"), "period"))
     enough = F.col("length") >= F.greatest(F.lit(SHORTEST), REPEATS * F.col("period"))
     return whole.where(enough).groupBy("doc_id", "text_hash", "start", "length").agg(F.min("period").alias("period"))
 
 
-def with_runs(docs: DataFrame, tile_words: int = TILE_WORDS) -> DataFrame:
-    """Every document of ``docs`` (doc_id, text) with its runs and the text without their repetitions.
-
-    Columns: doc_id; runs, an array of (start, length, period) in words, by
-    start and period; collapsed, the words joined by one space, without those
-    that a run contains after its first period.
-
-    Null and empty texts have no runs and collapse to an empty text.  Rows
-    that share an id are told apart by their text; rows repeated whole stay
-    repeated, and rows without an id are kept.
-    """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    found = (runs(docs, tile_words).groupBy("doc_id", "text_hash")
+def solve_long_texts(docs: DataFrame, tile_words: int) -> DataFrame:
+    """(doc_id, runs, collapsed) of texts that are dealt out tile by tile."""
+    docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    found = (stitched_runs(tile_fragments(docs, tile_words)).groupBy("doc_id", "text_hash")
              .agg(F.sort_array(F.collect_list(F.struct("start", "period", "length"))).alias("runs"))
              .select(F.col("doc_id").alias("run_doc"), F.col("text_hash").alias("run_hash"),
                      F.transform("runs", lambda r: F.struct(r.start.alias("start"), r.length.alias("length"), r.period.alias("period"))).alias("runs")))
 
     @F.pandas_udf("string")
     def collapse(texts: pd.Series, runs: pd.Series) -> pd.Series:
-        return pd.Series([collapsed(t, r) for t, r in zip(texts, runs)])
+        return pd.Series([collapsed(t.encode(), [(r["start"], r["length"], r["period"]) for r in some]).decode()
+                          for t, some in zip(texts, runs)], dtype=object)
 
     same = F.col("doc_id").eqNullSafe(F.col("run_doc")) & (F.col("text_hash") == F.col("run_hash"))
-    none = F.array().cast("array<struct<start:bigint,length:bigint,period:bigint>>")
-    joined = docs.join(found, same, "left").select("doc_id", "text", F.coalesce("runs", none).alias("runs"))
-    one_space = F.regexp_replace(F.regexp_replace("text", r"[ \t-\r]+", " "), r"^ | \z", "")
-    return joined.select("doc_id", "runs", F.when(F.size("runs") == 0, one_space)
-                         .otherwise(collapse("text", "runs")).alias("collapsed"))
+    return (docs.join(found, same, "left").select("doc_id", "text", F.coalesce("runs", F.array().cast(f"array<{RUN}>")).alias("runs"))
+            .select("doc_id", "runs", collapse("text", "runs").alias("collapsed")))
 
 
-SPACES = dict.fromkeys(range(9, 14), " ")
+def with_runs(docs: DataFrame, tile_words: int = TILE_WORDS) -> DataFrame:
+    """Every document of ``docs`` (doc_id, text) with its runs and the text without their repetitions.
 
+    Columns: doc_id; runs, an array of (start, length, period) in words, by
+    start and period; collapsed, the words joined by one space, without those
+    that a run contains after its first period.
 
-def collapsed(text: str, runs) -> str:
-    """The words of a text without those that a run contains after its first period."""
-    words = text.translate(SPACES).split(" ")
-    words = [w for w in words if w]
-    keep = np.ones(len(words), dtype=bool)
-    for run in runs:
-        keep[run["start"] + run["period"]:run["start"] + run["length"]] = False
-    return " ".join(w for w, k in zip(words, keep) if k)
+    Null and empty texts have no runs and collapse to an empty text.  Rows
+    that share an id are told apart by their text; rows repeated whole stay
+    repeated, and rows without an id are kept.
+    """
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # A text has at most one word per two characters.
+    is_long = F.length("text") > 2 * tile_words
+    return solve_texts(docs.where(~is_long)).unionByName(solve_long_texts(docs.where(is_long), tile_words))
