@@ -17,9 +17,11 @@ def smallest_neighbour(pairs: DataFrame, links: int) -> DataFrame:
     low = pairs.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"), F.count("*").alias("n"))
     is_hub = F.col("n") > max(2 * links // tasks, 100)
     hubs = low.where(is_hub).select("a", F.col("low").alias("hub_low"))
+    # Never true, but not a constant: the join would drop a constant from its keys.
+    not_dealt = (F.col("n") < 0).cast("long")
     deal = F.when(F.col("hub_low").isNotNull(), F.pmod(F.xxhash64("b"), F.lit(tasks)) + 1).otherwise(0)
     return (pairs.join(F.broadcast(hubs), "a", "left").withColumn("deal", deal)
-            .join(low.where(~is_hub).select("a", "low", F.lit(0).cast("long").alias("deal")), ["a", "deal"], "left")
+            .join(low.where(~is_hub).select("a", "low", not_dealt.alias("deal")), ["a", "deal"], "left")
             .select("a", "b", F.coalesce("hub_low", "low").alias("low")))
 
 

@@ -39,6 +39,8 @@ RECALL = 0.999999
 VALUES, ERRORS = 64, 1
 # Documents and word sequences of one block; a task compares at most two blocks.
 BLOCK_DOCS, BLOCK_SHINGLES = 2048, 1_000_000
+# Columns with at most so many entries are counted pair by pair.
+FEW = 24
 _SECOND = np.uint64(0xA0761D6478BD642F)
 
 
@@ -104,6 +106,46 @@ def sign(docs: DataFrame, distance: int) -> DataFrame:
             .mapInArrow(rows, "doc_id long, n_shingles long, set_1 long, set_2 long, keys array<long>"))
 
 
+def shared_counts(row: np.ndarray, column: np.ndarray, rows: int, columns: int) -> np.ndarray:
+    """How many columns every pair of rows has in common, given the (row, column) entries.
+
+    Columns that few rows have are counted pair by pair, and so are those that
+    few rows lack, by what is missing.  Only the others are multiplied out.
+    """
+    count = np.bincount(column, minlength=columns)
+    rare = count <= FEW
+    common = ~rare & (count >= rows - FEW)
+    total = paired(row[rare[column]], column[rare[column]], rows)
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    for these, usual in ((np.flatnonzero(common), True), (np.flatnonzero(~rare & ~common), False)):
+        width = max(256, 16_000_000 // rows)
+        for first in range(0, len(these), width):
+            some = these[first:first + width]
+            place = np.full(columns, -1)
+            place[some] = np.arange(len(some))
+            mine = place[column] >= 0
+            dense = np.zeros((rows, len(some)), dtype=np.float32)
+            dense[row[mine], place[column[mine]]] = 1
+            if usual:
+                lacking, which = np.nonzero(dense == 0)
+                lacks = np.bincount(lacking, minlength=rows)
+                total += len(some) - lacks[:, None] - lacks[None, :] + paired(lacking, which, rows)
+            else:
+                total += (dense @ dense.T).astype(np.int64)
+    return total
+
+
+def paired(row: np.ndarray, column: np.ndarray, rows: int) -> np.ndarray:
+    """``shared_counts`` by listing the pairs of every column."""
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    start, size = np.searchsorted(column, column), np.bincount(column, minlength=1)[column]
+    left = np.repeat(np.arange(len(row)), size)
+    step = np.arange(len(left)) - np.repeat(np.cumsum(size) - size, size)
+    return np.bincount(row[left] * rows + row[start[left] + step], minlength=rows * rows).reshape(rows, rows)
+
+
 def links_between(which: np.ndarray, hashes: np.ndarray, side: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions (i, j) of texts on different sides whose sets overlap by ``percent`` of their union.
 
@@ -122,19 +164,10 @@ def links_between(which: np.ndarray, hashes: np.ndarray, side: np.ndarray, perce
     hit = np.append(known, 0)[column] == hashes
     hit &= column < len(known)
     which, column = which[hit], column[hit]
-    common = np.zeros((len(rest), n), dtype=np.float32)
     if len(rest) == 1:
-        common[0] = np.bincount(which, minlength=n)
+        common = np.bincount(which, minlength=n)[None, :]
     else:
-        order = np.argsort(column, kind="stable")
-        which, column = which[order], column[order]
-        width = max(256, 16_000_000 // n)
-        for first in range(0, len(known), width):
-            lo, hi = np.searchsorted(column, [first, first + width])
-            dense = np.zeros((n, min(width, len(known) - first)), dtype=np.float32)
-            dense[which[lo:hi], column[lo:hi] - first] = 1
-            common += dense[rest] @ dense.T
-    common = common.astype(np.int64)
+        common = shared_counts(which, column, n, len(known))[rest]
     union = size[rest][:, None] + size[None, :] - common
     i, j = np.nonzero((100 * common >= percent * union) & (union > 0) & (side[rest][:, None] != side[None, :]))
     return rest[i], j

@@ -85,3 +85,10 @@ def test_components_with_a_hub(spark):
                                   "a long, b long")
     got = {(r.node, r.component) for r in components(links).collect()}
     assert got == {(n, 7) for n in [*range(7, 3000), *range(5000, 5041)]}
+
+
+def test_shared_counts_equal_a_product():
+    rng = np.random.default_rng(2)
+    share = np.concatenate([np.full(50, 0.02), np.full(50, 0.5), np.full(50, 0.97)])
+    entries = rng.random((200, 150)) < share
+    assert (hamming_join.shared_counts(*np.nonzero(entries), 200, 150) == entries.astype(int) @ entries.T).all()
