@@ -181,6 +181,12 @@ CRAWL_CALENDAR_SCHEMA = T.StructType([
     T.StructField("crawler_window_start", T.TimestampType()),
 ])
 
+PAGES_SCHEMA = T.StructType([
+    T.StructField("page_id", T.LongType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("html", T.StringType()),
+])
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "capture_log": CAPTURE_LOG_SCHEMA,
     "crawldb_records": CRAWLDB_SCHEMA,
@@ -191,4 +197,5 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "host_selectors": HOST_SELECTORS_SCHEMA,
     "public_suffixes": PUBLIC_SUFFIXES_SCHEMA,
     "crawl_calendar": CRAWL_CALENDAR_SCHEMA,
+    "pages": PAGES_SCHEMA,
 }
