@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from hostscope.plans import sql_parts as _q
 from hostscope.schema import CRAWL, HOST_VIEWS, INDEX_COLUMN_NAMES, INDEX_COLUMNS, KEY, LIST_VIEWS
 from hostscope.sources.tables import Tables
 
+LOG = logging.getLogger(__name__)
 LATEST_CRAWL = "CRAWL-2025-47"
 SITE = "openrecords.gov"
 
@@ -51,8 +54,14 @@ def rejected_list_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_host_list(spark: SparkSession, tables_dir: str, list_name: str = "federal.txt") -> DataFrame:
+    """The distinct keys of one uploaded list.
+
+    The number of lines that gave no key is logged, skipped and invalid ones apart.
+    """
     sel = Tables(spark, tables_dir).host_selectors.where(F.col("list_name") == list_name)
-    keys, _ = selectors.load_host_list(sel)
+    keys, report = selectors.load_host_list(sel)
+    for row in report.where("kind in ('skipped', 'invalid')").orderBy("kind").collect():
+        LOG.warning("%s: %d %s lines", list_name, row.lines, row.kind)
     return keys.select("key", "kind")
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from hostscope.operators import aggregates, reports, selection, selectors
 from hostscope.plans import sql_parts as _q
-from hostscope.plans.index_queries import SITE, list_keys, selector_key
+from hostscope.plans.index_queries import SITE, selector_key
 from hostscope.schema import CRAWL, DOMAIN_VIEWS, HOST_VIEWS, LIST_VIEWS
 from hostscope.session import scratch_path
+from hostscope.sources.sinks import export_csv
 from hostscope.sources.tables import Tables
 
 HOST_VIEW_NAMES = {f"host_{v}": v for v in
@@ -87,11 +88,18 @@ def write_list_report(idx: DataFrame, keys: DataFrame, title: str, root: str) ->
         rows.unpersist()
 
 
-def host_list_report(spark: SparkSession, tables_dir: str, list_name: str = "universities.txt") -> DataFrame:
+def write_rejected_lines(lines: DataFrame, root: str) -> None:
+    """The classified lines that a report does not use, each with its reason, as CSV files under ``root/rejected``."""
+    export_csv(selectors.rejected_lines(lines).select("line", "kind", "reason"), f"{root}/rejected")
+
+
+def host_list_report(spark: SparkSession, tables_dir: str, list_name: str = "universities.txt", root: str | None = None) -> DataFrame:
+    """The summed views of one uploaded list, written under ``root`` with the lines that it could not use."""
     t = Tables(spark, tables_dir)
-    keys = list_keys(t, list_name)
-    root = scratch_path(spark, "list-report")
-    write_list_report(t.host_index, keys, list_name, root)
+    lines = selectors.classified_lines(t.host_selectors.where(F.col("list_name") == list_name))
+    root = root or scratch_path(spark, "list-report")
+    write_list_report(t.host_index, lines.where("kind = 'exact'").select("key").distinct(), list_name, root)
+    write_rejected_lines(lines, root)
     cols = {name: [f"sum_{c}" for c in LIST_VIEWS[v]] for name, v in LIST_VIEW_NAMES.items()}
     return reports.read_views(spark, root, cols, "bigint").select("view", CRAWL, "metric", "value")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostscope.operators import trends
+from hostscope.operators import phases, trends
 from hostscope.plans import sql_parts as _q
 from hostscope.plans.index_queries import DEDUPE_ORDER
 from hostscope.sources.tables import Tables
@@ -48,6 +48,11 @@ def robots_blocked_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.robots_blocked_hosts(t.robots_log, t.capture_log, t.crawl_calendar)
 
 
+def host_phases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every host's crawl history, cut where its behaviour changed."""
+    return phases.host_phases(Tables(spark, tables_dir).host_index)
+
+
 # Reference SQL (DuckDB) for the cross-crawl questions.
 
 _CRAWLS = "ords AS (SELECT crawl, row_number() OVER (ORDER BY crawl) - 1 AS ord FROM (SELECT DISTINCT crawl FROM host_index))"

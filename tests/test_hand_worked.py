@@ -9,8 +9,10 @@ from hostscope.functions.keys import classify_selectors_df, url_key
 from hostscope.functions.metrics import is_robots_url
 from hostscope.operators import quality, ranking, selection, selectors, trends
 from hostscope.operators.captures import duplicate_content_hosts, latest_copies, mirror_host_groups
-from hostscope.plans.reports import HOST_VIEW_NAMES, write_list_files_report, write_site_report
-from hostscope.schema import CAPTURE_LOG_SCHEMA, CRAWL_CALENDAR_SCHEMA, INDEX_SCHEMA, KEY, ROBOTS_LOG_SCHEMA
+from hostscope.operators.phases import host_phases
+from hostscope.plans.index_queries import load_host_list
+from hostscope.plans.reports import HOST_VIEW_NAMES, host_list_report, write_list_files_report, write_site_report
+from hostscope.schema import CAPTURE_LOG_SCHEMA, CRAWL_CALENDAR_SCHEMA, HOST_SELECTORS_SCHEMA, INDEX_SCHEMA, KEY, ROBOTS_LOG_SCHEMA
 
 
 def index(spark, *rows):
@@ -56,6 +58,13 @@ def test_thin_popular_hosts_finds_the_thin_one(spark):
     assert [(r.position, r[KEY]) for r in ranking.thin_popular_hosts(idx, "C").collect()] == [(1, "com,thin")]
 
 
+def test_phases_of_a_redesigned_site(spark):
+    counts = [(90, 10), (88, 12), (20, 80), (5, 3), (22, 78)]
+    idx = index(spark, *({"crawl": f"C{n}", KEY: "com,a", "fetch_200": a, "fetch_redirPerm": b} for n, (a, b) in enumerate(counts)))
+    got = sorted(tuple(r) for r in host_phases(idx).collect())
+    assert got == [("com,a", 1, "C0", "C1", 2, 200, 178, 22, 0), ("com,a", 2, "C2", "C4", 2, 200, 42, 158, 0)]
+
+
 def test_dedupe_carries_only_the_named_columns(spark):
     rows = [{"crawl": "C", KEY: "com,a", "fetch_200": n, "hcrank10": r} for n, r in [(3, 1.0), (7, 2.0), (9, None)]]
     got = quality.dedupe_index(index(spark, *rows), ["fetch_200"])
@@ -175,3 +184,17 @@ def test_hosts_that_block_the_crawler(spark):
     assert [tuple(r) for r in rows] == [("com,a", "C1", "C2", 2, 2, 1)]
     crawled = captures(spark, [("www.a.com", "x")]).withColumn("crawl", F.lit("C2"))
     assert trends.robots_blocked_hosts(attempts, crawled, calendar).isEmpty()
+
+
+def test_unused_lines_are_reported(spark, workdir, caplog):
+    lines = ["example.com", " ", "a.example/path", "com,,a", "com,*,a"]
+    table = [(n, name, line) for n, (name, line) in enumerate((name, line) for name in ("l", "other") for line in lines)]
+    spark.createDataFrame(table, HOST_SELECTORS_SCHEMA).write.parquet(f"{workdir}/host_selectors.parquet")
+    index(spark, {"crawl": "C", KEY: "com,example", "url_host_tld": "com", "fetch_200": 3}).write.parquet(f"{workdir}/host_index.parquet")
+    with caplog.at_level("WARNING"):
+        assert [tuple(r) for r in load_host_list(spark, workdir, "l").collect()] == [("com,example", "exact")]
+    assert [r.getMessage() for r in caplog.records if "lines" in r.getMessage()] == ["l: 2 invalid lines", "l: 2 skipped lines"]
+    sums = host_list_report(spark, workdir, "l", f"{workdir}/report").where("metric = 'sum_fetch_200'").collect()
+    assert {r.value for r in sums} == {3}
+    rejected = spark.read.option("header", True).csv(f"{workdir}/report/rejected").collect()
+    assert sorted((r.kind, r.reason) for r in rejected) == [("invalid", "empty_label"), ("invalid", "star"), ("skipped", "blank"), ("skipped", "path")]
