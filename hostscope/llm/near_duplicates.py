@@ -211,11 +211,14 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     if repeated.isEmpty():
         extra = near_duplicates(docs).where("doc_id <> class_id").select("doc_id")
         return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    row_key = "row_key"
+    while row_key in docs.columns:
+        row_key += "_"
     several = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    rows = (docs.join(repeated, "doc_id", "left_anti").withColumn("row_key", F.col("doc_id"))
-            .unionByName(several.withColumn("row_key", F.xxhash64("doc_id", "text"))))
-    classes = (near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"))
-               .select(F.col("doc_id").alias("row_key"), "class_id").join(rows.select("row_key", "doc_id"), "row_key"))
-    first = classes.groupBy("class_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first"))
-    extra = classes.join(first, "class_id").where("row_key <> first.row_key").select("row_key")
-    return rows.join(extra, "row_key", "left_anti").select(docs.columns)
+    rows = (docs.join(repeated, "doc_id", "left_anti").withColumn(row_key, F.col("doc_id"))
+            .unionByName(several.withColumn(row_key, F.xxhash64("doc_id", "text"))))
+    classes = (near_duplicates(rows.select(F.col(row_key).alias("doc_id"), "text"))
+               .select(F.col("doc_id").alias(row_key), "class_id").join(rows.select(row_key, "doc_id"), row_key))
+    first = classes.groupBy("class_id").agg(F.min(F.struct("doc_id", row_key)).alias("first"))
+    extra = classes.join(first, "class_id").where(F.col(row_key) != F.col(f"first.{row_key}")).select(row_key)
+    return rows.join(extra, row_key, "left_anti").select(docs.columns)

@@ -95,8 +95,13 @@ def fit_svm(positive: list[str], negative: list[str], landmarks: list[str], ridg
     return table, float(w[-1])
 
 
-def train(toxic: list[str], clean: list[str], rounds: int = 4) -> ToxicityModel | None:
-    """Fit the model on labelled texts; None when no word sets the toxic ones apart."""
+def train(toxic: list[str], clean: list[str], rounds: int = 4, insults: int = 300, others: int = 2000) -> ToxicityModel | None:
+    """Fit the model on labelled texts; None when no word sets the toxic ones apart.
+
+    The support vector machine starts from at most ``insults`` words of toxic
+    texts and ``others`` words of clean ones.  Every round adds up to as many
+    insults again, and the clean words that look most like them.
+    """
     toxic_words, clean_words = [text_words(t) for t in toxic], [text_words(t) for t in clean]
     in_toxic, in_clean = Counter(w for s in toxic_words for w in s), Counter(w for s in clean_words for w in s)
     if not in_toxic or not in_clean:
@@ -105,12 +110,12 @@ def train(toxic: list[str], clean: list[str], rounds: int = 4) -> ToxicityModel
     share = len(toxic) / (len(toxic) + len(clean))
     enough = math.log(10 * len(in_toxic)) / -math.log(share)
     positive = sorted((w for w, n in in_toxic.items() if n >= enough and w not in in_clean),
-                      key=lambda w: (-in_toxic[w], w))[:300]
+                      key=lambda w: (-in_toxic[w], w))[:insults]
     if not positive:
         return None
     vocabulary = sorted(in_clean)
     rng = np.random.default_rng(7)
-    negative = [vocabulary[k] for k in rng.permutation(len(vocabulary))[:2000]]
+    negative = [vocabulary[k] for k in rng.permutation(len(vocabulary))[:others]]
     landmarks = positive[:100] + negative[:100]
     unknown = sorted({w for words in toxic_words for w in words if w not in in_clean})
     for _ in range(rounds):
@@ -118,7 +123,7 @@ def train(toxic: list[str], clean: list[str], rounds: int = 4) -> ToxicityModel
         clean_scores = sk.scores(vocabulary, table) + bias
         hard = [vocabulary[k] for k in np.argsort(-clean_scores)[:500]]
         found = {unknown[k] for k in np.flatnonzero(sk.scores(unknown, table) + bias > 0.6)}
-        positive = positive + sorted(found - set(positive), key=lambda w: (-in_toxic[w], w))[:300]
+        positive = positive + sorted(found - set(positive), key=lambda w: (-in_toxic[w], w))[:insults]
         negative = list(dict.fromkeys(hard + negative))
         landmarks = list(dict.fromkeys(landmarks + hard[:60] + positive[:100]))
     table, bias = fit_svm(positive + garbled(positive[:40]), negative, landmarks)
@@ -170,13 +175,15 @@ def score_texts(texts: list[str], cache: WordScores) -> np.ndarray:
 
 
 def sample_texts(docs: DataFrame, marked: DataFrame, count: int, max_chars: int) -> list[str]:
-    """Up to ``count`` texts among the marked ids, picked by a hash of the id.
+    """Up to ``count`` texts of ``docs`` among the marked ids, picked by a hash of the id.
 
     Texts over ``max_chars`` are passed over, so what reaches the driver is
-    bounded by ``count * max_chars``.
+    bounded by ``count * max_chars``.  Marks of other documents play no part.
     """
-    ids = marked.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
-    rows = docs.where(F.length("text") <= max_chars).join(F.broadcast(ids), "doc_id", "left_semi")
+    short = docs.where(F.length("text") <= max_chars)
+    ids = marked.select("doc_id").join(short.select("doc_id"), "doc_id", "left_semi").distinct()
+    ids = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
+    rows = short.join(F.broadcast(ids), "doc_id", "left_semi")
     return [r.text for r in rows.select("text", "doc_id").orderBy(F.xxhash64("doc_id"), "text").limit(count).collect()]
 
 
@@ -219,6 +226,14 @@ def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that are not toxic, with their columns unchanged."""
-    model = fit(docs, training_rows(labels(spark, sf_dir)))
+    """The documents that are not toxic, with their columns unchanged.
+
+    Without toxic labels nothing is known to be toxic, and all documents stay.
+    With such labels but no model, which is the case when none of them belongs
+    to a document here, the filter cannot work, and that is an error.
+    """
+    marked = training_rows(labels(spark, sf_dir))
+    model = fit(docs, marked)
+    if model is None and not docs.isEmpty() and not marked.where("toxic = 1").isEmpty():
+        raise ValueError("no toxicity model can be learnt: no labelled documents, or no word sets the toxic ones apart")
     return docs.where(toxicity(model, F.col("text"), spark) < THRESHOLD)
