@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostscope.functions.keys import key_tld, url_key
-from hostscope.operators.build import with_registered_domain
+from hostscope.functions.metrics import pct_half_up
+from hostscope.operators.build import CAPTURE_COLUMNS, ROBOTS_COLUMNS, with_registered_domain
 from hostscope.schema import CRAWL, INDEX_COLUMN_NAMES, KEY, PCT_COLUMNS, RANK10_COLUMNS
 
 
@@ -118,6 +119,20 @@ def repair_index(idx: DataFrame, suffixes: DataFrame) -> DataFrame:
     return breach_flags(rows).select(*INDEX_COLUMN_NAMES, F.nullif(reason, F.lit("")).alias("reason"))
 
 
+def upgrade_columns(idx: DataFrame) -> DataFrame:
+    """The index columns of the next version: ``_avg`` for the mean size, and a percentage for every status count.
+
+    A percentage is the count's share in the nine counts of its family, pages
+    or robots.txt fetches; negative counts are taken as 0.
+    """
+    shares = {}
+    for family in (CAPTURE_COLUMNS, ROBOTS_COLUMNS):
+        counts = [F.greatest(F.col(c).cast("long"), F.lit(0)) for c in family]
+        total = reduce(lambda a, b: a + b, counts)
+        shares |= {f"{c}_pct": pct_half_up(n, total) for c, n in zip(family, counts)}
+    return idx.withColumns(shares).withColumnRenamed("warc_record_length_av", "warc_record_length_avg")
+
+
 def capture_reasons(captures: DataFrame, calendar: DataFrame) -> DataFrame:
     """Distinct captures (by ``capture_id``) with the first rule each breaks, or null."""
     cal = calendar.select(CRAWL, "started_at", "ended_at", F.lit(True).alias("_known"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostscope.operators import extended_index, quality
+from hostscope.operators.build import CAPTURE_COLUMNS, ROBOTS_COLUMNS
 from hostscope.plans import sql_parts as _q
 from hostscope.plans.build_jobs import BUILD_INDEX_SQL
 from hostscope.plans.capture_queries import (
@@ -16,10 +17,14 @@ from hostscope.plans.index_queries import DEDUPE_ORDER
 from hostscope.schema import CRAWL, INDEX_COLUMN_NAMES, KEY, PCT_COLUMNS, RANK10_COLUMNS
 from hostscope.session import checkpoint_root, scratch_path
 from hostscope.sources.index_store import scan_index
+from hostscope.sources.lookup_layout import write_for_lookups
 from hostscope.sources.sinks import write_index
 from hostscope.sources.tables import Tables
 
 
+SHARE_COLUMNS = [f"{c}_pct" for c in (*CAPTURE_COLUMNS, *ROBOTS_COLUMNS)]
+
+
 def _require_sound(idx: DataFrame) -> None:
     report = quality.validate_index(idx)
     if bad := quality.breach_total(report):
@@ -49,6 +54,17 @@ def repair_index(spark: SparkSession, tables_dir: str) -> DataFrame:
         "nutch_numRecords", "nutch_unfetched_pct", "hcrank10")
 
 
+def upgrade_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published index, repaired and in its next version, in files made for lookups by host and by rank."""
+    checkpoint_root(spark)
+    t = Tables(spark, tables_dir)
+    sound = quality.repair_index(t.host_index, t.public_suffixes).where("reason is null").drop("reason")
+    upgraded = quality.upgrade_columns(sound).checkpoint()
+    location = scratch_path(spark, "upgraded-index")
+    write_for_lookups(upgraded, location)
+    return spark.read.schema(upgraded.schema).parquet(f"{location}/rows").select(CRAWL, KEY, "warc_record_length_avg", *SHARE_COLUMNS)
+
+
 def build_extended_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The index with truncations, link degrees, languages, robots.txt digests, redirects and domain ranks."""
     checkpoint_root(spark)
@@ -73,17 +89,29 @@ _SOUND = " AND ".join([*(f"{c} IS NOT NULL" for c in INDEX_COLUMN_NAMES),
                        *(f"{c} BETWEEN 0 AND 100" for c in PCT_COLUMNS),
                        *(f"{c} BETWEEN 0 AND 10" for c in RANK10_COLUMNS)])
 
-REPAIR_INDEX_SQL = f"""WITH {_q.registered_domain_cte('dom', 'host_index')},
+_REPAIRED = f"""WITH {_q.registered_domain_cte('dom', 'host_index')},
 one AS (SELECT * FROM host_index
         QUALIFY row_number() OVER (PARTITION BY crawl, surt_host_name ORDER BY {DEDUPE_ORDER}) = 1),
 repaired AS (SELECT one.* REPLACE (split_part(surt_host_name, ',', 1) AS url_host_tld,
                dom.url_host_registered_domain AS url_host_registered_domain, {", ".join(map(_share, PCT_COLUMNS))})
-             FROM one JOIN dom USING (surt_host_name))
+             FROM one JOIN dom USING (surt_host_name))"""
+
+REPAIR_INDEX_SQL = f"""{_REPAIRED}
 SELECT crawl, surt_host_name, url_host_tld, url_host_registered_domain, fetch_200, fetch_200_lote_pct,
   nutch_numRecords, nutch_unfetched_pct, hcrank10
 FROM repaired WHERE {_SOUND}"""
 
 
+def _family_shares(family: tuple[str, ...]) -> str:
+    total = " + ".join(f"greatest(CAST({c} AS BIGINT), 0)" for c in family)
+    return ", ".join(f"{_q.pct(f'greatest(CAST({c} AS BIGINT), 0)', f'({total})')} AS {c}_pct" for c in family)
+
+
+UPGRADE_INDEX_SQL = f"""{_REPAIRED}
+SELECT crawl, surt_host_name, warc_record_length_av AS warc_record_length_avg, {_family_shares(CAPTURE_COLUMNS)}, {_family_shares(ROBOTS_COLUMNS)}
+FROM repaired WHERE {_SOUND}"""
+
+
 def _extended_column(name: str) -> str:
     if name in extended_index.NULLABLE or name == CRAWL:
         return name
