@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostscope.operators import phases, trends
+from hostscope.operators import crawl_comparison, phases, trends
+from hostscope.operators.quality import dedupe_index
 from hostscope.plans import sql_parts as _q
 from hostscope.plans.index_queries import DEDUPE_ORDER
+from hostscope.session import scratch_path
 from hostscope.sources.tables import Tables
 
 
@@ -48,6 +50,12 @@ def robots_blocked_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.robots_blocked_hosts(t.robots_log, t.capture_log, t.crawl_calendar)
 
 
+def compare_crawls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every number of the index changed from each crawl to the next."""
+    by_host = crawl_comparison.store_by_host(dedupe_index(Tables(spark, tables_dir).host_index), scratch_path(spark, "index-by-host"))
+    return crawl_comparison.compare_crawls(by_host)
+
+
 def host_phases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every host's crawl history, cut where its behaviour changed."""
     return phases.host_phases(Tables(spark, tables_dir).host_index)
@@ -119,3 +127,19 @@ runs AS (SELECT b.*, (SELECT max(s.ord) FROM starts s WHERE s.surt_host_name = b
 SELECT surt_host_name, min(crawl) AS first_crawl, max(crawl) AS last_crawl, count(*) AS crawls,
   CAST(sum(errors) AS BIGINT) AS server_errors, CAST(sum(silent) AS BIGINT) AS no_response
 FROM runs GROUP BY surt_host_name, start HAVING count(*) >= 2"""
+
+_VALUES = ", ".join(f"CASE WHEN isfinite(CAST({m} AS DOUBLE)) THEN CAST({m} AS DOUBLE) END AS {m}" for m in crawl_comparison.METRICS)
+
+COMPARE_CRAWLS_SQL = f"""WITH {_CRAWLS}, {_DEDUPED},
+v AS (UNPIVOT (SELECT ord, surt_host_name, {_VALUES} FROM dd JOIN ords USING (crawl))
+      ON {", ".join(crawl_comparison.METRICS)} INTO NAME metric VALUE x),
+d AS (SELECT n.ord, n.metric, n.surt_host_name AS h, p.x AS p, n.x AS n, n.x - p.x AS c
+      FROM v n JOIN v p ON n.ord = p.ord + 1 AND n.metric = p.metric AND n.surt_host_name = p.surt_host_name),
+top AS (SELECT ord, metric, h AS top_host, c AS top_change FROM d WHERE c <> 0
+        QUALIFY row_number() OVER (PARTITION BY ord, metric ORDER BY abs(c) DESC, h) = 1),
+s AS (SELECT ord, metric, count(*) AS hosts, count(*) FILTER (WHERE c > 0) AS rose, count(*) FILTER (WHERE c < 0) AS fell,
+        sum(p) AS prev_total, sum(n) AS total FROM d GROUP BY ALL)
+SELECT crawl, metric, coalesce(hosts, 0) AS hosts, coalesce(rose, 0) AS rose, coalesce(fell, 0) AS fell,
+  coalesce(prev_total, 0.0) AS prev_total, coalesce(total, 0.0) AS total, top_host, top_change
+FROM ords CROSS JOIN (SELECT unnest({list(crawl_comparison.METRICS)}) AS metric)
+LEFT JOIN s USING (ord, metric) LEFT JOIN top USING (ord, metric) WHERE ord > 0"""

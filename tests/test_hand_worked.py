@@ -9,6 +9,7 @@ from hostscope.functions.keys import classify_selectors_df, url_key
 from hostscope.functions.metrics import is_robots_url
 from hostscope.operators import quality, ranking, selection, selectors, trends
 from hostscope.operators.captures import duplicate_content_hosts, latest_copies, mirror_host_groups
+from hostscope.operators.crawl_comparison import compare_crawls, store_by_host
 from hostscope.operators.phases import host_phases
 from hostscope.plans.index_queries import load_host_list
 from hostscope.plans.reports import HOST_VIEW_NAMES, host_list_report, write_list_files_report, write_site_report
@@ -198,3 +199,17 @@ def test_unused_lines_are_reported(spark, workdir, caplog):
     assert {r.value for r in sums} == {3}
     rejected = spark.read.option("header", True).csv(f"{workdir}/report/rejected").collect()
     assert sorted((r.kind, r.reason) for r in rejected) == [("invalid", "empty_label"), ("invalid", "star"), ("skipped", "blank"), ("skipped", "path")]
+
+
+def test_crawls_are_compared_without_a_shuffle_of_hosts(spark, workdir, capsys):
+    idx = index(spark, *({"crawl": c, KEY: k, "fetch_200": n, "hcrank10": r} for c, k, n, r in [
+        ("C1", "com,a", 5, 1.0), ("C1", "com,b", 5, None), ("C1", "com,c", 9, 2.0), ("C2", "com,a", 8, float("nan")), ("C2", "com,b", 2, 3.0),
+        ("C3", "com,c", 9, 2.0), ("C3", "com,a", 8, 2.5)]))
+    compared = compare_crawls(store_by_host(idx, f"{workdir}/by-host", 4))
+    got = {(r.crawl, r.metric): tuple(r)[2:] for r in compared.collect()}
+    assert len(got) == 2 * 39
+    assert got["C2", "fetch_200"] == (2, 1, 1, 10.0, 10.0, "com,a", 3.0)
+    assert got["C2", "hcrank10"] == (0, 0, 0, 0.0, 0.0, None, None) == got["C3", "hcrank10"]
+    assert got["C3", "fetch_200"] == (1, 0, 0, 8.0, 8.0, None, None)
+    compared.explain()
+    assert f"hashpartitioning({KEY}" not in capsys.readouterr().out
