@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hostscope.operators import crawl_traps as traps
-from hostscope.operators import page_letters, size_sketches
+from hostscope.operators import page_letters, size_sketches, uncrawled
 from hostscope.operators.selectors import classified_lines
+from hostscope.plans import sql_parts as _q
 from hostscope.session import scratch_path
 from hostscope.sources.tables import Tables
 
@@ -34,3 +34,23 @@ def record_size_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def crawl_traps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """URL patterns that hold much of a host's crawl budget."""
     return traps.crawl_traps(Tables(spark, tables_dir).crawldb_records)
+
+
+def uncrawled_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hosts of the web graph without a successful page, and why."""
+    t = Tables(spark, tables_dir)
+    return uncrawled.uncrawled_hosts(t.graph_ranks, t.capture_log, t.crawldb_records, t.robots_log)
+
+
+# Reference SQL (DuckDB).
+
+UNCRAWLED_HOSTS_SQL = f"""WITH {_q.CAPTURE_STATS_CTE}, {_q.CRAWLER_CTE},
+r AS (SELECT crawl, {_q.url_key('url')} AS surt_host_name, count(*) AS a, count(status) AS s, count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS e
+      FROM (SELECT DISTINCT attempt_id, crawl, url, status FROM robots_log) GROUP BY ALL)
+SELECT crawl, surt_host_name, hc_val AS hcrank, coalesce(pages, 0) AS page_captures, coalesce(nutch_numRecords, 0) AS known_urls,
+  coalesce(a, 0) AS robots_attempts, coalesce(s, 0) AS robots_answers,
+  CASE WHEN pages > 0 THEN 'no_success' WHEN a > 0 AND s = 0 THEN 'no_answer' WHEN s > 0 AND s = e THEN 'robots_error'
+    WHEN nutch_numRecords > 0 THEN 'not_fetched' ELSE 'no_urls' END AS reason
+FROM (SELECT crawl, replace(host_rev, '.', ',') AS surt_host_name, hc_val FROM graph_ranks)
+LEFT JOIN cap USING (crawl, surt_host_name) LEFT JOIN nut USING (crawl, surt_host_name) LEFT JOIN r USING (crawl, surt_host_name)
+WHERE coalesce(fetch_200, 0) = 0"""
