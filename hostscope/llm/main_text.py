@@ -12,6 +12,7 @@ around it.  Blocks without any decided neighbour are kept.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -30,9 +31,11 @@ au avec ce dans de des du elle en est et il la le les pas par pour qui que sur u
 con del el es las lo los no para por se su una y
 """.split())
 # Elements whose text is never part of an article.
-SILENT = frozenset("script style noscript template title svg math iframe object canvas select button textarea "
+SILENT = frozenset("script style noscript template title svg annotation iframe object canvas select button textarea "
                    "audio video datalist".split())
-# Containers of boilerplate, by element and by words in class, id and role.
+# Containers of boilerplate, by element and by words in class, id and role.  A name
+# counts when all its words are of these or say nothing: "search" and "search-box",
+# but not "search-algorithms".
 BOILERPLATE = frozenset("nav footer aside form menu dialog".split())
 BOILERPLATE_NAMES = frozenset("""
 ad ads advert adverts advertisement sponsor sponsored promo banner nav navigation navbar menu breadcrumb breadcrumbs
@@ -41,8 +44,15 @@ comment comments respond disqus share sharing social related recommended newslet
 signup login search widget toolbar pagination pager contentinfo copyright skip
 """.split())
 CONTENT_NAMES = frozenset("article content main body post entry page wrapper container layout with has no".split())
+PLAIN_NAMES = frozenset("""
+area bar bars block box button buttons container div footer form group header holder inner item items link links list
+module outer page panel post posts article articles section site slot small large top bottom left right center wrap wrapper text title
+icon icons inline primary secondary global local fixed sticky row col column js no has with is the
+""".split())
 CONTAINERS = frozenset("body article main section div header ul ol dl table figure blockquote fieldset details".split())
 BREAKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr pre hr address figcaption summary caption legend option".split())
+# Elements that end where one of these starts, when their own end tag is left out.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "option": {"option"}}
 VOID = frozenset("br img input meta link hr area base col embed source track wbr".split())
 TAG_START = re.compile(r"<[/!?A-Za-z]|<$")
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -56,6 +66,7 @@ class Block:
     linked: int
     path: tuple[int, ...]
     boilerplate: bool
+    article_paragraph: bool = False
 
 
 class BlockReader(HTMLParser):
@@ -72,16 +83,21 @@ class BlockReader(HTMLParser):
         self.link = False
         self.parts: list[str] = []
         self.linked = 0
+        self.tag = ""
+
+    def in_article(self) -> bool:
+        return any(x[0] in ("article", "main") for x in self.open)
 
     def finish(self) -> None:
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                self.blocks.append(Block(text, self.linked, tuple(x[1] for x in self.open), self.open[-1][2]))
+                self.blocks.append(Block(text, self.linked, tuple(x[1] for x in self.open), self.open[-1][2],
+                                         self.tag == "p" and self.in_article()))
             self.parts, self.linked = [], 0
 
     def is_boilerplate(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in BOILERPLATE or tag == "header" and not any(x[0] in ("article", "main") for x in self.open):
+        if tag in BOILERPLATE or tag == "header" and not self.in_article():
             return True
         if tag in ("body", "article", "main"):
             return False
@@ -90,12 +106,19 @@ class BlockReader(HTMLParser):
                 return True
             if name == "style" and value and "display:none" in value.replace(" ", "").lower():
                 return True
-            if name in ("class", "id", "role") and value:
-                words = {w.lower() for w in NAME_WORDS.findall(value)}
-                if words & BOILERPLATE_NAMES and not words & CONTENT_NAMES:
+            # The id of a heading or paragraph is where links to it lead, and says what it is about.
+            if value and (name in ("class", "role") or name == "id" and tag not in BREAKS):
+                names = [{w.lower() for w in NAME_WORDS.findall(v)} for v in value.split()]
+                marked = any(n & BOILERPLATE_NAMES and n <= BOILERPLATE_NAMES | PLAIN_NAMES for n in names)
+                if marked and not any(n and n <= CONTENT_NAMES for n in names):
                     return True
         return False
 
+    def end_open_element(self, tag: str) -> None:
+        """Close a marked paragraph or list item whose end tag was left out before ``tag``."""
+        if self.open[-1][0] == "p" or tag in ENDED_BY.get(self.open[-1][0], ()):
+            self.open.pop()
+
     def handle_starttag(self, tag, attrs):
         if self.silent:
             self.silent_depth += tag == self.silent
@@ -110,12 +133,16 @@ class BlockReader(HTMLParser):
             self.parts.append(" ")
         elif tag in CONTAINERS or tag in BOILERPLATE:
             self.finish()
+            self.end_open_element(tag)
             self.link = False
+            self.tag = ""
             self.serial += 1
             self.open.append((tag, self.serial, self.open[-1][2] or self.is_boilerplate(tag, attrs)))
         elif tag in BREAKS:
             self.finish()
+            self.end_open_element(tag)
             self.link = False
+            self.tag = tag
             if attrs and tag not in VOID and self.is_boilerplate(tag, attrs):
                 self.serial += 1
                 self.open.append((tag, self.serial, True))
@@ -135,6 +162,7 @@ class BlockReader(HTMLParser):
             self.link = False
         elif tag in CONTAINERS or tag in BOILERPLATE or tag in BREAKS:
             self.finish()
+            self.tag = ""
             for k in range(len(self.open) - 1, 0, -1):
                 if self.open[k][0] == tag:
                     del self.open[k:]
@@ -149,8 +177,11 @@ class BlockReader(HTMLParser):
 
 def first_pass(b: Block) -> bool | None:
     """True for content, False for boilerplate, None when the block alone does not tell."""
-    if b.boilerplate or b.linked > LINKED * len(b.text):
+    if b.boilerplate:
         return False
+    if b.linked > LINKED * len(b.text):
+        # An article may give a link a paragraph of its own; lists of links are menus there too.
+        return None if b.article_paragraph else False
     if len(b.text) < LONG:
         return None
     words = b.text.lower().split()
@@ -169,8 +200,12 @@ def second_pass(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
     for i, (b, label) in enumerate(zip(blocks, labels)):
         if label is None:
             near = next((decided[c] for c in reversed(b.path) if c in decided), None)
-            # On a tie in distance, content wins.
-            label = near is None or labels[min(near, key=lambda j: (abs(i - j), not labels[j]))]
+            if near is None:
+                label = True
+            else:
+                at = bisect_left(near, i)
+                # On a tie in distance, content wins.
+                label = labels[min(near[max(at - 1, 0):at + 1], key=lambda j: (abs(i - j), not labels[j]))]
         out.append(bool(label))
     return out
 

@@ -237,6 +237,24 @@ def test_main_text_of_a_page():
     assert main_text.main_text("<p>Only.") == "Only."
 
 
+PROSE = "The first paragraph of the article is long enough to be told by its words, and so it is on all of the pages."
+
+
+@pytest.mark.parametrize("inner, expected", [
+    ('<h2 id="related-work">Related work</h2><p>{p}', "Related work\n{p}"), ('<h2 id="search">Search</h2><p>{p}', "Search\n{p}"),
+    ('<section id="search-algorithms"><p>{p}</p></section>', "{p}"), ('<section id="search-box"><p>{p}</p></section><p>Kept.', "Kept."),
+    ('<p class="ad">Buy this<p>{p}<div>{p}</div>', "{p}\n{p}"), ('<p>{p}<ul><li class="share">Share<li>One<li>Two</ul>', "{p}\nOne\nTwo"),
+    ('<p>{p}</p><p><a href="x">The whole report</a></p><p>{p}</p>', "{p}\nThe whole report\n{p}"),
+    ('<p>{p}</p><ul><li><a href="x">Home</a></ul>', "{p}"), ('<p>{p} <math><mi>x</mi><mo>=</mo><mn>1</mn></math>', "{p} x=1")])
+def test_nothing_of_an_article_is_lost(inner, expected):
+    assert main_text.main_text(f"<body><nav>Menu</nav><article>{inner.format(p=PROSE)}</article>") == expected.format(p=PROSE)
+
+
+def test_long_pages_take_time_in_proportion():
+    page = "<article>" + f"<p>{PROSE}</p><p>Short.</p>" * 20_000
+    assert main_text.main_text(page).count("\n") == 39_999
+
+
 def test_archives_round_trip(spark, workdir):
     pages = [(1, "http://a.example/", "same"), (2, "http://b.example/x y", "same"), (3, None, None), (4, "u", ""),
              (5, "u", "é" * 100_000), (7, "u", "same")]
