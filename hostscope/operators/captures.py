@@ -80,7 +80,7 @@ def robots_digest_summary(captures: DataFrame) -> DataFrame:
         F.when(F.col("robots_digest_count_distinct") == 1, F.col("_d")).alias("robots_digest"))
 
 
-def _canonical_url(url: F.Column) -> F.Column:
+def canonical_url(url: F.Column) -> F.Column:
     """Host key plus path and query as written; scheme, port and fragment ignored."""
     return F.concat(url_key(url), F.lit(")"), url_path(url))
 
@@ -91,8 +91,8 @@ def redirect_targets(captures: DataFrame) -> DataFrame:
         captures.where(~is_robots_url("url") & F.col("status").between(300, 399)
                        & (F.col("status") != 304) & F.col("redirect_url").isNotNull())
         .select("capture_id", CRAWL, url_key("url").alias(KEY),
-                _canonical_url(F.col("url")).alias("_src"),
-                _canonical_url(F.col("redirect_url")).alias("_dst"),
+                canonical_url(F.col("url")).alias("_src"),
+                canonical_url(F.col("redirect_url")).alias("_dst"),
                 url_key("redirect_url").alias("_dst_key"))
         .transform(without_copies)
     )
