@@ -1,8 +1,8 @@
 """Turn messages that quote each other into conversations without quotes.
 
 Quoted lines start with one or more ``>``; their number is the quote level.
-Every quoted line is normalised and hashed, and joined to the first message
-of the conversation that wrote it.  A message answers the earlier message
+Every quoted passage is normalised and hashed, and joined to the latest earlier
+message of the conversation that wrote it.  A message answers the earlier message
 that most of its outermost quotes come from; a message without a recognised
 quote answers the one before it.  A message's first answer continues its
 branch and every further answer opens a new one, so each branch reads as a
@@ -57,15 +57,47 @@ def before(messages: DataFrame) -> DataFrame:
             .select("conv_id", "turn", F.coalesce("inside", "handed").alias("previous")))
 
 
+def passages(messages: DataFrame) -> DataFrame:
+    """(conv_id, turn, level, hash, n): every passage, and every line and pair of lines of it, that a message wrote or quoted.
+
+    A passage is a stretch of lines of one level; ``n`` is how many lines the
+    hash stands for.  Whole passages and pairs tell messages apart that share
+    lines, and single lines find the source of a quote that leaves some out.
+    """
+    lines = messages.select("conv_id", "turn", F.posexplode("lines").alias("at", "line")).select(
+        "conv_id", "turn", "at", "line.level", line_hash(F.col("line.body")).alias("hash")).where("hash is not null")
+    in_order = Window.partitionBy("conv_id", "turn").orderBy("at")
+    starts = F.coalesce(F.col("level") != F.lag("level").over(in_order), F.lit(True)).cast("int")
+    lines = lines.withColumn("starts", starts).withColumn("passage", F.sum("starts").over(in_order))
+    whole = (lines.groupBy("conv_id", "turn", "level", "passage").agg(F.sort_array(F.collect_list(F.struct("at", "hash"))).alias("all"))
+             .select("conv_id", "turn", "level", F.xxhash64(F.lit("passage"), F.transform("all", lambda x: x.hash)).alias("hash"),
+                     F.size("all").alias("n")))
+    single = lines.select("conv_id", "turn", "level", "hash", F.lit(1).alias("n"))
+    above = F.when(F.col("starts") == 0, F.lag("hash").over(in_order))
+    pairs = lines.withColumn("above", above).where("above is not null").select(
+        "conv_id", "turn", "level", F.xxhash64(F.lit("pair"), "above", "hash").alias("hash"), F.lit(1).alias("n"))
+    return whole.unionByName(single).unionByName(pairs).groupBy("conv_id", "turn", "level", "hash").agg(F.sum("n").alias("n"))
+
+
 def quoted_from(messages: DataFrame) -> DataFrame:
-    """(conv_id, turn, quoted): the earlier message that most of the outermost quotes come from."""
-    lines = messages.select("conv_id", "turn", F.explode("lines").alias("line")).select(
-        "conv_id", "turn", "line.level", line_hash(F.col("line.body")).alias("hash")).where("hash is not null")
-    written = lines.where("level = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("quoted"))
-    found = (lines.where("level > 0").join(written, ["conv_id", "hash"]).where("quoted < turn")
-             .groupBy("conv_id", "turn", "level", "quoted").agg(F.count("*").alias("n")))
+    """(conv_id, turn, quoted): the earlier message that most of the outermost quotes come from.
+
+    Of several earlier messages with the same passage the latest counts.  As
+    in ``before``, turns are compared inside buckets, so a line that a very
+    long conversation repeats all the time is no single task's work.
+    """
+    found = passages(messages).withColumn("bucket", F.floor(F.col("turn") / BUCKET_TURNS))
+    wrote = F.when(F.col("level") == 0, F.col("turn"))
+    key = ["conv_id", "hash"]
+    earlier = Window.partitionBy(*key, "bucket").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    ends = found.groupBy(*key, "bucket").agg(F.max(wrote).alias("last"))
+    buckets = Window.partitionBy(*key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    handed = ends.select(*key, "bucket", F.max("last").over(buckets).alias("handed"))
+    sources = (found.withColumn("inside", F.max(wrote).over(earlier)).where("level > 0").join(handed, [*key, "bucket"])
+               .withColumn("quoted", F.coalesce("inside", "handed")).where("quoted is not null")
+               .groupBy("conv_id", "turn", "level", "quoted").agg(F.sum("n").alias("n")))
     best = F.max_by("quoted", F.struct(-F.col("level"), F.col("n"), F.col("quoted")))
-    return found.groupBy("conv_id", "turn").agg(best.alias("quoted"))
+    return sources.groupBy("conv_id", "turn").agg(best.alias("quoted"))
 
 
 def follow_branches(replies: DataFrame) -> DataFrame:

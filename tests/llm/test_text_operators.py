@@ -162,6 +162,16 @@ def test_replies_follow_quotes(spark):
                    (1, 3): (2, 0, "More"), (1, 4): (0, 4, "Then filter it."), (2, 5): (None, 5, "")}
 
 
+def test_repeated_lines_are_quoted_from_the_latest_message(spark, monkeypatch):
+    messages = ["Shall we?", "Yes", "Both?", "Yes", "> Yes\nGood", "Hello\nThe report is late.\nBye", "Hello", "> Hello\n>\n> The report is late.\nSorry",
+                "> > The report is late.\n> Sorry\nFine", "Yes", "> Both?\n\n> Yes\nWell"]
+    rows = spark.createDataFrame([(1, n, "user", m) for n, m in enumerate(messages)], "conv_id long, turn long, role string, text string")
+    for bucket in (1000, 2):
+        monkeypatch.setattr(quotations, "BUCKET_TURNS", bucket)
+        got = {r.turn: r.reply_to for r in quotations.link_replies(rows).collect()}
+        assert (got[4], got[7], got[8], got[10]) == (3, 5, 7, 9)
+
+
 def test_near_duplicates_equal_brute_force(spark, random_texts):
     rng, texts = random.Random(5), list(random_texts) + [None, "", "a b", "a b"]
     for t in random_texts[:60]:
