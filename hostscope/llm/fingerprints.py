@@ -1,7 +1,9 @@
 """Fingerprint texts by closed syncmers, with built-in column functions only.
 
-A text is a sequence of words, each hashed.  A run of ``RUN`` words is an
-anchor when the smallest of its word hashes is the first or the last one.
+A text is a sequence of words, each hashed.  Where a script puts no spaces
+between words, and in words longer than ``WORD`` allows, every character counts
+as a word.  A run of ``RUN`` words is an anchor when the smallest of its word
+hashes is the first or the last one.
 Whether a run is an anchor depends on nothing outside it, so an unchanged
 passage keeps its anchors wherever it moves and whatever surrounds it.  The
 fingerprint holds every anchor with its position.  Two fingerprints are
@@ -17,12 +19,17 @@ from pyspark.sql import functions as F
 
 from hostscope.llm.tables import documents
 
-RUN = 6
+RUN = 8
+# Thai to Lao, Burmese, Khmer, kana and Chinese characters with their marks: scripts without spaces between words.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+WORD = rf"[!-~]{{1,32}}+(?!\S)|[^\s{UNSPACED}]{{1,32}}+(?![^\s{UNSPACED}])|\S"
 # Marks an anchor of the second text; positions are smaller.
 SECOND = 1 << 31
 # Rows per bucket when neighbours in id order are looked up, and segments of the id range.
 BUCKET_ROWS = 2000
 SEGMENTS = 64
+# Stretches of buckets that are put in order on their own; so many rows at most are ordered in one task.
+STRETCHES = 1024
 # Up to this many buckets, the list of their first ids (16 bytes each) is broadcast.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -38,15 +45,18 @@ def anchors(text: Column) -> Column:
     An anchor is one number: 32 bits of hash above 32 bits of position.
     Marks before the first word give the start of a text anchors too.
     """
-    words = F.filter(F.split(F.translate(text, "\n\r\t", "   "), " "), lambda w: w != "")
     start = F.array(*[F.lit((1 << 63) - 1)] * (RUN - 1))
-    hashes = F.concat(start, F.transform(words, lambda w: F.xxhash64(w)))
+    hashes = F.concat(start, F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w)))
+
+    def is_lowest(run: list[Column], at: int) -> Column:
+        # Nested so that the first smaller hash ends the comparison.
+        return reduce(lambda rest, other: (run[at] <= other) & rest, run[:at] + run[at + 1:], F.lit(True))
 
     def anchor_at(h: Column):
         def at(i: Column) -> Column:
             run = [F.get(h, i + k) for k in range(RUN)]
-            low = F.least(*run)
-            return F.when((low == run[0]) | (low == run[-1]), F.shiftleft(F.xxhash64(*run), 32).bitwiseOR(i.cast("long")))
+            return F.when(is_lowest(run, 0) | is_lowest(run, RUN - 1),
+                          F.shiftleft(F.xxhash64(*run), 32).bitwiseOR(i.cast("long")))
         return at
 
     found = bind(hashes, lambda h: F.when(F.size(h) >= RUN, F.transform(F.sequence(F.lit(0), F.size(h) - RUN), anchor_at(h)))
@@ -100,8 +110,13 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def label(found: Column) -> Column:
-    """Anchors as one string of 16 hexadecimal digits each: 8 of hash and 8 of position."""
-    return F.array_join(F.transform(found, lambda x: F.lpad(F.hex(x), 16, "0")), "")
+    """Anchors as one string: 8 hexadecimal digits of hash, then how many words after the anchor before it, for each."""
+    def digits(x: Column, n: Column) -> Column:
+        low = F.lit(SECOND - 1)
+        gap = x.bitwiseAND(low) - F.coalesce(F.get(found, n - 1).bitwiseAND(low), F.lit(0))
+        return F.concat(F.lpad(F.hex(F.shiftrightunsigned(x, 32)), 8, "0"), F.hex(gap))
+
+    return F.array_join(F.transform(found, digits), " ")
 
 
 def id_bucket(rows: DataFrame, key: str) -> tuple[Column, int]:
@@ -122,6 +137,21 @@ def id_bucket(rows: DataFrame, key: str) -> tuple[Column, int]:
     return (segment * per + F.least(within, F.lit(per - 1))).cast("long"), per * len(starts)
 
 
+def followers(heads: DataFrame, key: str, width: int) -> DataFrame:
+    """(bucket, key) of the largest key below every bucket; the lowest bucket gets the largest key of all.
+
+    Buckets are ordered in stretches of ``width``; only one row per stretch is ordered in a single task.
+    """
+    heads = heads.withColumn("stretch", F.floor(F.col("bucket") / width))
+    tops = heads.groupBy("stretch").agg(F.max(key).alias("top"))
+    down = Window.orderBy(F.desc("stretch"))
+    everything = down.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    below = tops.select("stretch", F.coalesce(F.lead("top").over(down), F.first("top").over(everything)).alias("below"))
+    inside = Window.partitionBy("stretch").orderBy(F.desc("bucket"))
+    return (heads.select("stretch", "bucket", F.lead(key).over(inside).alias("lead")).join(F.broadcast(below), "stretch")
+            .select("bucket", F.coalesce("lead", "below").alias(key)))
+
+
 def with_next(rows: DataFrame, key: str, columns: list[str], prepare=lambda df: df) -> DataFrame:
     """Add ``next_<column>``: the columns of the row with the next smaller ``key``.
 
@@ -131,9 +161,7 @@ def with_next(rows: DataFrame, key: str, columns: list[str], prepare=lambda df:
     """
     bucket, buckets = id_bucket(rows, key)
     heads = rows.groupBy(bucket.alias("bucket")).agg(F.max(key).alias(key))
-    down = Window.orderBy(F.desc("bucket"))
-    everything = down.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    guests = heads.select("bucket", F.coalesce(F.lead(key).over(down), F.first(key).over(everything)).alias(key))
+    guests = followers(heads, key, -(-buckets // STRETCHES))
     if buckets <= MAX_BROADCAST_ROWS:
         guests = F.broadcast(guests)
     both = (prepare(rows.withColumn("bucket", bucket).withColumn("guest", F.lit(False)))

@@ -7,11 +7,13 @@ import base64
 import hashlib
 import os
 import random
+import struct
 from array import array
 from collections import defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -117,7 +119,48 @@ def test_long_texts_keep_all_anchors_and_their_order(spark):
     got = {r.k: r for r in found.select("*", fingerprints.likeness(F.col("a"), F.col("b")).alias("near")).collect()}
     assert 0.02 < got["passage"].near < 0.04 and 0.99 < got["paragraph"].near < 1
     assert 0.99 < got["moved"].near < 1 == got["same"].near and got["other"].near == 0
-    assert len(got["same"].a) > 5000
+    assert got["same"].a == plain_anchors(a)
+
+
+def plain_anchors(words, run=8):
+    """Anchors worked out one by one: 32 bits of hash above 32 bits of position."""
+    hashes = [(1 << 63) - 1] * (run - 1)
+    hashes += [int.from_bytes(xxhash.xxh64(w.encode(), seed=42).digest(), "big", signed=True) for w in words]
+    found = []
+    for at in range(len(words)):
+        window, seed = hashes[at:at + run], 42
+        if min(window) in (window[0], window[-1]):
+            for h in window:
+                seed = xxhash.xxh64(struct.pack("<q", h), seed=seed).intdigest()
+            found.append(struct.unpack("<q", struct.pack("<Q", (seed % (1 << 32) << 32) + at))[0])
+    return found
+
+
+@pytest.mark.parametrize("text, words", [
+    ("One  two,\n three\tfour", ["One", "two,", "three", "four"]), ("書く。word かな né", ["書", "く", "。", "word", "か", "な", "né"]),
+    ("ไทย a", ["ไ", "ท", "ย", "a"]), ("𠀀𠀁", ["𠀀", "𠀁"]), ("ab" + "c" * 32 + " d", ["a", "b", "c" * 32, "d"]), ("é" * 33, ["é", "é" * 32]),
+    (" \n", []), ("", [])])
+def test_anchors_equal_the_plain_version(spark, text, words):
+    assert spark.range(1).select(fingerprints.anchors(F.lit(text)).alias("a")).first().a == plain_anchors(words)
+
+
+def test_texts_without_spaces_keep_what_an_edit_leaves(spark):
+    rng = random.Random(4)
+    texts = ["".join(chr(rng.randrange(low, high)) for _ in range(600)) for low, high in
+             [(0x4E00, 0x9F00), (0x0E01, 0x0E2E), (0x3042, 0x3093), (97, 122)] for _ in range(5)]
+    for r in fingerprints.compare_edits(docs_of(spark, texts)).collect():
+        assert 0.35 < r.near_edited < 0.65 and r.near_next < 0.1
+        assert len(r.fingerprint) < 5 * r.n_chars
+
+
+@pytest.mark.parametrize("stretches", [1, 3, 1024])
+def test_the_next_row_is_found_across_buckets(spark, monkeypatch, stretches):
+    monkeypatch.setattr(fingerprints, "BUCKET_ROWS", 2)
+    monkeypatch.setattr(fingerprints, "STRETCHES", stretches)
+    ids = sorted(random.Random(6).sample(range(-500, 10 ** 6), 300)) + [10 ** 12]
+    rows = spark.createDataFrame([(i, str(i)) for i in ids], "id long, name string")
+    got = {r.id: r.next_name for r in fingerprints.with_next(rows, "id", ["name"]).collect()}
+    assert got == {i: str(ids[n - 1]) for n, i in enumerate(ids)}
 
 
 def test_pieces_equal_the_librarys_and_decode_to_the_text(spark):
