@@ -21,7 +21,7 @@ from hostscope.llm.tables import documents
 
 RUN = 8
 # Thai to Lao, Burmese, Khmer, kana and Chinese characters with their marks: scripts without spaces between words.
-UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3000-\u30FF\u3400-\u9FFF\uF900-\uFAFF\uFF00-\uFFEF\x{20000}-\x{3FFFF}"
 WORD = rf"[!-~]{{1,32}}+(?!\S)|[^\s{UNSPACED}]{{1,32}}+(?![^\s{UNSPACED}])|\S"
 # Marks an anchor of the second text; positions are smaller.
 SECOND = 1 << 31
