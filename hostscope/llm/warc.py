@@ -8,13 +8,18 @@ that refer to it.
 
 Each task streams its records into one archive under a temporary name and
 renames it when complete, so a repeated or speculative task leaves the same
-file.  The folder may be any location that Arrow's file systems open.
+file.  The folder is resolved as Spark resolves paths and may be any location
+that Arrow's file systems open.
+
+Archives of other writers can be read too: with request, metadata and warcinfo
+records, with a dictionary that is compressed itself, or with none.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -30,6 +35,7 @@ from hostscope.llm.tables import read
 from hostscope.session import scratch_path
 
 DICTIONARY_FRAME = 0x184D2A5D
+ZSTD_MAGIC = b"\x28\xb5\x2f\xfd"
 DICTIONARY_BYTES = 64 * 1024
 RECORD_ID = "urn:hostscope:page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -69,17 +75,17 @@ def record(page_id: int | None, url: str | None, payload: bytes, size: int, dige
 
 
 def parse(raw: bytes) -> tuple[dict[str, str], bytes]:
-    """Header fields and block of one record; raises ValueError when the record is not well formed."""
+    """Header fields, named in lower case, and block of one record; raises ValueError when it is not well formed."""
     head, gap, rest = raw.partition(b"\r\n\r\n")
-    version, *lines = head.decode().split("\r\n")
+    version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode("utf-8", "replace")).split("\r\n")
     if not gap or not version.startswith("WARC/1."):
         raise ValueError("not a WARC record")
-    fields = dict(line.split(": ", 1) for line in lines)
-    if missing := [k for k in REQUIRED if k not in fields]:
+    fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    if missing := [k for k in REQUIRED if k.lower() not in fields]:
         raise ValueError(f"record without {', '.join(missing)}")
-    size = int(fields["Content-Length"])
+    size = int(fields["content-length"])
     if len(rest) != size + 4 or rest[size:] != b"\r\n\r\n":
-        raise ValueError(f"record {fields['WARC-Record-ID']} is not {size} bytes long")
+        raise ValueError(f"record {fields['warc-record-id']} is not {size} bytes long")
     return fields, rest[:size]
 
 
@@ -89,11 +95,15 @@ def read_frames(stream) -> Iterator[bytes]:
     if len(data) < 8:
         return
     magic, size = struct.unpack("<II", data)
-    if magic != DICTIONARY_FRAME:
-        raise ValueError("the archive does not start with a dictionary frame")
-    words = stream.read(size)
+    words = b""
+    if magic == DICTIONARY_FRAME:
+        words, data = stream.read(size), b""
+        if words.startswith(ZSTD_MAGIC):
+            words = zstd.ZstdDecompressor().decompressobj().decompress(words)
+    elif not data.startswith(ZSTD_MAGIC):
+        raise ValueError("the archive starts with neither a dictionary nor a record")
     decoder = zstd.ZstdDecompressor(dict_data=zstd.ZstdCompressionDict(words)) if words else zstd.ZstdDecompressor()
-    data = stream.read(CHUNK)
+    data += stream.read(CHUNK)
     while data:
         frame, parts = decoder.decompressobj(), []
         while not frame.eof:
@@ -105,6 +115,32 @@ def read_frames(stream) -> Iterator[bytes]:
         data = data or stream.read(CHUNK)
 
 
+def describe(fields: dict[str, str], block: bytes) -> tuple:
+    """One row of ``read_archives`` for a parsed record; raises ValueError when its payload does not match its digest."""
+    kind = fields["warc-type"]
+    http, payload = b"", block
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
+    full = re.search(rb"(?im)^content-length:[ \t]*(\d+)", http)
+    size = len(payload) if kind != "revisit" else int(full[1]) if full else None
+    digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
+    if kind != "revisit":
+        own = digest_label(hashlib.sha1(payload).digest())
+        # Writers disagree on whether the digest of a payload sent in chunks covers the marks between them.
+        whole = "warc-truncated" not in fields and not re.search(rb"(?im)^transfer-encoding:.*chunked", http)
+        if kind == "response" and whole and re.fullmatch("[A-Z2-7]{32}", digest) and digest != own:
+            raise ValueError(f"payload of {fields['warc-record-id']} does not match its digest")
+        digest = digest or own
+    return (page_of(fields["warc-record-id"]), fields.get("warc-target-uri"), size, digest or None, kind,
+            page_of(fields.get("warc-refers-to")), fields["warc-record-id"].strip("<>"))
+
+
+def resolved(spark: SparkSession, folder: str) -> str:
+    """``folder`` with the scheme and host that Spark reads and writes it under."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(path).toString()
+
+
 def revisits(pages: DataFrame) -> DataFrame:
     """(page_id, digest, refers_to) of every page whose payload a page with a larger id repeats."""
     ids = pages.select("page_id", "digest").distinct()
@@ -119,6 +155,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
     largest id is the response.  The dictionary is trained on ``sample``
     pages, of which at most 16,000 characters are used.
     """
+    folder = resolved(pages.sparkSession, folder)
     samples = [(r.html or "").encode("utf-8", "replace")
                for r in pages.select(F.substring("html", 1, 16_000).alias("html")).limit(sample).collect()]
     words = train_dictionary(samples)
@@ -127,8 +164,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
     linked = full.join(revisits(full), ["page_id", "digest"], "left")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") \
-            else (fs.LocalFileSystem(), folder)
+        store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         name = f"{root}/part-{TaskContext.get().partitionId():06d}.warc.zst"
         partial, count = f"{name}.{uuid.uuid4().hex}.partial", 0
@@ -151,7 +187,11 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of the archives below ``folder``, checked against its stated length and digest."""
+    """Every record of the archives below ``folder``, checked against its stated length and digest.
+
+    ``payload_bytes`` of a revisit is what its HTTP header states, else null.
+    ``page_id`` and ``refers_to`` are null for records that other writers named.
+    """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(folder).select("path"))
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -160,32 +200,24 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             rows = []
             with store.open_input_stream(name, compression=None) as stream:
                 for raw in read_frames(stream):
-                    fields, block = parse(raw)
-                    http, _, payload = block.partition(b"\r\n\r\n")
-                    size = int(http.rpartition(b"Content-Length: ")[2])
-                    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-                    if fields["WARC-Type"] == "response" and (
-                            len(payload) != size or digest_label(hashlib.sha1(payload).digest()) != digest):
-                        raise ValueError(f"payload of {fields['WARC-Record-ID']} does not match its digest")
-                    rows.append((page_of(fields["WARC-Record-ID"]), fields.get("WARC-Target-URI"), size, digest,
-                                 fields["WARC-Type"], page_of(fields.get("WARC-Refers-To"))))
+                    rows.append(describe(*parse(raw)))
                     if len(rows) == 5000:
                         yield frame_of(rows)
                         rows = []
             yield frame_of(rows)
 
     return files.mapInPandas(records, "page_id long, url string, payload_bytes long, payload_digest string, "
-                                      "record_type string, refers_to long")
+                                      "record_type string, refers_to long, record_id string")
 
 
 def page_of(record_id: str | None) -> int | None:
-    number = (record_id or "").strip("<>").removeprefix(RECORD_ID)
-    return int(number) if number else None
+    own = re.fullmatch(f"<?{RECORD_ID}(-?[0-9]+)>?", record_id or "")
+    return int(own[1]) if own else None
 
 
 def frame_of(rows: list[tuple]) -> pd.DataFrame:
-    out = pd.DataFrame(rows, columns=["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to"])
-    return out.astype({"page_id": "Int64", "refers_to": "Int64", "payload_bytes": "int64"})
+    out = pd.DataFrame(rows, columns=["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id"])
+    return out.astype({"page_id": "Int64", "refers_to": "Int64", "payload_bytes": "Int64"})
 
 
 def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

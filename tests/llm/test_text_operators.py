@@ -14,6 +14,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import xxhash
+import zstandard
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -319,3 +320,30 @@ def test_archives_round_trip(spark, workdir):
                     "revisit" if i in later else "response", later.get(i)) for i, _, h in pages}
     with pytest.raises(ValueError):
         warc.parse(b"WARC/1.1\r\nWARC-Type: response\r\n\r\nx\r\n\r\n")
+
+
+@pytest.mark.parametrize("dictionary", ["none", "plain", "compressed"])
+def test_archives_of_other_writers(spark, workdir, dictionary):
+    body = b"<p>Hello</p>"
+    digest = base64.b32encode(hashlib.sha1(body).digest()).decode()
+    http = b"HTTP/1.1 200 OK\r\ncontent-type: text/html\r\n\r\n"
+
+    def record(kind, name, block, *more):
+        fields = [f"warc-type:{kind}", f"WARC-Record-ID: <urn:uuid:{name}>", "WARC-Date: 2025-01-01T00:00:00Z", f"Content-Length: {len(block)}", *more]
+        return ("WARC/1.0\r\n" + "\r\n".join(fields) + "\r\n\r\n").encode() + block + b"\r\n\r\n"
+
+    message = "Content-Type: application/http; msgtype=response"
+    records = [record("warcinfo", "i", b"software: x\r\n", "Content-Type: application/warc-fields"),
+               record("request", "q", b"GET / HTTP/1.1\r\nHost: a.example\r\n\r\n", "Content-Type: application/http; msgtype=request"),
+               record("response", "r", http + body, message, f"WARC-Payload-Digest: sha1:{digest}", "WARC-Target-URI: http://a.example/\r\n  x"),
+               record("revisit", "v", http, message, f"WARC-Payload-Digest: sha1:{digest}", "WARC-Refers-To: <urn:uuid:r>")]
+    words = b"" if dictionary == "none" else zstandard.train_dictionary(2000, [b"%d WARC/1.0 %d text" % (n, n * n) * 20 for n in range(200)]).as_bytes()
+    encoder = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(words)) if words else zstandard.ZstdCompressor()
+    frame = zstandard.ZstdCompressor().compress(words) if dictionary == "compressed" else words
+    with open(f"{workdir}/other.warc.zst", "wb") as f:
+        f.write((struct.pack("<II", 0x184D2A5D, len(frame)) + frame if words else b"") + b"".join(map(encoder.compress, records)))
+    got = {r.record_id: (r.record_type, r.page_id, r.url, r.payload_bytes, r.refers_to) for r in warc.read_archives(spark, workdir).collect()}
+    assert got == {"urn:uuid:i": ("warcinfo", None, None, 13, None), "urn:uuid:q": ("request", None, None, 0, None),
+                   "urn:uuid:r": ("response", None, "http://a.example/ x", len(body), None), "urn:uuid:v": ("revisit", None, None, None, None)}
+    with pytest.raises(ValueError):
+        warc.describe(*warc.parse(record("response", "r", http + b"other", message, f"WARC-Payload-Digest: sha1:{digest}")))
