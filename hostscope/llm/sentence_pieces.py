@@ -9,7 +9,9 @@ it when the two are merged on their own, which gives exactly the pieces that
 merging the whole text would give.
 
 Pieces never continue after a space, so each worker remembers the ids of the
-words it has seen.  Characters without a piece become byte pieces.
+words it has seen.  Characters without a piece become byte pieces, or one
+unknown piece a stretch where the model has none.  The model's file says which
+kind it is and how texts are normalised first; decoding gives the normalised text.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from hostscope.llm.tables import documents
 
@@ -43,28 +46,48 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def check_supported(path: str, settings: ModelProto) -> None:
+    """Raise ValueError for a model whose ids this module would not get right."""
+    rules, kind = settings.normalizer_spec, settings.trainer_spec.model_type
+    if kind not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
+        raise ValueError(f"{path}: only unigram and BPE models are supported")
+    if not (rules.add_dummy_prefix and rules.escape_whitespaces) or settings.trainer_spec.treat_whitespace_as_suffix:
+        raise ValueError(f"{path}: models must mark the space before every word")
+    if not any(p.type == p.BYTE or p.piece == SPACE for p in settings.pieces):
+        raise ValueError(f"{path}: the model needs a piece for the space")
+    if any(p.type == p.USER_DEFINED or SPACE in p.piece.lstrip(SPACE) for p in settings.pieces):
+        raise ValueError(f"{path}: pieces of the user's own and pieces over several words are not supported")
+
+
 class Pieces(dict):
     """Word (without its leading space) -> ids as 32-bit integers, filled on demand."""
 
-    def __init__(self, path: str, unigram: bool = False):
+    def __init__(self, path: str):
         super().__init__()
         model = SentencePieceProcessor(model_file=path)
         ids = range(model.get_piece_size())
-        self.unigram = unigram
+        settings = ModelProto.FromString(model.serialized_model_proto())
+        check_supported(path, settings)
+        self.unigram = settings.trainer_spec.model_type == TrainerSpec.UNIGRAM
+        rules = settings.normalizer_spec
+        self.normalize = model.normalize if rules.precompiled_charsmap or rules.remove_extra_whitespaces else None
         self.text = [model.id_to_piece(i) for i in ids]
         plain = [i for i in ids if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i))]
         self.score = {self.text[i]: model.get_score(i) for i in plain}
         self.id = {self.text[i]: i for i in plain}
         self.byte = {int(self.text[i][1:-1], 16): i for i in ids if model.is_byte(i)}
         self.unknown = model.unk_id()
+        # What a unigram model charges for a character without a piece: 10 less than its worst score.
+        self.unknown_score = min(self.score.values(), default=0.0) - 10
         self.automaton = ahocorasick.Automaton()
         for i in plain:
             self.automaton.add_word(self.text[i], (len(self.text[i]), i))
         self.automaton.make_automaton()
         self.apart: dict[tuple[int, int], bool] = {}
-        # Marks that no piece joins to a letter before them; they can be cut off words.
+        # Marks that no piece joins to a letter before them; they can be cut off words, unless unknown pieces could join.
         joined = {b for t in self.id for a, b in zip(t, t[1:]) if a.isalpha()}
-        self.marks = "".join(c for c in ".,;:!?%$&*#|" if c not in joined)
+        self.marks = "".join(c for c in ".,;:!?%$&*#|" if c not in joined and self.byte)
+        self.breaks = any("\n" in t for t in self.id)
         self.tails: dict[str, bytes] = {}
         self.bytes_of = [bytes([int(t[1:-1], 16)]) if model.is_byte(i) else b"" if model.is_control(i)
                          else t.replace(SPACE, " ").encode() for i, t in zip(ids, self.text)]
@@ -95,16 +118,17 @@ class Pieces(dict):
         last: list[tuple[int, int] | None] = [None] * (size + 1)  # (start, piece) by end
         total = [0.0] + [-np.inf] * size
 
-        def without_piece(end: int) -> None:
-            last[end], total[end] = (end - 1, NO_PIECE), total[end - 1] - 1e6
+        def settle(end: int) -> None:
+            if last[end] is None or (self.unigram and text[end - 1] not in self.score
+                                     and total[end - 1] + self.unknown_score > total[end]):
+                last[end], total[end] = (end - 1, NO_PIECE), total[end - 1] + self.unknown_score
 
         done = 0
         for at, (length, piece) in self.automaton.iter(text):
             end = at + 1
             while done < at:  # every position before this one is settled
                 done += 1
-                if last[done] is None:
-                    without_piece(done)
+                settle(done)
             start = end - length
             if self.unigram:
                 if total[start] + self.score[self.text[piece]] > total[end]:
@@ -113,16 +137,17 @@ class Pieces(dict):
                 last[end] = (start, piece)
         while done < size:
             done += 1
-            if last[done] is None:
-                without_piece(done)
+            settle(done)
         ids: list[int] = []
         end = size
         while end:
             start, piece = last[end]
             if piece != NO_PIECE:
                 ids.append(piece)
-            else:
+            elif self.byte:
                 ids += [self.byte.get(b, self.unknown) for b in reversed(text[start:end].encode("utf-8", "replace"))]
+            elif end == size or ids[-1] != self.unknown:
+                ids.append(self.unknown)
             end = start
         return ids[::-1]
 
@@ -135,7 +160,7 @@ class Pieces(dict):
             ids = self[word] = self[letters] + self.tails[tail]
             return ids
         first, line, rest = word.partition("\n")
-        if line and "\n" not in self.id:
+        if line and self.byte and not self.breaks:
             # No piece holds a line break, so the parts around it are independent.
             ids = self[first] + b"".join(array("i", self.best_path("\n" + x)).tobytes() for x in rest.split("\n"))
         else:
@@ -150,6 +175,10 @@ class Pieces(dict):
             return b""
         if len(self) > CACHE_WORDS:
             self.clear()
+        if self.normalize:
+            text = self.normalize(text)[1:].replace(SPACE, " ")
+            if not text:
+                return b""
         if "  " in text or text[0] == " " or text[-1] == " " or SPACE in text:
             marked = SPACE + text.replace(" ", SPACE)
             return b"".join(array("i", self.best_path(w)).tobytes() for w in WORDS.findall(marked))

@@ -15,7 +15,8 @@ import numpy as np
 import pytest
 import xxhash
 import zstandard
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from tokenizers import Tokenizer
 
 from hostscope.llm import (
@@ -177,6 +178,41 @@ def test_pieces_equal_the_librarys_and_decode_to_the_text(spark):
         assert [r.text for r in sorted(rows, key=lambda r: r.doc_id)] == [(t or "").replace("▁", " ") for t in ODD_TEXTS]
 
 
+def unigram_model(path, texts, rules, bytes_too):
+    """Write a small model with made-up scores, without training one."""
+    rng, model = random.Random(8), ModelProto()
+    model.trainer_spec.model_type = TrainerSpec.UNIGRAM
+    model.trainer_spec.byte_fallback = bytes_too
+    model.normalizer_spec.CopyFrom(ModelProto.FromString(SentencePieceNormalizer(rule_name=rules).serialized_model_proto()).normalizer_spec)
+    model.normalizer_spec.add_dummy_prefix = model.normalizer_spec.escape_whitespaces = True
+    model.normalizer_spec.remove_extra_whitespaces = rules != "identity"
+    words = ["▁" + w for t in texts for w in t.split()]
+    parts = {w[a:a + rng.randint(1, 5)] for w in words for a in range(len(w))} | set("▁abcdefg")
+    for text, kind in [("<unk>", 2), ("<s>", 3), ("</s>", 3)] + [(f"<0x{b:02X}>", 6) for b in range(256) if bytes_too]:
+        model.pieces.add(piece=text, score=0, type=kind)
+    for text in sorted(parts):
+        model.pieces.add(piece=text, score=-rng.uniform(2, 12))
+    with open(path, "wb") as f:
+        f.write(model.SerializeToString())
+
+
+@pytest.mark.parametrize("rules", ["identity", "nmt_nfkc"])
+@pytest.mark.parametrize("bytes_too", [True, False])
+def test_unigram_ids_equal_the_librarys(workdir, random_texts, rules, bytes_too):
+    path = f"{workdir}/unigram.model"
+    unigram_model(path, random_texts[:40], rules, bytes_too)
+    library, own = SentencePieceProcessor(model_file=path), sentence_pieces.Pieces(path)
+    for text in random_texts + ["ａｂｃ　ｄｅ", " a  b ", "zzz abz zab 漢字 h", "abc, def!? xyz.", "  ", "ﬁ①é", "a\nb\n", ""]:
+        assert array("i", own.encode(text)).tolist() == library.encode(text), text
+
+
+def test_models_of_other_kinds_are_refused(workdir):
+    model = ModelProto.FromString(SentencePieceProcessor(model_file=sentence_pieces.default_model()).serialized_model_proto())
+    model.trainer_spec.model_type = TrainerSpec.CHAR
+    with pytest.raises(ValueError, match="only unigram and BPE"):
+        sentence_pieces.check_supported("x", model)
+
+
 @pytest.mark.parametrize("largest", [20, 3000, 10 ** 7])
 def test_top_k_search_equals_brute_force(largest):
     rng = np.random.default_rng(1)
