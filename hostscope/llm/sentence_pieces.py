@@ -128,7 +128,8 @@ class Pieces(dict):
             end = at + 1
             while done < at:  # every position before this one is settled
                 done += 1
-                settle(done)
+                if last[done] is None or self.unigram:
+                    settle(done)
             start = end - length
             if self.unigram:
                 if total[start] + self.score[self.text[piece]] > total[end]:
@@ -137,7 +138,8 @@ class Pieces(dict):
                 last[end] = (start, piece)
         while done < size:
             done += 1
-            settle(done)
+            if last[done] is None or self.unigram:
+                settle(done)
         ids: list[int] = []
         end = size
         while end:
