@@ -6,9 +6,10 @@ Two streaming queries share one file source:
   a grace period, drops repeated ``capture_id``s, and keeps the nine
   status-bucket counts per (crawl, host) in Spark's state store.  The
   result table holds one current row per crawl and host.  Every micro-batch
-  writes it again from the state, crawl by crawl, so a batch replayed after
-  a failure also mends a table left half-written.  Writing costs the size
-  of the table, so let a batch take many files (``max_files_per_trigger``).
+  writes the crawls it changed again from the state, so a batch replayed
+  after a failure also mends a table left half-written.  Writing costs the
+  size of those crawls and reading the state that of all, so let a batch
+  take many files (``max_files_per_trigger``).
 * ``late``: captures past the grace period, written unchanged to a side
   folder by the exactly-once file sink.
 
@@ -36,6 +37,9 @@ from hostscope.functions.metrics import bucket_counts, is_robots_url, status_buc
 from hostscope.schema import CAPTURE_LOG_SCHEMA, CRAWL, KEY
 from hostscope.operators.build import CAPTURE_COLUMNS
 
+# When a host's counts last changed; kept in the state only.
+CHANGED = "_changed_at"
+
 
 def _source(spark: SparkSession, source_dir: str, calendar: DataFrame, grace: str,
             max_files_per_trigger: int) -> DataFrame:
@@ -63,14 +67,20 @@ def start_capture_counts(
         kept = kept.withWatermark("_deadline", dedupe_watermark).dropDuplicatesWithinWatermark(["capture_id"])
     counted = (
         kept.where(~is_robots_url("url"))
-        .select(CRAWL, url_key("url").alias(KEY), status_bucket("status").alias("bucket"))
+        .select(CRAWL, url_key("url").alias(KEY), status_bucket("status").alias("bucket"), F.current_timestamp().alias(CHANGED))
         .groupBy(CRAWL, KEY)
-        .agg(*bucket_counts(F.col("bucket"), "fetch"))
+        .agg(*bucket_counts(F.col("bucket"), "fetch"), F.max(CHANGED).alias(CHANGED))
     )
 
     def write_table(batch: DataFrame, _batch_id: int) -> None:
-        (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        batch.persist()
+        # The time is one and the same for a whole batch, also when it is replayed.
+        crawls = batch.groupBy(CRAWL).agg(F.max(CHANGED).alias("at")).collect()
+        latest = max((r["at"] for r in crawls), default=None)
+        changed = batch.where(F.col(CRAWL).isin([r[CRAWL] for r in crawls if r["at"] == latest])).drop(CHANGED)
+        (changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(CRAWL).parquet(table_path))
+        batch.unpersist()
 
     def trig(w):
         return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")

@@ -49,3 +49,16 @@ def test_table_keeps_one_row_per_host(spark, workdir):
         run_capture_counts(spark, src, cal, table, late, os.path.join(workdir, checkpoint), dedupe_watermark=watermark,
                            max_files_per_trigger=1)
         assert [(r.surt_host_name, r.fetch_200) for r in spark.read.parquet(table).collect()] == [("com,a", 3)]
+
+
+def test_only_changed_crawls_are_written_again(spark, workdir):
+    cal = spark.createDataFrame([(c, END - dt.timedelta(days=12), END, END) for c in ("C1", "C2")], CRAWL_CALENDAR_SCHEMA)
+    src, table, late, state = (os.path.join(workdir, x) for x in ("src", "table", "late", "state"))
+    files = []
+    for crawl, ids in (("C1", [1, 2]), ("C2", [3]), ("C2", [4])):
+        batch = [(i, crawl, *rest) for i, _, *rest in rows(ids)]
+        spark.createDataFrame(batch, CAPTURE_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        run_capture_counts(spark, src, cal, table, late, state)
+        files.append({c: sorted(os.listdir(f"{table}/crawl={c}")) for c in ("C1", "C2") if os.path.isdir(f"{table}/crawl={c}")})
+    assert files[0]["C1"] == files[1]["C1"] == files[2]["C1"] and files[1]["C2"] != files[2]["C2"]
+    assert {(r.crawl, r.fetch_200) for r in read_capture_counts(spark, table).collect()} == {("C1", 2), ("C2", 2)}
