@@ -1,11 +1,9 @@
 """Join documents whose sets of five-word sequences are similar.
 
-Candidates come from bands of MinHash values: texts that agree in all values of
-any band are candidates.  The bands are as long as they can be while a pair at
-the similarity threshold is still found with the target probability.  Groups
-of candidates are then verified exactly, all pairs
-inside a group, so a text linked to a found candidate is compared with the
-whole group even when their own prefixes differ.
+Candidates come from a forest of sorted MinHash prefix tries: texts that share
+a long enough prefix in any tree.  Groups of candidates are then verified
+exactly, all pairs inside a group, so a text linked to a found candidate is
+compared with the whole group even when their own prefixes differ.
 
 Copies of a text are one node, however many there are.  Links are counted
 where they are verified and never written out as pairs; groups too large for
@@ -24,24 +22,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostscope.llm.components import components
-from hostscope.llm.shingles import minhashes, mix, shingle_hashes
+from hostscope.llm.prefix_forest import TREES, candidate_groups, paths, prefix_lengths, set_sizes
+from hostscope.llm.shingles import shingle_hashes
 from hostscope.llm.tables import documents
 from hostscope.session import checkpoint_root
 
 SIMILARITY = 0.8
 RECALL = 0.99999
-TREES, DEPTH = 30, 8
 # Characters whose signatures are worked out together.
 BATCH_CHARS = 1_000_000
 # A verification task gets about this many characters and texts.
 TASK_CHARS, TASK_TEXTS = 8_000_000, 2048
 
 
-def prefix_length(trees: int, depth: int, similarity: float, recall: float) -> int:
-    """The longest prefix, at most ``depth``, with which ``trees`` trees reach the recall; 1 if none does."""
-    return next((k for k in range(depth, 1, -1) if 1 - (1 - similarity ** k) ** trees >= recall), 1)
-
-
 def batches_of(texts: list[str], chars: int) -> Iterator[slice]:
     start = size = 0
     for n, t in enumerate(texts):
@@ -53,42 +46,32 @@ def batches_of(texts: list[str], chars: int) -> Iterator[slice]:
         yield slice(start, len(texts))
 
 
-def prefixes(texts: list[str], trees: int, length: int) -> list[np.ndarray]:
-    """One key per tree for every text with words, an empty list for the others."""
-    out: list[np.ndarray] = []
-    for part in batches_of(texts, BATCH_CHARS):
-        some = texts[part]
-        values, which = minhashes(*shingle_hashes(some), trees * length)
-        key = np.zeros((len(values), trees), dtype=np.uint64) + np.arange(1, trees + 1, dtype=np.uint64)
-        for k in range(length):
-            key = mix(key + values[:, k::length])
-        keys = [np.zeros(0, dtype=np.int64)] * len(some)
-        for w, row in zip(which.tolist(), key.view(np.int64)):
-            keys[w] = row
-        out += keys
-    return out
-
-
-def signatures(docs: DataFrame, trees: int, length: int) -> DataFrame:
-    """(doc_id, text_key, chars, prefixes) of every document; equal texts have equal keys."""
+def signatures(docs: DataFrame, lengths: np.ndarray, trees: int = TREES) -> DataFrame:
+    """(doc_id, text_key, chars, length, paths) of every document; equal texts have equal keys.
+
+    ``paths`` has the text's place in every tree, none for a text without
+    words.  ``lengths`` gives the prefix length for each size of set.
+    """
+    path = pa.struct([("high", pa.int64()), ("low", pa.int64())])
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            texts = b.column(1).to_pylist()
-            keys = prefixes(texts, trees, length)
-            yield pa.RecordBatch.from_arrays([
-                b.column(0), pa.array([hashlib.md5(t.encode("utf-8", "replace")).digest() for t in texts], pa.binary()),
-                pa.array([len(t) for t in texts], pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                names=["doc_id", "text_key", "chars", "prefixes"])
+            for part in batches_of(texts := b.column(1).to_pylist(), BATCH_CHARS):
+                some = texts[part]
+                hashes, which = shingle_hashes(some)
+                high, low, signed = paths(hashes, which, trees)
+                ends = np.zeros(len(some) + 1, dtype=np.int32)
+                ends[signed + 1] = trees
+                places = pa.StructArray.from_arrays([pa.array(high.ravel()), pa.array(low.ravel())], fields=list(path))
+                yield pa.RecordBatch.from_arrays([
+                    b.column(0)[part.start:part.stop],
+                    pa.array([hashlib.md5(t.encode("utf-8", "replace")).digest() for t in some], pa.binary()),
+                    pa.array([len(t) for t in some], pa.int64()), pa.array(lengths[set_sizes(hashes, which, len(some))], pa.int32()),
+                    pa.ListArray.from_arrays(pa.array(np.cumsum(ends, dtype=np.int32)), places)],
+                    names=["doc_id", "text_key", "chars", "length", "paths"])
 
     return (docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-            .mapInArrow(sign, "doc_id long, text_key binary, chars long, prefixes array<long>"))
-
-
-def candidate_groups(texts: DataFrame) -> DataFrame:
-    """(node, component): texts that share a prefix in any tree, directly or through others."""
-    paths = texts.select(F.col("doc_id").alias("a"), F.explode("prefixes").alias("prefix"))
-    shared = paths.groupBy("prefix").agg(F.min("a").alias("b"), F.max("a").alias("z")).where("b < z").select("prefix", "b")
-    return components(paths.join(shared, "prefix").select("a", "b"))
+            .mapInArrow(sign, "doc_id long, text_key binary, chars long, length int, paths array<struct<high:long,low:long>>"))
 
 
 def similar_pairs(texts: list[str], block: np.ndarray, crossing: bool, similarity: float) -> tuple[np.ndarray, np.ndarray]:
@@ -180,8 +163,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     left out; rows that repeat an id are one document.
     """
     checkpoint_root(docs.sparkSession)
-    length = prefix_length(TREES, DEPTH, similarity, recall)
-    signed = signatures(docs, TREES, length).checkpoint()
+    signed = signatures(docs, prefix_lengths(TREES, similarity, recall)).checkpoint()
     copies = signed.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     texts = signed.join(copies.select("text_key", F.col("first_id").alias("doc_id")), ["text_key", "doc_id"], "left_semi")
     groups = candidate_groups(texts)
