@@ -108,8 +108,8 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
 def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     """The ``k`` best partners of every query row of ``vectors`` (vec_id, vector of integers).
 
-    Only vectors of the same length are compared.  Columns: query_id, rank
-    (from 1), vec_id, score.
+    Only vectors of the same length are compared.  Vectors must not be null or
+    hold nulls.  Columns: query_id, rank (from 1), vec_id, score.
     """
     vectors = vectors.select("vec_id", "vector", F.size("vector").alias("width"), is_query.alias("is_query"))
     counts = vectors.agg(F.count("*").alias("n"), F.count_if("is_query").alias("q")).first()

@@ -22,6 +22,7 @@ from tokenizers import Tokenizer
 from hostscope.llm import (
     fingerprints, main_text, near_duplicates, packing, quality, quotations, sentence_pieces, toxicity, warc, word_pieces,
 )
+from hostscope.llm import top_k as top_k_search
 from hostscope.llm.components import components
 from hostscope.llm.tables import held_out, labels
 from hostscope.llm.top_k import search, top_k
@@ -232,6 +233,23 @@ def test_top_k_with_fewer_candidates_than_k(spark):
     assert [tuple(r) for r in top_k(vectors, F.col("vec_id") == 0, 5).collect()] == [(0, 1, 1, 11)]
 
 
+def test_top_k_over_several_blocks_leaves_out_unusable_vectors(spark, workdir, monkeypatch):
+    monkeypatch.setattr(top_k_search, "QUERY_BLOCK", 5)
+    monkeypatch.setattr(top_k_search, "CANDIDATE_BLOCK", 40)
+    rng = np.random.default_rng(8)
+    vectors = dict(enumerate(rng.normal(0, 1, (200, 6)).round(1).astype(np.float32).tolist()))
+    odd = {200: None, 220: [1.0, None, 1.0, 1.0, 1.0, 1.0], 240: [float("nan")] * 6, 260: [float("inf")] * 6, 280: []}
+    rows = [(n, v, 0) for n, v in (vectors | odd).items()]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").write.parquet(f"{workdir}/embeddings.parquet")
+    whole = {n: np.floor(64 * np.array(v)).astype(int) for n, v in vectors.items()}
+    expected = set()
+    for q in range(0, 200, 20):
+        best = sorted((-int(whole[q] @ v), n) for n, v in whole.items() if n != q)[:20]
+        expected |= {(q, rank, n, -score) for rank, (score, n) in enumerate(best, 1)}
+    got = top_k_search.nearest_embeddings(spark, str(workdir)).collect()
+    assert len(got) == len(expected) and {tuple(r) for r in got} == expected
+
+
 def test_replies_follow_quotes(spark):
     messages = [(1, 0, "user", "How do I open the index?\nIt is large."), (1, 1, "assistant", "Use the reader."),
                 (1, 2, "user", "> Use the READER!\nThanks"), (1, 3, "user", "> > Use the reader.\n> Thanks\n\nMore"),
