@@ -68,14 +68,14 @@ def host_phases(idx: DataFrame, min_captures: int = 20, phase_cost: int = 50) ->
     @F.pandas_udf("array<int>")
     def phase(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            out = pd.Series([None] * len(batch), dtype=object)
+            out = [None] * len(batch)
             sizes = batch.map(len)
             for size in sizes.unique():
                 at = np.flatnonzero(sizes == size)
                 found = cut_into_phases(np.stack(batch.iloc[at].to_list()).reshape(len(at), -1, len(CAPTURE_COLUMNS)), phase_cost)
                 for n, row in zip(at, found):
-                    out.iat[n] = row
-            yield out
+                    out[n] = row.tolist()
+            yield pd.Series(out, dtype=object)
 
     numbered = hosts.withColumn("phases", phase(F.flatten(F.transform("rows", lambda r: r.shares))))
     return (numbered.select(KEY, F.explode(F.arrays_zip("rows", "phases")).alias("r")).select(KEY, F.col("r.phases").alias("phase"), "r.rows.*")
