@@ -12,7 +12,7 @@ from hostscope.operators.captures import duplicate_content_hosts, latest_copies,
 from hostscope.operators.crawl_comparison import compare_crawls, store_by_host
 from hostscope.operators.phases import host_phases
 from hostscope.plans.index_queries import load_host_list
-from hostscope.plans.reports import HOST_VIEW_NAMES, host_list_report, write_list_files_report, write_site_report
+from hostscope.plans.reports import HOST_VIEW_NAMES, export_report, host_list_report, write_list_files_report, write_site_report
 from hostscope.schema import CAPTURE_LOG_SCHEMA, CRAWL_CALENDAR_SCHEMA, HOST_SELECTORS_SCHEMA, INDEX_SCHEMA, KEY, ROBOTS_LOG_SCHEMA
 
 
@@ -116,6 +116,16 @@ def test_site_report_of_a_host_that_has_gone(spark, workdir):
     assert len(lines) == len(HOST_VIEW_NAMES) and all(r.value.startswith("crawl") for r in lines)
 
 
+def test_report_of_every_selector_of_a_list(spark, workdir):
+    lines = [("l", "a.com"), ("l", "*.a.com"), ("l", "gone.com"), ("l", "a.com/path"), ("other", "b.com")]
+    spark.createDataFrame([(n, *line) for n, line in enumerate(lines)], HOST_SELECTORS_SCHEMA).write.parquet(f"{workdir}/host_selectors.parquet")
+    index(spark, *({"crawl": "C", KEY: k, "url_host_tld": "com", "fetch_200": n} for k, n in [
+        ("com,a", 1), ("com,a,x", 2), ("com,a,y", 4), ("com,b", 8)])).write.parquet(f"{workdir}/host_index.parquet")
+    rows = export_report(spark, workdir, "l").collect()
+    assert {(r.title, r.view) for r in rows} == {("a.com", v) for v in HOST_VIEW_NAMES} | {("*.a.com", "domain_sum")}
+    assert {(r.title, r.value) for r in rows if r.metric in ("fetch_200", "sum_fetch_200")} == {("a.com", 1), ("*.a.com", 6)}
+
+
 def test_lists_count_a_host_once_however_many_lines_cover_it(spark, workdir):
     idx = index(spark, *({"crawl": "C", KEY: k, "fetch_200": n} for k, n in [
         ("com,a", 1), ("com,a,x", 2), ("com,a,x", 2), ("com,ab", 4), ("org,b", 8)]))
