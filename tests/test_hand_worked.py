@@ -66,6 +66,12 @@ def test_phases_of_a_redesigned_site(spark):
     assert got == [("com,a", 1, "C0", "C1", 2, 200, 178, 22, 0), ("com,a", 2, "C2", "C4", 2, 200, 42, 158, 0)]
 
 
+def test_phases_of_hosts_with_one_crawl(spark):
+    idx = index(spark, *({"crawl": "C", KEY: k, "fetch_200": 30, "fetch_gone": n} for n, k in enumerate(("com,a", "com,b"))))
+    assert sorted(tuple(r) for r in host_phases(idx.coalesce(1)).collect()) == [
+        ("com,a", 1, "C", "C", 1, 30, 30, 0, 0), ("com,b", 1, "C", "C", 1, 31, 30, 0, 1)]
+
+
 def test_dedupe_carries_only_the_named_columns(spark):
     rows = [{"crawl": "C", KEY: "com,a", "fetch_200": n, "hcrank10": r} for n, r in [(3, 1.0), (7, 2.0), (9, None)]]
     got = quality.dedupe_index(index(spark, *rows), ["fetch_200"])
