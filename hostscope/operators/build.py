@@ -10,8 +10,8 @@ Scale notes:
 
 * Repeated capture rows share a ``capture_id`` and are whole copies; they
   are removed by ``without_copies``, a hash aggregate shuffled on the
-  projected row (capture id included), which spreads evenly even when one
-  host holds a third of all captures.  The per-host aggregation that follows combines
+  capture id, which spreads evenly even when one host holds a third of all
+  captures.  The per-host aggregation that follows combines
   map-side first, so a hot host reaches the reducer as one partial row per
   map task.
 * The exact median is Spark's ``percentile`` aggregate, whose buffer is a
@@ -50,17 +50,29 @@ NUTCH_PCT_COLUMNS = tuple(f"{c}_pct" for c in NUTCH_COUNT_COLUMNS[1:])
 RANK_VALUE_COLUMNS = ("hcrank", "prank", "hcrank10", "prank10")
 
 
+def distinct_rows(rows: DataFrame, id_col: str) -> DataFrame:
+    """Distinct rows of a log in which few rows repeat; equal rows share ``id_col``.
+
+    Such rows barely combine before a shuffle, so a task holds all that it
+    reads.  They are dealt over a fixed number of partitions: adaptive
+    execution would merge these by their compressed size, which says little of
+    the memory that the rows take.
+    """
+    n_part = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n_part, id_col).distinct()
+
+
 def without_copies(rows: DataFrame) -> DataFrame:
     """Drop repeated captures from rows projected out of the capture log.
 
     Capture-log rows that share a ``capture_id`` are whole copies, so rows
     projected from them (the id plus values computed from the same row) are
     equal as well, and ``distinct()`` removes exactly the copies.  It plans
-    as a hash aggregate that combines map-side; keeping one row per
-    ``capture_id`` with ``dropDuplicates`` would carry the string columns
-    through ``first()``, which Spark runs as a sort-based aggregate.
+    as a hash aggregate; keeping one row per ``capture_id`` with
+    ``dropDuplicates`` would carry the string columns through ``first()``,
+    which Spark runs as a sort-based aggregate.
     """
-    return rows.distinct()
+    return distinct_rows(rows, "capture_id")
 
 
 def keyed_captures(captures: DataFrame) -> DataFrame:
@@ -158,7 +170,7 @@ def crawler_counts(url_states: DataFrame) -> DataFrame:
 
 def _url_state_rows(url_states: DataFrame) -> DataFrame:
     """Distinct URL records (rows repeated whole count once), keyed."""
-    return url_states.dropDuplicates().select(CRAWL, url_key("url").alias(KEY), "state")
+    return distinct_rows(url_states, "url").select(CRAWL, url_key("url").alias(KEY), "state")
 
 
 def _crawler_aggs(is_state: Column) -> list[Column]:

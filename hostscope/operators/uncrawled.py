@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostscope.functions.keys import reversed_host_to_key, url_key
-from hostscope.operators.build import keyed_captures
+from hostscope.functions.metrics import is_robots_url
+from hostscope.operators.build import distinct_rows, without_copies
 from hostscope.schema import CRAWL, KEY
 
 
@@ -25,12 +26,13 @@ def uncrawled_hosts(graph_ranks: DataFrame, captures: DataFrame, url_states: Dat
     """
     one = lambda *names: [F.lit(1).cast("long").alias(n) for n in names]
     count = lambda condition, name: F.coalesce(condition, F.lit(False)).cast("long").alias(name)
-    pages = keyed_captures(captures).where(~F.col("is_robots"))
-    attempts = robots_log.select("attempt_id", CRAWL, url_key("url").alias(KEY), "status").distinct()
+    pages = (captures.where(~is_robots_url("url")).select("capture_id", CRAWL, url_key("url").alias(KEY), (F.col("status") == 200).alias("success"))
+             .transform(without_copies))
+    attempts = distinct_rows(robots_log.select("attempt_id", CRAWL, url_key("url").alias(KEY), "status"), "attempt_id")
     parts = [
         graph_ranks.select(CRAWL, reversed_host_to_key("host_rev").alias(KEY), F.col("hc_val").alias("hcrank"), *one("in_graph")),
-        pages.select(CRAWL, KEY, *one("page_captures"), count(F.col("status") == 200, "successes")),
-        url_states.dropDuplicates().select(CRAWL, url_key("url").alias(KEY), *one("known_urls")),
+        pages.select(CRAWL, KEY, *one("page_captures"), count(F.col("success"), "successes")),
+        distinct_rows(url_states, "url").select(CRAWL, url_key("url").alias(KEY), *one("known_urls")),
         attempts.select(CRAWL, KEY, *one("robots_attempts"), count(F.col("status").isNotNull(), "robots_answers"),
                         count(F.col("status").between(500, 599), "server_errors")),
     ]

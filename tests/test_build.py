@@ -5,6 +5,8 @@ All capture, URL-state and score rows here are made up for the tests.
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from hostscope.operators import build
 from hostscope.operators.quality import breach_total, validate_index
 from hostscope.schema import CAPTURE_LOG_SCHEMA, CRAWLDB_SCHEMA, GRAPH_RANKS_SCHEMA, INDEX_COLUMN_NAMES
@@ -109,3 +111,10 @@ def test_build_index_keeps_uncrawled_hosts_with_zeros(spark):
     assert rows["com,b"].hcrank10 == 0.0 and rows["com,b"].nutch_fetched_pct == 100
     assert rows["com,a"].fetch_200_lote_pct == 100 and rows["com,a"].hcrank10 == 10.0
     assert breach_total(validate_index(idx)) == 0
+
+
+def test_rows_without_copies_stay_spread_over_all_partitions(spark):
+    rows = spark.range(1000).select((F.col("id") % 500).alias("capture_id"), F.lit("C").alias("crawl"))
+    kept = build.without_copies(rows).withColumn("part", F.spark_partition_id()).collect()
+    assert len(kept) == 500
+    assert len({r.part for r in kept}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
